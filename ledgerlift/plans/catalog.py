@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.plans import acknowledge, changes, delivery, loads, reports, staging
+from ledgerlift.streaming import acknowledgements, landing, sync, upserts
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -83,6 +84,14 @@ JOBS: dict[str, Job] = {
     "staged_invoice_drift": reports.staged_invoice_drift,
     "staged_due_date_drift": reports.staged_due_date_drift,
     "ineligible_staged_rows": reports.ineligible_staged_rows,
+    "deliver_payloads": delivery.deliver_payloads,
+    "sync_cycle": delivery.sync_cycle,
+    "stream_customer_upserts": upserts.stream_customer_upserts,
+    "stream_invoice_upserts": upserts.stream_invoice_upserts,
+    "stream_due_date_upserts": upserts.stream_due_date_upserts,
+    "dedup_change_feeds": landing.dedup_change_feeds,
+    "stream_acknowledgements": acknowledgements.stream_acknowledgements,
+    "stream_sync": sync.stream_sync,
 }
 
 SQL_DIR = Path(__file__).resolve().parent

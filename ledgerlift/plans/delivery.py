@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlift.operators import payloads, reports
+from ledgerlift.operators import acks, maintain, payloads, reports
+from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, OUTBOX_TABLES, TABLE_SCHEMAS
+from ledgerlift.session import new_run_folder
+from ledgerlift.sources.delivery import FileDropTransport, deliver
+from ledgerlift.sources.store import OutboxStore
 from ledgerlift.sources.tables import Tables
 
 
@@ -53,3 +60,117 @@ def mismatch_count(spark: SparkSession, root: str) -> DataFrame:
 def preview_payloads(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     t = Tables(spark, root)
     return payloads.preview_payloads(t.outbox_invoices, t.outbox_due_dates, n)
+
+
+def _customer_docs(customers: DataFrame, limit: int | None) -> DataFrame:
+    batch = payloads.next_customer_batch(customers, limit)
+    return batch.select("id", "sage_id", payloads._json(F.struct(*payloads.CUSTOMER_FIELDS)).alias("payload"))
+
+
+def _invoice_docs(invoices: DataFrame, due_dates: DataFrame, limit: int | None) -> tuple[DataFrame, DataFrame]:
+    batch = payloads.next_invoice_batch(invoices, due_dates, limit)
+    return batch, batch.select("id", "sage_id", payloads.invoice_document(batch).alias("payload"))
+
+
+def deliver_payloads(spark: SparkSession, root: str, transport=None, run_root: str | None = None,
+                     chunk: int = 50) -> DataFrame:
+    """Send the whole customer and invoice backlog in chunks of ``chunk``; return the responses.
+
+    Without a transport the requests are dropped as files under the run folder.
+    """
+    folder = run_root or new_run_folder(spark, "deliver_payloads")
+    transport = transport or FileDropTransport(f"{folder}/outbound")
+    t = Tables(spark, root)
+    sent_c = deliver(_customer_docs(t.outbox_customers, None), "customers", CUSTOMERS.endpoint, transport,
+                     f"{folder}/responses/customers", chunk, run_key=folder)
+    _, docs = _invoice_docs(t.outbox_invoices, t.outbox_due_dates, None)
+    sent_i = deliver(docs, "invoices", INVOICES.endpoint, transport, f"{folder}/responses/invoices", chunk,
+                     run_key=folder)
+    return sent_c.unionByName(sent_i)
+
+
+def run_cycle(spark: SparkSession, store: OutboxStore, transport, limit: int | None = payloads.DEFAULT_BATCH,
+              purge: bool = False, now: dt.datetime | None = None, version: int | None = None) -> dict:
+    """One delivery cycle on the newest committed snapshot; publishes the next one; returns a report.
+
+    Stats, send the next customers, apply their acknowledgements, send the next invoices
+    (with the totals check), apply theirs (cascading to due dates), stats. Rows edited
+    after the snapshot was taken are not touched by this cycle's acknowledgements.
+    """
+    v = (store.version() or 0) + 1 if version is None else version
+    state = {n: store.read(n, TABLE_SCHEMAS[n], below=v) for n in OUTBOX_TABLES}
+    customers, invoices, due_dates = (state[n] for n in OUTBOX_TABLES)
+    before = reports.sync_stats(customers, invoices, due_dates).first().asDict()
+    work = f"{store.root}/cycles/v={v}"
+    clock = F.localtimestamp() if now is None else F.lit(now).cast("timestamp_ntz")
+
+    sent_c = deliver(_customer_docs(customers, limit), "customers", CUSTOMERS.endpoint, transport,
+                     f"{work}/responses/customers", run_key=work)
+    batch, docs = _invoice_docs(invoices, due_dates, limit)
+    checked = payloads.mismatch_count(payloads.check_totals(batch)).first().asDict()
+    sent_i = deliver(docs, "invoices", INVOICES.endpoint, transport, f"{work}/responses/invoices", run_key=work)
+    responses = sent_c.unionByName(sent_i)
+    accepted_path = f"{work}/accepted_keys"
+    acks.accepted_keys(acks.parse_acks(responses)).write.mode("overwrite").parquet(accepted_path)
+    accepted = spark.read.parquet(accepted_path)
+    keys_c, keys_i = acks.keys_of(accepted, "customers"), acks.keys_of(accepted, "invoices")
+    if purge:
+        nxt = {CUSTOMERS.table: maintain.mark_synced(customers, keys_c, "sage_id", clock),
+               INVOICES.table: maintain.mark_synced(invoices, keys_i, "sage_id", clock),
+               DUE_DATES.table: maintain.mark_synced(due_dates, keys_i, "invoice_sage_id", clock)}
+        keep = {n: ~F.col("_accepted") for n in OUTBOX_TABLES}
+    else:
+        inv_next, dd_next = maintain.mark_invoices_synced(invoices, due_dates, keys_i, clock)
+        nxt = {CUSTOMERS.table: maintain.mark_customers_synced(customers, keys_c, clock),
+               INVOICES.table: inv_next, DUE_DATES.table: dd_next}
+        keep = None
+    counts = [F.count_if("_accepted").alias("acknowledged")]
+    _, observed = store.publish(nxt, version=v, metrics={n: counts for n in OUTBOX_TABLES}, keep=keep,
+                                note="sync cycle")
+    after = reports.sync_stats(*(store.read(n, TABLE_SCHEMAS[n]) for n in OUTBOX_TABLES)).first().asDict()
+    summary = {r["entity"]: r["processed"] for r in acks.delivery_summary(responses).collect()}
+    return {
+        "version": v,
+        "customers_sent": int(before["customers_pending"] if limit is None else min(limit, before["customers_pending"])),
+        "invoices_sent": int(checked["checked"]),
+        "invoices_flagged": int(checked["flagged"]),
+        "customers_processed": int(summary.get("customers", 0)),
+        "invoices_processed": int(summary.get("invoices", 0)),
+        "customers_acknowledged": int(observed[CUSTOMERS.table]["acknowledged"]),
+        "invoices_acknowledged": int(observed[INVOICES.table]["acknowledged"]),
+        "due_dates_acknowledged": int(observed[DUE_DATES.table]["acknowledged"]),
+        "customers_pending_before": int(before["customers_pending"]),
+        "customers_pending_after": int(after["customers_pending"]),
+        "invoices_pending_before": int(before["invoices_pending"]),
+        "invoices_pending_after": int(after["invoices_pending"]),
+        "due_dates_pending_before": int(before["due_dates_pending"]),
+        "due_dates_pending_after": int(after["due_dates_pending"]),
+        "pending_amount_after": after["pending_amount"],
+    }
+
+
+CYCLE_DDL = ("version bigint, customers_sent bigint, invoices_sent bigint, invoices_flagged bigint, "
+             "customers_processed bigint, invoices_processed bigint, customers_acknowledged bigint, "
+             "invoices_acknowledged bigint, due_dates_acknowledged bigint, customers_pending_before bigint, "
+             "customers_pending_after bigint, invoices_pending_before bigint, invoices_pending_after bigint, "
+             "due_dates_pending_before bigint, due_dates_pending_after bigint, pending_amount_after decimal(25,2)")
+
+
+def seed_outbox(spark: SparkSession, root: str, store: OutboxStore) -> None:
+    """Start a store from the outbox tables of ``root`` (version 0) unless it has versions already."""
+    if store.latest() is None:
+        t = Tables(spark, root)
+        store.publish({n: getattr(t, n) for n in OUTBOX_TABLES}, version=0, note="seed")
+
+
+def sync_cycle(spark: SparkSession, root: str, transport=None, limit: int | None = payloads.DEFAULT_BATCH,
+               purge: bool = False, store_root: str | None = None) -> DataFrame:
+    """Run one delivery cycle over the outbox tables of ``root``; one report row.
+
+    Without a transport, requests are dropped as files in the run folder and nothing is
+    acknowledged until the receiver's responses come back.
+    """
+    store = OutboxStore(spark, store_root or new_run_folder(spark, "sync_cycle"))
+    seed_outbox(spark, root, store)
+    transport = transport or FileDropTransport(f"{store.root}/outbound")
+    return spark.createDataFrame([run_cycle(spark, store, transport, limit, purge)], CYCLE_DDL)

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlift.sources.tables import path_exists
+
 COMMIT = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.StringType()),
@@ -37,13 +39,10 @@ class OutboxStore:
         self.root = root.rstrip("/")
 
     def _commits(self) -> list[dict]:
-        try:
-            rows = self.spark.read.schema(COMMIT).json(f"{self.root}/_commits").collect()
-        except Exception as exc:  # the folder does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return [r.asDict() for r in rows]
+        path = f"{self.root}/_commits"
+        if not path_exists(self.spark, path):
+            return []
+        return [r.asDict() for r in self.spark.read.schema(COMMIT).json(path).collect()]
 
     def latest(self, below: int | None = None) -> dict | None:
         """The newest commit record (optionally older than version ``below``)."""

@@ -35,6 +35,12 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 class Tables:
     """Lazy access to the tables of one folder, each read with its declared schema."""
 

@@ -107,17 +107,21 @@ def upsert(staged: DataFrame, changes: DataFrame, entity: Entity, start_after: D
     applies: Column = F.coalesce(F.col("c._change"), F.lit(False))
     if seq:
         applies = applies & (F.col(f"s.{seq}").isNull() | (F.col(f"c.{seq}") > F.col(f"s.{seq}")))
+    def merged(col: str) -> Column:
+        if col == key:
+            return F.col(f"s.{key}").alias(key)
+        return F.when(applies, F.col(f"c.{col}")).otherwise(F.col(f"s.{col}")).alias(col)
+
     kept = joined.where(F.col("s._staged")).select(
         F.col("s.id").alias("id"),
-        F.col(f"s.{key}").alias(key),
-        *[F.when(applies, F.col(f"c.{col}")).otherwise(F.col(f"s.{col}")).alias(col) for col in business],
+        *[merged(col) for col in entity.business_columns],
         F.when(applies, F.lit(False)).otherwise(F.col("s.synced")).alias("synced"),
         F.when(applies, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("s.sync_date")).alias("sync_date"),
         *([F.when(applies, F.col(f"c.{seq}")).otherwise(F.col(f"s.{seq}")).alias(seq)] if seq else []),
         applies.alias("_updated"),
     )
     fresh = joined.where(F.col("s._staged").isNull()).select(
-        F.col(f"c.{key}").alias(key), *[F.col(f"c.{col}").alias(col) for col in business],
+        *[F.col(f"c.{col}").alias(col) for col in entity.business_columns],
         *([F.col(f"c.{seq}").alias(seq)] if seq else []))
     inserted = assign_ids(fresh, start_after).select(
         "id", *entity.business_columns, F.lit(False).alias("synced"),

@@ -23,18 +23,26 @@ def is_synced(synced: str | Column = "synced") -> Column:
 
 
 def starts_with(column: str, prefix: str) -> Column:
-    """Exact, case-sensitive prefix test that is false (never null) on a null value."""
-    return F.coalesce(F.col(column).startswith(prefix), F.lit(False))
+    """Exact, case-sensitive prefix test (null on a null value; a filter drops such rows).
+
+    Left bare so Parquet receives it as ``StringStartsWith``; use ``flag`` for an output column.
+    """
+    return F.col(column).startswith(prefix)
 
 
 def all_true(*conditions: Column) -> Column:
-    """Conjunction where a null test counts as false."""
-    out = F.lit(True)
-    for cond in conditions:
-        out = out & F.coalesce(cond, F.lit(False))
+    """Conjunction of tests; as a filter a null test drops the row, as with false."""
+    out = conditions[0]
+    for cond in conditions[1:]:
+        out = out & cond
     return out
 
 
+def flag(condition: Column) -> Column:
+    """A test as a boolean column that is false, never null, when an input is null."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def grouped_integer(amount: Column) -> Column:
     """Amount rounded half away from zero to an integer, digits grouped by ',' ('-1,235')."""
     return F.format_number(F.round(amount, 0), 0)

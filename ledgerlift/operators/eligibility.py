@@ -2,8 +2,9 @@
 
 The change path (merge) only needs the customer prefix and, for documents, the posted
 invoice type; the backfill also wants a name, a recent date and a positive total.
-Every test is false, never null, on a null input, and each is a plain filter that
-Parquet can push down (the prefix becomes ``StringStartsWith``).
+Each test is a plain predicate that Parquet can push down (the prefix becomes
+``StringStartsWith``); as a filter, a null input drops the row. The reported flags are
+false, never null, on a null input.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.columns import all_true, starts_with
+from ledgerlift.functions.columns import all_true, flag, starts_with
 
 CUSTOMER_PREFIX = "411"
 CUTOFF = dt.date(2020, 1, 1)
@@ -25,7 +26,7 @@ def account_merge_eligible(prefix: str = CUSTOMER_PREFIX) -> Column:
 
 
 def account_backfill_eligible(prefix: str = CUSTOMER_PREFIX) -> Column:
-    return account_merge_eligible(prefix) & F.col("CT_Intitule").isNotNull()
+    return all_true(account_merge_eligible(prefix), F.col("CT_Intitule").isNotNull())
 
 
 def document_merge_eligible(prefix: str = CUSTOMER_PREFIX, types: tuple[int, ...] = INVOICE_TYPES) -> Column:
@@ -48,21 +49,21 @@ def account_eligibility(accounts: DataFrame) -> DataFrame:
     """One row per account number with both load-path flags."""
     return accounts.select(
         "CT_Num",
-        account_merge_eligible().alias("merge_eligible"),
-        account_backfill_eligible().alias("backfill_eligible"),
+        flag(account_merge_eligible()).alias("merge_eligible"),
+        flag(account_backfill_eligible()).alias("backfill_eligible"),
     ).distinct()
 
 
 def document_eligibility(documents: DataFrame) -> DataFrame:
     return documents.select(
         "DO_Piece",
-        document_merge_eligible().alias("merge_eligible"),
-        document_backfill_eligible().alias("backfill_eligible"),
+        flag(document_merge_eligible()).alias("merge_eligible"),
+        flag(document_backfill_eligible()).alias("backfill_eligible"),
     ).distinct()
 
 
 def entry_eligibility(entries: DataFrame) -> DataFrame:
-    return entries.select("EC_No", entry_eligible().alias("eligible")).distinct()
+    return entries.select("EC_No", flag(entry_eligible()).alias("eligible")).distinct()
 
 
 MERGE_TEST = {"customers": account_merge_eligible, "invoices": document_merge_eligible, "due_dates": entry_eligible}

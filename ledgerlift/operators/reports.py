@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.columns import (differing_columns, french_amount, grouped_integer, is_pending,
+from ledgerlift.functions.columns import (differing_columns, flag, french_amount, grouped_integer, is_pending,
                                           is_synced, xof)
 from ledgerlift.operators import eligibility as elig
 from ledgerlift.operators.mapping import map_customers, map_due_dates, map_invoices
@@ -246,7 +246,7 @@ def staged_due_date_drift(due_dates: DataFrame, entries: DataFrame) -> DataFrame
 
 
 def _ineligible(staged: DataFrame, entity: str, key: str, source: DataFrame, source_key: str, test) -> DataFrame:
-    flags = source.select(F.col(source_key).alias("_source_key"), test.alias("_eligible")).distinct()
+    flags = source.select(F.col(source_key).alias("_source_key"), flag(test).alias("_eligible")).distinct()
     joined = staged.select("id", key).join(flags, F.col(key) == F.col("_source_key"), "left")
     reason = (F.when(F.col("_source_key").isNull(), "missing")
               .when(~F.col("_eligible"), "ineligible"))

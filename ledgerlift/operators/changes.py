@@ -72,20 +72,15 @@ def quarantined_changes(feed: DataFrame, entity: Entity) -> DataFrame:
 def collapse_redeliveries(feed: DataFrame, entity: Entity, keep_source: bool = False) -> DataFrame:
     """One row per change_seq: first arrival, number of copies, key as text.
 
-    Copies of a change are identical apart from ``captured_at``.
+    Copies of a change are identical apart from ``captured_at``, so grouping by every
+    other column is grouping by change; it keeps the aggregation buffers fixed-width
+    (a min and a count), which Spark runs as a hash aggregate with map-side combining.
     """
-    source = source_columns(entity)
-    values = [F.any_value(c).alias(c) for c in ["change_ts", "change_op"] + (source if keep_source else [])]
-    if not keep_source:
-        values.append(F.any_value(F.col(entity.source_key).cast("string")).alias("source_key"))
-    out = feed.groupBy("change_seq").agg(
-        *values,
-        F.min("captured_at").alias("first_captured_at"),
-        F.count(F.lit(1)).cast("int").alias("copies"),
-    )
-    if keep_source:
-        out = out.withColumn("source_key", F.col(entity.source_key).cast("string"))
-    return out
+    source = source_columns(entity) if keep_source else [entity.source_key]
+    keys = ["change_seq", "change_ts", "change_op"] + source
+    return (feed.groupBy(*keys)
+            .agg(F.min("captured_at").alias("first_captured_at"), F.count(F.lit(1)).cast("int").alias("copies"))
+            .withColumn("source_key", F.col(entity.source_key).cast("string")))
 
 
 def seq_ranges(df: DataFrame, seq: str, ranges: int) -> DataFrame:
@@ -109,7 +104,7 @@ def with_previous(df: DataFrame, key: str, seq: str, values: Sequence[str], rang
     ranged = seq_ranges(df, seq, n).withColumn("_image", image)
     within = ranged.withColumn("_prev_in_range", F.lag("_image").over(
         Window.partitionBy(key, "_range").orderBy(seq)))
-    tails = (ranged.groupBy(key, "_range").agg(F.max_by("_image", F.col(seq)).alias("_tail"))
+    tails = (within.groupBy(key, "_range").agg(F.max_by("_image", F.col(seq)).alias("_tail"))
              .withColumn("_prev_tail", F.lag("_tail").over(Window.partitionBy(key).orderBy("_range")))
              .select(key, "_range", "_prev_tail"))
     return (within.join(tails, [key, "_range"], "left")
@@ -190,8 +185,3 @@ def busiest_keys(feed: DataFrame, entity: Entity, top: int = 10) -> DataFrame:
         F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.col("changes").desc(), F.col("source_key")))
         .cast("int").alias("key_rank"),
         "source_key", "changes")
-
-
-def change_summary_columns(entity: Entity) -> list[Column]:
-    return [F.lit(entity.feed_name).alias("entity"), "change_seq", "source_key", "change_ts", "change_op",
-            "first_captured_at", "copies"]

@@ -86,43 +86,41 @@ def backfill_due_dates(entries: DataFrame, due_dates: DataFrame, next_invoices:
 
 def upsert(staged: DataFrame, changes: DataFrame, entity: Entity, start_after: DataFrame,
            seq: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """MERGE on the business key as one full outer join.
+    """MERGE on the business key, as a left join (matched rows) and an anti-join (new keys).
 
-    ``changes`` holds at most one mapped row per key. A matched staged row takes every
+    ``changes`` holds at most one mapped row per key; it is read twice, so pass a
+    materialized frame (written or checkpointed). A matched staged row takes every
     business column of the change, nulls included, keeps its id and is requeued (even
     when nothing changed); a change with no staged row is inserted with a new id.
     With ``seq``, staged rows carry the sequence number of the change last applied to
     them and an older change is ignored, which makes out-of-order replays harmless.
 
-    Returns (kept_or_updated, inserted); their union is the next state.
+    Returns (kept_or_updated with an ``_updated`` flag, inserted); their union is the next state.
     """
     key = entity.key
-    business = [c for c in entity.business_columns if c != key]
     s_cols = entity.staged_columns + ([seq] if seq else [])
-    s = staged.select(*s_cols, F.lit(True).alias("_staged")).alias("s")
-    c_cols = [key, *business] + ([seq] if seq else [])
-    c = changes.select(*c_cols, F.lit(True).alias("_change")).alias("c")
-    joined = s.join(c, F.col(f"s.{key}") == F.col(f"c.{key}"), "full_outer")
+    c_cols = entity.business_columns + ([seq] if seq else [])
+    c = changes.select(*[F.col(col).alias(f"_c_{col}") for col in c_cols], F.lit(True).alias("_change"))
+    joined = staged.select(*s_cols).join(c, F.col(key) == F.col(f"_c_{key}"), "left")
 
-    applies: Column = F.coalesce(F.col("c._change"), F.lit(False))
+    applies: Column = F.coalesce(F.col("_change"), F.lit(False))
     if seq:
-        applies = applies & (F.col(f"s.{seq}").isNull() | (F.col(f"c.{seq}") > F.col(f"s.{seq}")))
+        applies = applies & (F.col(seq).isNull() | (F.col(f"_c_{seq}") > F.col(seq)))
+
     def merged(col: str) -> Column:
         if col == key:
-            return F.col(f"s.{key}").alias(key)
-        return F.when(applies, F.col(f"c.{col}")).otherwise(F.col(f"s.{col}")).alias(col)
+            return F.col(key)
+        return F.when(applies, F.col(f"_c_{col}")).otherwise(F.col(col)).alias(col)
 
-    kept = joined.where(F.col("s._staged")).select(
-        F.col("s.id").alias("id"),
+    kept = joined.select(
+        "id",
         *[merged(col) for col in entity.business_columns],
-        F.when(applies, F.lit(False)).otherwise(F.col("s.synced")).alias("synced"),
-        F.when(applies, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("s.sync_date")).alias("sync_date"),
-        *([F.when(applies, F.col(f"c.{seq}")).otherwise(F.col(f"s.{seq}")).alias(seq)] if seq else []),
+        F.when(applies, F.lit(False)).otherwise(F.col("synced")).alias("synced"),
+        F.when(applies, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("sync_date")).alias("sync_date"),
+        *([F.when(applies, F.col(f"_c_{seq}")).otherwise(F.col(seq)).alias(seq)] if seq else []),
         applies.alias("_updated"),
     )
-    fresh = joined.where(F.col("s._staged").isNull()).select(
-        *[F.col(f"c.{col}").alias(col) for col in entity.business_columns],
-        *([F.col(f"c.{seq}").alias(seq)] if seq else []))
+    fresh = new_rows(changes.select(*c_cols), staged, key)
     inserted = assign_ids(fresh, start_after).select(
         "id", *entity.business_columns, F.lit(False).alias("synced"),
         F.lit(None).cast("timestamp_ntz").alias("sync_date"), *([seq] if seq else []))

@@ -154,11 +154,19 @@ def sync_progress_daily(customers: DataFrame, invoices: DataFrame, due_dates: Da
 
 
 def duplicate_staged_keys(customers: DataFrame, invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
-    grouped = _keyed(customers, invoices, due_dates).groupBy("entity", "business_key").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.array_sort(F.collect_list("id")).alias("ids"),
-        F.count_if(is_pending()).alias("pending"))
-    return grouped.where(F.col("n_rows") >= 2)
+    """Business keys held by two or more staged rows, with their ids.
+
+    Keys are counted first (fixed-width, map-side combined); ids are gathered only for
+    the repeated keys.
+    """
+    keyed = _keyed(customers, invoices, due_dates)
+    repeated = (keyed.groupBy("entity", "business_key").agg(F.count(F.lit(1)).alias("n_rows"))
+                .where(F.col("n_rows") >= 2))
+    return (keyed.join(repeated, ["entity", "business_key"], "left_semi")
+            .groupBy("entity", "business_key").agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                F.array_sort(F.collect_list("id")).alias("ids"),
+                F.count_if(is_pending()).alias("pending")))
 
 
 def backlog_by_customer(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.operators import changes, maintain
 from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, Entity
+from ledgerlift.session import checkpoint_root
 from ledgerlift.sources.tables import Tables
 
 ALL = (CUSTOMERS, INVOICES, DUE_DATES)
@@ -30,8 +31,10 @@ def latest_entry_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _upsert(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
+    """Next outbox state; the net change set is checkpointed once since the merge reads it twice."""
     staged = getattr(Tables(spark, root), entity.table)
-    latest = changes.latest_mapped_changes(_feed(spark, root, entity), entity)
+    checkpoint_root(spark)
+    latest = changes.latest_mapped_changes(_feed(spark, root, entity), entity).checkpoint()
     return maintain.upsert_table(staged, latest, entity)
 
 

@@ -271,3 +271,52 @@ def ineligible_staged_rows(customers: DataFrame, invoices: DataFrame, due_dates:
                                      elig.document_merge_eligible()))
             .unionByName(_ineligible(due_dates, "due_dates", "sage_ecriture_id", entries, "EC_No",
                                      elig.entry_eligible())))
+
+
+AGING_BUCKETS = ((0, 30), (31, 60), (61, 90))
+
+
+def receivables_aging(due_dates: DataFrame, as_of) -> DataFrame:
+    """Open receivables per customer, aged by days past due as of ``as_of``.
+
+    An item is open while its settlement status is not 1 (paid) and the amount still due
+    (amount - montant_regle) is positive. Items not yet due are ``current``; overdue ones
+    fall into 0-30, 31-60, 61-90 or over 90 days past due. One grouped pass, combined
+    map-side, so a large customer never lands whole on one reducer.
+    """
+    open_amount = (F.col("amount") - F.coalesce(F.col("montant_regle"), F.lit(0))).cast("decimal(16,2)")
+    items = due_dates.where(F.coalesce(F.col("status_regle"), F.lit(0)) != 1).select(
+        "customer_sage_id", open_amount.alias("_open"),
+        F.datediff(F.lit(as_of).cast("date"), F.col("due_date")).alias("_late"))
+    items = items.where(F.col("_open") > 0)
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_open"))), F.lit(0)).cast("decimal(26,2)")
+
+    aged = [total(F.col("_late").between(lo, hi)).alias(f"overdue_{lo}_{hi}") for lo, hi in AGING_BUCKETS]
+    return items.groupBy("customer_sage_id").agg(
+        F.count(F.lit(1)).alias("open_items"),
+        F.sum("_open").cast("decimal(26,2)").alias("open_amount"),
+        total(F.col("_late") < 0).alias("current"),
+        *aged,
+        total(F.col("_late") > 90).alias("overdue_over_90"),
+        F.max(F.when(F.col("_late") > 0, F.col("_late"))).alias("max_days_late"))
+
+
+def credit_exposure(customers: DataFrame, due_dates: DataFrame) -> DataFrame:
+    """Per staged customer: credit limit against open receivables; over_limit when exceeded.
+
+    A customer staged twice is reported once, with the highest staged limit. Customers
+    without open items have zero exposure.
+    """
+    limits = customers.groupBy("sage_id").agg(F.max("credit_limit").alias("credit_limit"))
+    open_amount = (F.col("amount") - F.coalesce(F.col("montant_regle"), F.lit(0))).cast("decimal(16,2)")
+    exposure = (due_dates.where(F.coalesce(F.col("status_regle"), F.lit(0)) != 1)
+                .select("customer_sage_id", open_amount.alias("_open")).where(F.col("_open") > 0)
+                .groupBy("customer_sage_id").agg(F.sum("_open").cast("decimal(26,2)").alias("open_amount")))
+    joined = limits.join(exposure, F.col("sage_id") == F.col("customer_sage_id"), "left")
+    amount = F.coalesce(F.col("open_amount"), F.lit(0).cast("decimal(26,2)"))
+    return joined.select(
+        F.col("sage_id").alias("customer_sage_id"), "credit_limit", amount.alias("open_amount"),
+        (F.col("credit_limit") - amount).cast("decimal(27,2)").alias("headroom"),
+        F.coalesce(amount > F.col("credit_limit"), F.lit(False)).alias("over_limit"))

@@ -84,6 +84,8 @@ JOBS: dict[str, Job] = {
     "staged_invoice_drift": reports.staged_invoice_drift,
     "staged_due_date_drift": reports.staged_due_date_drift,
     "ineligible_staged_rows": reports.ineligible_staged_rows,
+    "receivables_aging": reports.receivables_aging,
+    "credit_exposure": reports.credit_exposure,
     "deliver_payloads": delivery.deliver_payloads,
     "sync_cycle": delivery.sync_cycle,
     "stream_customer_upserts": upserts.stream_customer_upserts,

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlift.operators import reports
+from ledgerlift.plans import DEFAULT_CLOCK
 from ledgerlift.sources.tables import Tables
 
 
@@ -96,3 +99,14 @@ def ineligible_staged_rows(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.ineligible_staged_rows(t.outbox_customers, t.outbox_invoices, t.outbox_due_dates,
                                           t.accounts, t.doc_headers, t.ledger_entries)
+
+
+def receivables_aging(spark: SparkSession, root: str, as_of: dt.date | dt.datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Open staged receivables per customer by days past due (current, 0-30, 31-60, 61-90, over 90)."""
+    return reports.receivables_aging(Tables(spark, root).outbox_due_dates, as_of)
+
+
+def credit_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Staged customers' credit limits against their open staged receivables."""
+    t = Tables(spark, root)
+    return reports.credit_exposure(t.outbox_customers, t.outbox_due_dates)

@@ -19,14 +19,17 @@ def _feed(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
 
 
 def latest_account_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Last applicable change per account (eligible and writable, greatest change_seq)."""
     return changes.latest_changes(_feed(spark, root, CUSTOMERS), CUSTOMERS)
 
 
 def latest_document_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Last applicable change per document (posted invoice of a customer, writable)."""
     return changes.latest_changes(_feed(spark, root, INVOICES), INVOICES)
 
 
 def latest_entry_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Last applicable change per ledger entry (eligible due date, writable)."""
     return changes.latest_changes(_feed(spark, root, DUE_DATES), DUE_DATES)
 
 
@@ -44,6 +47,7 @@ def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Outbox invoices after merging the document feed's net effect; touched rows are requeued."""
     return _upsert(spark, root, INVOICES)
 
 
@@ -57,17 +61,21 @@ def _per_feed(spark: SparkSession, root: str, build) -> DataFrame:
 
 
 def noop_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Updates whose source values equal the key's previous change, yet requeue the staged row."""
     return _per_feed(spark, root, changes.noop_changes)
 
 
 def change_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: changes, redeliveries, late arrivals, largest lag and out-of-order arrivals."""
     return _per_feed(spark, root, changes.change_lag)
 
 
 def busiest_change_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequently changed keys of each change feed."""
     return _per_feed(spark, root, changes.busiest_keys)
 
 
 def moved_due_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Entry changes that move a ledger entry to another document."""
     t = Tables(spark, root)
     return changes.moved_due_dates(t.entry_changes, t.ledger_entries)

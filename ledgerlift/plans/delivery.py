@@ -38,11 +38,13 @@ def invoice_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nest_due_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Each staged invoice key with the list of its pending due dates."""
     t = Tables(spark, root)
     return payloads.nest_due_dates(t.outbox_invoices, t.outbox_due_dates)
 
 
 def invoices_with_pending_due_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Pending invoices the agent can send now, with their pending due-date count."""
     t = Tables(spark, root)
     return reports.invoices_with_pending_due_dates(t.outbox_invoices, t.outbox_due_dates)
 
@@ -54,10 +56,12 @@ def check_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mismatch_count(spark: SparkSession, root: str) -> DataFrame:
+    """How many sendable invoices disagree with their pending due dates."""
     return payloads.mismatch_count(check_totals(spark, root))
 
 
 def preview_payloads(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """The newest invoices having any due date, with all of them as JSON text, for eyeballing."""
     t = Tables(spark, root)
     return payloads.preview_payloads(t.outbox_invoices, t.outbox_due_dates, n)
 

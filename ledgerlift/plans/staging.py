@@ -16,26 +16,32 @@ def map_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def map_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Every document header mapped to the staged invoice model, no filter."""
     return mapping.map_invoices(Tables(spark, root).doc_headers)
 
 
 def map_due_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every ledger entry mapped to the staged due-date model, no filter."""
     return mapping.map_due_dates(Tables(spark, root).ledger_entries)
 
 
 def account_eligibility(spark: SparkSession, root: str) -> DataFrame:
+    """Per account number: staged by the change path (merge) and by the backfill?"""
     return eligibility.account_eligibility(Tables(spark, root).accounts)
 
 
 def document_eligibility(spark: SparkSession, root: str) -> DataFrame:
+    """Per document number: staged as an invoice by the merge and by the backfill?"""
     return eligibility.document_eligibility(Tables(spark, root).doc_headers)
 
 
 def entry_eligibility(spark: SparkSession, root: str) -> DataFrame:
+    """Per entry number: is it a customer due date to stage?"""
     return eligibility.entry_eligibility(Tables(spark, root).ledger_entries)
 
 
 def distinct_due_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible ledger entries mapped to due dates, one row per distinct mapped row."""
     return maintain.distinct_due_dates(Tables(spark, root).ledger_entries)
 
 
@@ -50,11 +56,13 @@ def staging_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Outbox customers after an insert-only load of eligible accounts not staged yet."""
     t = Tables(spark, root)
     return maintain.backfill_customers(t.accounts, t.outbox_customers)
 
 
 def backfill_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Outbox invoices after an insert-only load of eligible invoice headers not staged yet."""
     t = Tables(spark, root)
     return maintain.backfill_invoices(t.doc_headers, t.outbox_invoices)
 

@@ -7,6 +7,9 @@ is not scanned again to report on it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,8 +105,9 @@ def apply_change_feeds(spark: SparkSession, root: str, store_root: str | None =
     """
     store = OutboxStore(spark, store_root or new_run_folder(spark, "apply_change_feeds"))
     t = Tables(spark, root)
-    tables, metrics, applied, reads = {}, {}, {}, {}
-    for entity in (CUSTOMERS, INVOICES, DUE_DATES):
+    tables, metrics, applied = {}, {}, {}
+
+    def prepare(entity) -> None:
         feed = getattr(t, entity.changes_table)
         staged = getattr(t, entity.table)
         latest_path = f"{store.root}/latest/{entity.changes_table}"
@@ -119,7 +123,15 @@ def apply_change_feeds(spark: SparkSession, root: str, store_root: str | None =
         metrics[entity.table] = [F.count_if("_updated").alias("updated"), F.count_if("_inserted").alias("inserted")]
         tables[f"quarantined_{entity.changes_table}"] = (
             changes.quarantined_changes(feed, entity).dropDuplicates(["change_seq"]))
-        reads[entity.name] = feed.agg(F.count_distinct("change_seq").alias("n")).first()["n"]
+
+    entities = (CUSTOMERS, INVOICES, DUE_DATES)
+    with ThreadPoolExecutor(max_workers=len(entities)) as pool:
+        for future in [pool.submit(prepare, e) for e in entities]:
+            future.result()
+    feeds = reduce(DataFrame.unionByName, [
+        getattr(t, e.changes_table).select(F.lit(e.name).alias("entity"), "change_seq") for e in entities])
+    reads = {r["entity"]: r["n"] for r in
+             feeds.groupBy("entity").agg(F.count_distinct("change_seq").alias("n")).collect()}
     _, observed = store.publish(tables, metrics=metrics, note="apply_change_feeds")
     rows = [{"entity": e.name, "changes_read": reads[e.name], "changes_applied": applied[e.name],
              "rows_updated": observed[e.table]["updated"], "rows_inserted": observed[e.table]["inserted"],

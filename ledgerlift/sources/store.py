@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -94,9 +95,8 @@ class OutboxStore:
         locations = json.loads(previous["tables"]) if previous else {}
         locations.update(carry or {})
         observed: dict[str, dict] = {}
-        for name, df in tables.items():
-            if callable(df):
-                df = df(dict(locations))
+
+        def write(name: str, df: DataFrame) -> None:
             obs = Observation(f"publish_{name}_{v}")
             exprs = list((metrics or {}).get(name, []))
             if "id" in df.columns:
@@ -108,9 +108,22 @@ class OutboxStore:
             out = out.select(*[c for c in df.columns if not c.startswith("_")])
             out.write.mode("overwrite").parquet(self.path(v, name))
             observed[name] = dict(obs.get)
+
+        # Independent tables are written by concurrent jobs; tables built from ones written
+        # in this call (given as functions of the locations) follow once those are done.
+        ready = {n: df for n, df in tables.items() if not callable(df)}
+        with ThreadPoolExecutor(max_workers=max(1, len(ready))) as pool:
+            for future in [pool.submit(write, n, df) for n, df in ready.items()]:
+                future.result()
+        for name in ready:
+            locations[name] = self.path(v, name)
+        for name, build in tables.items():
+            if callable(build):
+                write(name, build(dict(locations)))
+                locations[name] = self.path(v, name)
+        for name in tables:
             if observed[name].get("_max_id") is not None:
                 high[name] = max(int(high.get(name, 0)), int(observed[name]["_max_id"]))
-            locations[name] = self.path(v, name)
         if check is not None:
             check(observed)
         record = {"version": v, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),

@@ -8,12 +8,12 @@ WITH counted AS (
            json_extract_string(body, '$.data.processed[' || i || '].sage_id') AS sage_id,
            json_extract_string(body, '$.data.processed[' || i || '].status') AS status
     FROM counted, range(0, CAST(coalesce(json_array_length(body, '$.data.processed'), 0) AS BIGINT)) t(i)
-), judged AS (
+), classified AS (
     SELECT *, coalesce(CASE entity WHEN 'customers' THEN status IN ('created', 'updated')
                                    WHEN 'invoices' THEN status IN ('created', 'updated', 'partially_updated')
                        END, false) AS ok
     FROM acks
 ), accepted AS (
-    SELECT DISTINCT entity, sage_id FROM judged WHERE ok AND sage_id IS NOT NULL
+    SELECT DISTINCT entity, sage_id FROM classified WHERE ok AND sage_id IS NOT NULL
 )
 SELECT entity, sage_id FROM accepted

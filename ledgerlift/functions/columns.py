@@ -86,3 +86,11 @@ def key_text(column: str | Column) -> Column:
 
 def struct_of(columns: Sequence[str], prefix: str | None = None) -> Column:
     return F.struct(*[(F.col(f"{prefix}.{c}") if prefix else F.col(c)).alias(c) for c in columns])
+
+
+def key_equals(left: str, right: str, collation: str | None = None) -> Column:
+    """Join condition on business keys: exact by default; under e.g. ``UTF8_LCASE_RTRIM`` case
+    and trailing spaces are ignored, as a case-insensitive database collation would."""
+    if collation is None:
+        return F.col(left) == F.col(right)
+    return F.collate(F.col(left), collation) == F.collate(F.col(right), collation)

@@ -2,7 +2,8 @@
 
 Each operator returns the table's next state as a DataFrame; nothing is updated in
 place, since plain Parquet has no MERGE, UPDATE or DELETE. Key comparisons are exact
-(binary collation): case and trailing spaces count.
+(binary collation): case and trailing spaces count. Operators that compare keys take
+``collation`` (e.g. ``UTF8_LCASE_RTRIM``) to match a case-insensitive source database.
 """
 
 from __future__ import annotations
@@ -10,18 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.columns import is_pending
+from ledgerlift.functions.columns import is_pending, key_equals
 from ledgerlift.operators import eligibility as elig
 from ledgerlift.operators.keys import assign_ids, highest_id
 from ledgerlift.operators.mapping import map_customers, map_due_dates, map_invoices
 from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, Entity
 
 
-def new_rows(candidates: DataFrame, staged: DataFrame, key: str, staged_key: str | None = None) -> DataFrame:
+def new_rows(candidates: DataFrame, staged: DataFrame, key: str, staged_key: str | None = None,
+             collation: str | None = None) -> DataFrame:
     """Candidates whose key is not staged yet (``NOT IN`` with null keys dropped first)."""
     keys = staged.select(F.col(staged_key or key).alias("_staged_key"))
     return (candidates.where(F.col(key).isNotNull())
-            .join(keys, F.col(key) == F.col("_staged_key"), "left_anti"))
+            .join(keys, key_equals(key, "_staged_key", collation), "left_anti"))
 
 
 def as_new_staged(rows: DataFrame, entity: Entity, start_after: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -85,7 +87,7 @@ def backfill_due_dates(entries: DataFrame, due_dates: DataFrame, next_invoices:
 
 
 def upsert(staged: DataFrame, changes: DataFrame, entity: Entity, start_after: DataFrame,
-           seq: str | None = None) -> tuple[DataFrame, DataFrame]:
+           seq: str | None = None, collation: str | None = None) -> tuple[DataFrame, DataFrame]:
     """MERGE on the business key, as a left join (matched rows) and an anti-join (new keys).
 
     ``changes`` holds at most one mapped row per key; it is read twice, so pass a
@@ -101,7 +103,7 @@ def upsert(staged: DataFrame, changes: DataFrame, entity: Entity, start_after: D
     s_cols = entity.staged_columns + ([seq] if seq else [])
     c_cols = entity.business_columns + ([seq] if seq else [])
     c = changes.select(*[F.col(col).alias(f"_c_{col}") for col in c_cols], F.lit(True).alias("_change"))
-    joined = staged.select(*s_cols).join(c, F.col(key) == F.col(f"_c_{key}"), "left")
+    joined = staged.select(*s_cols).join(c, key_equals(key, f"_c_{key}", collation), "left")
 
     applies: Column = F.coalesce(F.col("_change"), F.lit(False))
     if seq:
@@ -120,16 +122,17 @@ def upsert(staged: DataFrame, changes: DataFrame, entity: Entity, start_after: D
         *([F.when(applies, F.col(f"_c_{seq}")).otherwise(F.col(seq)).alias(seq)] if seq else []),
         applies.alias("_updated"),
     )
-    fresh = new_rows(changes.select(*c_cols), staged, key)
+    fresh = new_rows(changes.select(*c_cols), staged, key, collation=collation)
     inserted = assign_ids(fresh, start_after).select(
         "id", *entity.business_columns, F.lit(False).alias("synced"),
         F.lit(None).cast("timestamp_ntz").alias("sync_date"), *([seq] if seq else []))
     return kept, inserted
 
 
-def upsert_table(staged: DataFrame, changes: DataFrame, entity: Entity, issued: int | None = None) -> DataFrame:
+def upsert_table(staged: DataFrame, changes: DataFrame, entity: Entity, issued: int | None = None,
+                 collation: str | None = None) -> DataFrame:
     """Next state of ``staged`` after merging the latest mapped change per key."""
-    kept, inserted = upsert(staged, changes, entity, highest_id(staged, issued))
+    kept, inserted = upsert(staged, changes, entity, highest_id(staged, issued), collation=collation)
     return kept.drop("_updated").unionByName(inserted)
 
 
@@ -137,14 +140,14 @@ def _accepted_marker(keys: DataFrame, extra: list[str] | None = None) -> DataFra
     return keys.select(F.col("sage_id").alias("_accepted_key"), *(extra or []), F.lit(True).alias("_accepted"))
 
 
-def mark_synced(staged: DataFrame, keys: DataFrame, key: str, now: Column) -> DataFrame:
+def mark_synced(staged: DataFrame, keys: DataFrame, key: str, now: Column, collation: str | None = None) -> DataFrame:
     """Rows whose ``key`` is accepted get synced = true and sync_date = now; others unchanged.
 
     ``keys`` has one row per accepted key (column ``sage_id``). A key staged twice marks
     both rows. Adds ``_accepted`` so a caller can count marked rows.
     """
     columns = staged.columns
-    joined = staged.join(_accepted_marker(keys), F.col(key) == F.col("_accepted_key"), "left")
+    joined = staged.join(_accepted_marker(keys), key_equals(key, "_accepted_key", collation), "left")
     return _mark(joined, columns, F.coalesce(F.col("_accepted"), F.lit(False)), now)
 
 
@@ -171,9 +174,9 @@ def mark_invoices_synced(invoices: DataFrame, due_dates: DataFrame, invoice_keys
             mark_synced(due_dates, invoice_keys, "invoice_sage_id", now))
 
 
-def purge(staged: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def purge(staged: DataFrame, keys: DataFrame, key: str, collation: str | None = None) -> DataFrame:
     """Rows whose key is not accepted (delete-after-sync); every copy of an accepted key goes."""
-    return staged.join(_accepted_marker(keys), F.col(key) == F.col("_accepted_key"), "left_anti")
+    return staged.join(_accepted_marker(keys), key_equals(key, "_accepted_key", collation), "left_anti")
 
 
 def purge_invoices(invoices: DataFrame, due_dates: DataFrame, invoice_keys: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -182,3 +182,17 @@ def test_key_with_quote_is_data(spark):
     keys = spark.createDataFrame([("411O'HARA",)], "sage_id string")
     row = maintain.mark_customers_synced(customers, keys, F.lit(dt.datetime(2024, 1, 1))).first()
     assert row.synced is True and row.sync_date == dt.datetime(2024, 1, 1)
+
+
+def test_keys_can_follow_a_case_insensitive_collation(spark):
+    customers = spark.createDataFrame([staged(OUTBOX_CUSTOMERS, id=1, sage_id="411ABC", synced=False)],
+                                      OUTBOX_CUSTOMERS)
+    keys = spark.createDataFrame([("411abc ",)], "sage_id string")
+    exact = maintain.mark_customers_synced(customers, keys, F.lit(dt.datetime(2024, 1, 1))).first()
+    folded = maintain.mark_synced(customers, keys, "sage_id", F.lit(dt.datetime(2024, 1, 1)),
+                                  collation="UTF8_LCASE_RTRIM").first()
+    assert exact.synced is False and folded.synced is True
+    accounts = spark.createDataFrame([account("411abc ")], ACCOUNTS)
+    assert maintain.new_rows(mapping.map_customers(accounts), customers, "sage_id").count() == 1
+    assert maintain.new_rows(mapping.map_customers(accounts), customers, "sage_id",
+                             collation="UTF8_LCASE_RTRIM").count() == 0

@@ -320,3 +320,28 @@ def credit_exposure(customers: DataFrame, due_dates: DataFrame) -> DataFrame:
         F.col("sage_id").alias("customer_sage_id"), "credit_limit", amount.alias("open_amount"),
         (F.col("credit_limit") - amount).cast("decimal(27,2)").alias("headroom"),
         F.coalesce(amount > F.col("credit_limit"), F.lit(False)).alias("over_limit"))
+
+
+def settlement_progress(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
+    """Per staged invoice row: how much of its staged due dates has been settled.
+
+    Due dates are summed per invoice key first (map-side combined) and joined one-to-one.
+    ``settled_share`` is settled over due, null when nothing is due; ``fully_settled`` when
+    every due date of the invoice carries settlement status 1 (paid).
+    """
+    per_key = due_dates.groupBy(F.col("invoice_sage_id").alias("_invoice_key")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("amount").alias("_due"),
+        F.sum(F.coalesce(F.col("montant_regle"), F.lit(0))).alias("_settled"),
+        F.count_if(F.coalesce(F.col("status_regle"), F.lit(0)) == 1).alias("_paid"))
+    joined = invoices.select("id", "sage_id", "total_amount").join(
+        per_key, F.col("sage_id") == F.col("_invoice_key"), "left")
+    due = F.coalesce(F.col("_due"), F.lit(0)).cast("decimal(25,2)")
+    settled = F.coalesce(F.col("_settled"), F.lit(0)).cast("decimal(25,2)")
+    return joined.select(
+        "id", "sage_id", "total_amount",
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("due_dates"),
+        due.alias("due_total"), settled.alias("settled_total"),
+        (due - settled).cast("decimal(26,2)").alias("open_total"),
+        F.when(due != 0, F.round(settled.cast("double") / due.cast("double"), 4)).alias("settled_share"),
+        F.coalesce((F.col("_n") > 0) & (F.col("_paid") == F.col("_n")), F.lit(False)).alias("fully_settled"))

@@ -86,6 +86,7 @@ JOBS: dict[str, Job] = {
     "ineligible_staged_rows": reports.ineligible_staged_rows,
     "receivables_aging": reports.receivables_aging,
     "credit_exposure": reports.credit_exposure,
+    "settlement_progress": reports.settlement_progress,
     "deliver_payloads": delivery.deliver_payloads,
     "sync_cycle": delivery.sync_cycle,
     "stream_customer_upserts": upserts.stream_customer_upserts,

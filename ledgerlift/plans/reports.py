@@ -127,3 +127,9 @@ def credit_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Staged customers' credit limits against their open staged receivables."""
     t = Tables(spark, root)
     return reports.credit_exposure(t.outbox_customers, t.outbox_due_dates)
+
+
+def settlement_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged invoice: due, settled and open amounts of its staged due dates."""
+    t = Tables(spark, root)
+    return reports.settlement_progress(t.outbox_invoices, t.outbox_due_dates)

@@ -50,13 +50,25 @@ def nest_due_dates(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
 def next_invoice_batch(invoices: DataFrame, due_dates: DataFrame, limit: int | None = DEFAULT_BATCH) -> DataFrame:
     """Newest pending invoices that have a pending due date, each with those due dates nested.
 
-    The inner join with the per-key lists is both the ``EXISTS`` test and the nesting.
+    For the whole backlog (``limit=None``) the inner join with the per-key lists is both
+    the ``EXISTS`` test and the nesting. For a batch, the ``limit`` newest candidates are
+    picked first (semi-join and top-k), and only their due dates are nested: that key list
+    is bounded by ``limit`` and broadcast.
     """
     pending = invoices.where(is_pending()).select("id", *INVOICE_FIELDS)
-    lists = due_date_lists(due_dates)
-    batch = pending.join(lists, F.col("sage_id") == F.col("_invoice_key"), "inner").select(
+    order = [F.col("invoice_date").desc(), F.col("sage_id").asc(), F.col("id").asc()]
+    if limit is None:
+        lists = due_date_lists(due_dates)
+        candidates = pending
+    else:
+        pending_keys = due_dates.where(is_pending()).select(F.col("invoice_sage_id").alias("_pending_key"))
+        candidates = (pending.join(pending_keys, F.col("sage_id") == F.col("_pending_key"), "left_semi")
+                      .orderBy(*order).limit(limit))
+        top_keys = F.broadcast(candidates.select(F.col("sage_id").alias("_top_key")).distinct())
+        lists = due_date_lists(due_dates.join(top_keys, F.col("invoice_sage_id") == F.col("_top_key"), "left_semi"))
+    batch = candidates.join(lists, F.col("sage_id") == F.col("_invoice_key"), "inner").select(
         "id", *INVOICE_FIELDS, F.col("due_dates").cast(DUE_DATE_LIST).alias("due_dates"))
-    return _limit(batch, [F.col("invoice_date").desc(), F.col("sage_id").asc(), F.col("id").asc()], limit)
+    return batch if limit is None else batch.orderBy(*order)
 
 
 def _json(struct_col) -> F.Column:

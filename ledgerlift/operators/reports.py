@@ -230,12 +230,19 @@ def cascade_unsent_due_dates(due_dates: DataFrame, invoice_keys: DataFrame) -> D
 
 
 def _drift(staged: DataFrame, mapped_source: DataFrame, key: str, columns: list[str], select: list[str]) -> DataFrame:
-    src = mapped_source.distinct().alias("m")
+    """Staged rows whose business columns differ from the mapped source row of their key.
+
+    Source rows sharing a key are identical copies, so rather than de-duplicating the
+    whole source before the join, the (rare) repeated matches are collapsed afterwards,
+    on the few drifted rows only.
+    """
+    src = mapped_source.alias("m")
     st = staged.alias("s")
     joined = st.join(src, F.col(f"s.{key}") == F.col(f"m.{key}"), "inner")
     diff = differing_columns("s", "m", columns)
     return (joined.select(*[F.col(f"s.{c}").alias(c) for c in select], diff.alias("differing_columns"))
-            .where(F.size("differing_columns") > 0))
+            .where(F.size("differing_columns") > 0)
+            .dropDuplicates(["id"]))
 
 
 def staged_customer_drift(customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -254,13 +261,15 @@ def staged_due_date_drift(due_dates: DataFrame, entries: DataFrame) -> DataFrame
 
 
 def _ineligible(staged: DataFrame, entity: str, key: str, source: DataFrame, source_key: str, test) -> DataFrame:
-    flags = source.select(F.col(source_key).alias("_source_key"), flag(test).alias("_eligible")).distinct()
+    """Copies of a source row share its flag, so repeated matches collapse after the join."""
+    flags = source.select(F.col(source_key).alias("_source_key"), flag(test).alias("_eligible"))
     joined = staged.select("id", key).join(flags, F.col(key) == F.col("_source_key"), "left")
     reason = (F.when(F.col("_source_key").isNull(), "missing")
               .when(~F.col("_eligible"), "ineligible"))
     return (joined.select(F.lit(entity).alias("entity"), "id", F.col(key).cast("string").alias("business_key"),
                           reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+            .where(F.col("reason").isNotNull())
+            .dropDuplicates(["id"]))
 
 
 def ineligible_staged_rows(customers: DataFrame, invoices: DataFrame, due_dates: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,15 +79,6 @@ def differing_columns(left: str, right: str, columns: Iterable[str]) -> Column:
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
-def key_text(column: str | Column) -> Column:
-    c = F.col(column) if isinstance(column, str) else column
-    return c.cast("string")
-
-
-def struct_of(columns: Sequence[str], prefix: str | None = None) -> Column:
-    return F.struct(*[(F.col(f"{prefix}.{c}") if prefix else F.col(c)).alias(c) for c in columns])
-
-
 def key_equals(left: str, right: str, collation: str | None = None) -> Column:
     """Join condition on business keys: exact by default; under e.g. ``UTF8_LCASE_RTRIM`` case
     and trailing spaces are ignored, as a case-insensitive database collation would."""

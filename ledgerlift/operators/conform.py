@@ -9,16 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlift.schemas import Entity
 
-VIOLATION = T.StructType([
-    T.StructField("column_name", T.StringType()),
-    T.StructField("violation", T.StringType()),
-    T.StructField("value_length", T.IntegerType()),
-])
-
 
 def violation_list(entity: Entity) -> Column:
     """Array of (column_name, violation, value_length) for every rule the row breaks."""

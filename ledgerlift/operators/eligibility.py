@@ -67,5 +67,3 @@ def entry_eligibility(entries: DataFrame) -> DataFrame:
 
 
 MERGE_TEST = {"customers": account_merge_eligible, "invoices": document_merge_eligible, "due_dates": entry_eligible}
-BACKFILL_TEST = {"customers": account_backfill_eligible, "invoices": document_backfill_eligible,
-                 "due_dates": entry_eligible}

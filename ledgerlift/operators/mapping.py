@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.schemas import CUSTOMER_COLUMNS, DUE_DATE_COLUMNS, INVOICE_COLUMNS, MONEY
+from ledgerlift.schemas import MONEY
 
 # Settlement dates on or before this day mean "not settled".
 NO_SETTLEMENT = dt.date(1900, 1, 1)
@@ -85,4 +85,3 @@ def map_due_dates(entries: DataFrame, *extra: str, **defaults) -> DataFrame:
 
 
 MAPPERS = {"customers": map_customers, "invoices": map_invoices, "due_dates": map_due_dates}
-BUSINESS = {"customers": CUSTOMER_COLUMNS, "invoices": INVOICE_COLUMNS, "due_dates": DUE_DATE_COLUMNS}

@@ -2,10 +2,10 @@
 
 A global ``row_number`` would pull every row through one task, and
 ``monotonically_increasing_id`` changes with the partitioning, so a retried task could
-hand out different ids. Instead rows are hashed into a fixed number of buckets, numbered
-within each bucket in a total order of their values, and shifted by the sizes of the
-buckets before them. The per-bucket size table holds one row per bucket, so its size is
-bounded by the bucket count, not by the data, and it is safe to broadcast.
+hand out different ids. Instead distinct rows are hashed into a fixed number of buckets,
+placed within each bucket in a total order of their values, and shifted by the sizes of
+the buckets before them. The per-bucket size table holds one row per bucket, so its size
+is bounded by the bucket count, not by the data, and it is safe to broadcast.
 """
 
 from __future__ import annotations
@@ -27,20 +27,26 @@ def highest_id(staged: DataFrame, issued: int | None = None) -> DataFrame:
     return staged.agg(high.alias("high"))
 
 
-def assign_ids(rows: DataFrame, start_after: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Add ``id``: distinct, deterministic, and greater than ``start_after.high``.
+def assign_ids(rows: DataFrame, start_after: DataFrame, buckets: int | None = None,
+               chunk: int = 100_000) -> DataFrame:
+    """Add ``id``: distinct, deterministic, consecutive and greater than ``start_after.high``.
 
-    Identical rows are interchangeable, so ties in the value order cannot change the
-    set of (row, id) pairs a retry produces. Gaps are never created; order is by bucket.
+    Identical rows are first collapsed to one row with a copy count (a hash aggregate,
+    combined map-side), so a row repeated millions of times cannot swamp one task. Each
+    distinct row then gets a block of ``copies`` ids: its bucket's offset, plus the copies
+    of the rows before it in the bucket's value order. Blocks are expanded back into one
+    row per copy; a block larger than ``chunk`` is cut into chunks spread over tasks.
     """
     spark = rows.sparkSession
     n = buckets or default_buckets(spark)
     columns = rows.columns
     order = [F.col(c).asc_nulls_first() for c in columns]
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(n)))
-    numbered = bucketed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)).cast("bigint"))
-    sizes = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
+    distinct_rows = (rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+                     .withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(n))))
+    before = F.coalesce(F.sum("_copies").over(
+        Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = distinct_rows.withColumn("_before", before.cast("bigint"))
+    sizes = distinct_rows.groupBy("_bucket").agg(F.sum("_copies").alias("_n"))
     offsets = (
         sizes.withColumn("_offset", F.coalesce(
             F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
@@ -48,7 +54,18 @@ def assign_ids(rows: DataFrame, start_after: DataFrame, buckets: int | None = No
         .crossJoin(start_after.select(F.col("high").cast("bigint").alias("_high")))
         .select("_bucket", (F.col("_high") + F.col("_offset")).alias("_base"))
     )
-    return (
-        numbered.join(F.broadcast(offsets), "_bucket")
-        .select((F.col("_base") + F.col("_rn")).alias("id"), *columns)
-    )
+    blocks = (placed.join(F.broadcast(offsets), "_bucket")
+              .select(*columns, "_copies", (F.col("_base") + F.col("_before") + 1).alias("_first")))
+    light = (blocks.where(F.col("_copies") <= chunk)
+             .select(*columns, "_first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1))
+                     .alias("_k")))
+    heavy = (blocks.where(F.col("_copies") > chunk)
+             .select(*columns, "_first", "_copies",
+                     F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                          F.ceil(F.col("_copies") / F.lit(chunk)).cast("bigint") - 1)).alias("_c"))
+             .repartition("_first", "_c")
+             .select(*columns, "_first",
+                     F.explode(F.sequence(F.col("_c") * chunk,
+                                          F.least(F.col("_copies"), (F.col("_c") + 1) * chunk) - 1)).alias("_k")))
+    return (light.unionByName(heavy)
+            .select((F.col("_first") + F.col("_k")).alias("id"), *columns))

@@ -96,3 +96,14 @@ def test_exploded_nesting_returns_the_pending_due_dates(spark):
               .select(F.col("invoice_sage_id").alias("sage_id"),
                       F.date_format("due_date", "yyyy-MM-dd").alias("due_date"), "amount"))
     assert exploded.exceptAll(direct).count() == 0 and direct.exceptAll(exploded).count() == 0
+
+
+def test_ids_for_a_row_repeated_beyond_a_chunk(spark):
+    # One made-up row repeated 2,500 times (a hot group of copies) next to a few distinct rows.
+    rows = [("copy", 1)] * 2500 + [(f"r{i}", i) for i in range(7)]
+    df = spark.createDataFrame(rows, "name string, n int")
+    high = spark.createDataFrame([(40,)], "high bigint")
+    out = assign_ids(df, high, buckets=4, chunk=300)
+    ids = sorted(r.id for r in out.collect())
+    assert ids == list(range(41, 41 + len(rows)))
+    assert out.where("name = 'copy'").count() == 2500

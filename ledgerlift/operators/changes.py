@@ -5,15 +5,18 @@ changes, so nothing here funnels a key's changes through one task:
 
 * the latest change per key is a ``max_by`` aggregate, which combines map-side before
   the shuffle, so a hot key reaches the reducer as one row per map task;
-* "previous change of the same key" splits every key's history into ranges of the
-  global sequence number, works within each (key, range) and then stitches range
+* "previous change of the same key" splits every key's history into equal-count ranges
+  of the global sequence number, works within each (key, range) and then stitches range
   boundaries together from one summary row per (key, range).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -84,12 +87,21 @@ def collapse_redeliveries(feed: DataFrame, entity: Entity, keep_source: bool = F
 
 
 def seq_ranges(df: DataFrame, seq: str, ranges: int) -> DataFrame:
-    """Add ``_range``: the row's slot among ``ranges`` equal slices of the sequence span."""
-    bounds = df.agg(F.min(seq).alias("_lo"), F.max(seq).alias("_hi"))
-    lo = F.col("_lo").cast("double")
-    span = F.col("_hi").cast("double") - lo + 1.0
-    slot = F.least(F.floor((F.col(seq).cast("double") - lo) * F.lit(ranges) / span), F.lit(ranges - 1)).cast("int")
-    return df.crossJoin(F.broadcast(bounds)).withColumn("_range", slot).drop("_lo", "_hi")
+    """Add ``_range``: the row's slot among ``ranges`` slices of ``seq`` holding about equal row counts.
+
+    Slice boundaries are approximate quantiles of ``seq`` (one aggregation pass, at most
+    ``ranges`` values reach the driver), and rows are placed by binary search in the JVM
+    (``Bucketizer``). Equal-count slices keep every slice near 1/``ranges`` of the rows
+    even when sequence numbers come in bursts. The order of slices follows ``seq``.
+    """
+    as_double = df.withColumn("_seq_value", F.col(seq).cast("double"))
+    probabilities = [i / ranges for i in range(1, ranges)]
+    cuts = sorted(set(as_double.approxQuantile("_seq_value", probabilities, 1.0 / (4 * ranges)))) if ranges > 1 else []
+    if not cuts:
+        return df.withColumn("_range", F.lit(0))
+    splits = [-math.inf, *cuts, math.inf]
+    placed = Bucketizer(splits=splits, inputCol="_seq_value", outputCol="_range_value").transform(as_double)
+    return placed.withColumn("_range", F.col("_range_value").cast("int")).drop("_seq_value", "_range_value")
 
 
 def with_previous(df: DataFrame, key: str, seq: str, values: Sequence[str], ranges: int | None = None) -> DataFrame:

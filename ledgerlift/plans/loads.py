@@ -48,21 +48,29 @@ def run_backfill(spark: SparkSession, root: str, store: OutboxStore, existing: d
     new_c = maintain.added_customers(t.accounts, customers, highest_id(customers, issued.get(CUSTOMERS.table)))
     new_i = maintain.added_invoices(t.doc_headers, invoices, highest_id(invoices, issued.get(INVOICES.table)))
 
+    added_due: dict[str, DataFrame] = {}
+
     def due_dates_after(locations: dict[str, str]) -> DataFrame:
         next_invoices = spark.read.schema(TABLE_SCHEMAS[INVOICES.table]).parquet(locations[INVOICES.table])
-        added = maintain.added_due_dates(t.ledger_entries, due_dates, next_invoices,
-                                         highest_id(due_dates, issued.get(DUE_DATES.table)))
-        return _flagged(due_dates, added)
+        added_due["rows"] = maintain.added_due_dates(t.ledger_entries, due_dates, next_invoices,
+                                                     highest_id(due_dates, issued.get(DUE_DATES.table)))
+        return _flagged(due_dates, added_due["rows"])
 
     def no_violations(observed: dict[str, dict]) -> None:
         bad = {n: observed[n]["violations"] for n in OUTBOX_TABLES if observed[n]["violations"]}
         if bad:
             violations = (conform.staging_violations(new_c, CUSTOMERS)
-                          .unionByName(conform.staging_violations(new_i, INVOICES)))
+                          .unionByName(conform.staging_violations(new_i, INVOICES))
+                          .unionByName(conform.staging_violations(added_due["rows"], DUE_DATES)))
             path = f"{store.root}/violations"
             violations.write.mode("overwrite").parquet(path)
+            sample = "; ".join(
+                f"{r.entity} {r.row_key!r} {r.column_name} {r.violation}"
+                + (f" ({r.value_length} characters)" if r.value_length is not None else "")
+                for r in spark.read.parquet(path).orderBy("entity", "row_key", "column_name").take(10))
             raise conform.StagingRuleError(
-                f"rows to stage break staging rules {bad}; nothing was published; details in {path}", path)
+                f"rows to stage break staging rules {bad}; nothing was published. First violations: {sample}. "
+                f"All of them: {path}", path)
 
     _, observed = store.publish(
         {CUSTOMERS.table: _flagged(customers, new_c), INVOICES.table: _flagged(invoices, new_i),

@@ -1,11 +1,12 @@
 """A folder of outbox tables published together, version by version.
 
 Plain Parquet cannot update rows or commit several tables atomically, so every change
-writes complete next versions of the tables to ``<root>/v=<n>/<table>`` and then appends
-one commit record to ``<root>/_commits``. Readers take the newest committed version;
-a job that fails half-way leaves an uncommitted folder that nobody reads, and a
-replayed streaming batch rewrites its own version harmlessly. The commit record also
-keeps the highest id ever issued per table, so ids of purged rows are never reused.
+writes complete next versions of the tables to ``<root>/v=<n>/<table>`` and then writes
+one small commit record under ``<root>/_commits/v=<n>``. Readers take the newest
+committed version; a job that fails half-way leaves an uncommitted folder that nobody
+reads, and a replayed streaming batch rewrites its own version harmlessly. The commit
+record also keeps the highest id ever issued per table, so ids of purged rows are never
+reused.
 
 Where a catalog with MERGE support is available (Delta Lake, Iceberg), ``mergeInto``
 would replace the full rewrite; the operators stay the same.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlift.sources.tables import path_exists
+from ledgerlift.sources.tables import list_names, path_exists
 
 COMMIT = T.StructType([
     T.StructField("version", T.LongType()),
@@ -39,16 +40,22 @@ class OutboxStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> list[dict]:
-        path = f"{self.root}/_commits"
-        if not path_exists(self.spark, path):
-            return []
-        return [r.asDict() for r in self.spark.read.schema(COMMIT).json(path).collect()]
+    def _versions(self) -> list[int]:
+        """Committed version numbers, from the names of the commit folders (no file is read)."""
+        names = list_names(self.spark, f"{self.root}/_commits")
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("v="))
 
     def latest(self, below: int | None = None) -> dict | None:
-        """The newest commit record (optionally older than version ``below``)."""
-        commits = [c for c in self._commits() if below is None or c["version"] < below]
-        return max(commits, key=lambda c: c["version"]) if commits else None
+        """The newest commit record (optionally older than version ``below``).
+
+        Only that version's record is read, so reading stays cheap however many versions a
+        long-running stream has committed.
+        """
+        for v in reversed([v for v in self._versions() if below is None or v < below]):
+            folder = f"{self.root}/_commits/v={v:012d}"
+            if path_exists(self.spark, f"{folder}/_SUCCESS"):  # the record's write job has committed
+                return self.spark.read.schema(COMMIT).json(folder).collect()[0].asDict()
+        return None
 
     def version(self, below: int | None = None) -> int | None:
         latest = self.latest(below)
@@ -129,5 +136,5 @@ class OutboxStore:
         record = {"version": v, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
                   "tables": json.dumps(locations), "high_water": json.dumps(high), "note": note}
         (self.spark.createDataFrame([record], COMMIT).coalesce(1)
-         .write.mode("append").json(f"{self.root}/_commits"))
+         .write.mode("overwrite").json(f"{self.root}/_commits/v={v:012d}"))
         return v, observed

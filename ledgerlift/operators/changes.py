@@ -86,17 +86,20 @@ def collapse_redeliveries(feed: DataFrame, entity: Entity, keep_source: bool = F
             .withColumn("source_key", F.col(entity.source_key).cast("string")))
 
 
-def seq_ranges(df: DataFrame, seq: str, ranges: int) -> DataFrame:
+def seq_ranges(df: DataFrame, seq: str, ranges: int, sample_from: DataFrame | None = None) -> DataFrame:
     """Add ``_range``: the row's slot among ``ranges`` slices of ``seq`` holding about equal row counts.
 
     Slice boundaries are approximate quantiles of ``seq`` (one aggregation pass, at most
     ``ranges`` values reach the driver), and rows are placed by binary search in the JVM
     (``Bucketizer``). Equal-count slices keep every slice near 1/``ranges`` of the rows
     even when sequence numbers come in bursts. The order of slices follows ``seq``.
+    ``sample_from`` may name a cheaper frame with the same ``seq`` values to take the
+    quantiles from (the raw feed, a plain column scan, instead of an aggregate of it).
     """
     as_double = df.withColumn("_seq_value", F.col(seq).cast("double"))
     probabilities = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(as_double.approxQuantile("_seq_value", probabilities, 1.0 / (4 * ranges)))) if ranges > 1 else []
+    source = (sample_from if sample_from is not None else df).select(F.col(seq).cast("double").alias("_seq_value"))
+    cuts = sorted(set(source.approxQuantile("_seq_value", probabilities, 1.0 / (4 * ranges)))) if ranges > 1 else []
     if not cuts:
         return df.withColumn("_range", F.lit(0))
     splits = [-math.inf, *cuts, math.inf]
@@ -104,7 +107,8 @@ def seq_ranges(df: DataFrame, seq: str, ranges: int) -> DataFrame:
     return placed.withColumn("_range", F.col("_range_value").cast("int")).drop("_seq_value", "_range_value")
 
 
-def with_previous(df: DataFrame, key: str, seq: str, values: Sequence[str], ranges: int | None = None) -> DataFrame:
+def with_previous(df: DataFrame, key: str, seq: str, values: Sequence[str], ranges: int | None = None,
+                  sample_from: DataFrame | None = None) -> DataFrame:
     """Add ``_prev``: struct(seq, *values) of the same key's row with the next lower ``seq``.
 
     ``seq`` must be unique per key. The history of each key is cut into sequence ranges,
@@ -113,7 +117,7 @@ def with_previous(df: DataFrame, key: str, seq: str, values: Sequence[str], rang
     """
     n = ranges or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     image = F.struct(F.col(seq).alias(seq), *[F.col(v).alias(v) for v in values])
-    ranged = seq_ranges(df, seq, n).withColumn("_image", image)
+    ranged = seq_ranges(df, seq, n, sample_from).withColumn("_image", image)
     within = ranged.withColumn("_prev_in_range", F.lag("_image").over(
         Window.partitionBy(key, "_range").orderBy(seq)))
     tails = (within.groupBy(key, "_range").agg(F.max_by("_image", F.col(seq)).alias("_tail"))
@@ -128,7 +132,7 @@ def noop_changes(feed: DataFrame, entity: Entity) -> DataFrame:
     """Changes whose source columns equal (null-safe) those of the key's previous change."""
     source = source_columns(entity)
     changes = collapse_redeliveries(feed, entity, keep_source=True)
-    prev = with_previous(changes, entity.source_key, "change_seq", source)
+    prev = with_previous(changes, entity.source_key, "change_seq", source, sample_from=feed)
     same = F.struct(*[F.col(c) for c in source]).eqNullSafe(
         F.struct(*[F.col(f"_prev.{c}").alias(c) for c in source]))
     return (prev.where(F.col("_prev").isNotNull() & same)
@@ -144,7 +148,7 @@ def moved_due_dates(entry_changes: DataFrame, ledger_entries: DataFrame) -> Data
     entity = ENTITIES["due_dates"]
     changes = (collapse_redeliveries(entry_changes, entity, keep_source=True)
                .select("EC_No", "change_seq", "EC_Piece"))
-    prev = with_previous(changes, "EC_No", "change_seq", ["EC_Piece"])
+    prev = with_previous(changes, "EC_No", "change_seq", ["EC_Piece"], sample_from=entry_changes)
     originals = ledger_entries.select(F.col("EC_No").alias("_no"), F.col("EC_Piece").alias("_original")).distinct()
     first_image = F.struct(F.lit(None).cast("bigint").alias("change_seq"), F.col("_original").alias("EC_Piece"))
     with_original = (prev.join(originals, (F.col("EC_No") == F.col("_no")) & F.col("_prev").isNull(), "left")
@@ -166,7 +170,7 @@ def change_lag(feed: DataFrame, entity: Entity, late_after_seconds: int = 3600,
     n = ranges or 4 * int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     changes = collapse_redeliveries(feed, entity)
     lag_seconds = F.timestamp_diff("MICROSECOND", F.col("change_ts"), F.col("first_captured_at")) / F.lit(1e6)
-    ranged = seq_ranges(changes, "change_seq", n)
+    ranged = seq_ranges(changes, "change_seq", n, sample_from=feed)
     later_in_range = F.min("first_captured_at").over(
         Window.partitionBy("_range").orderBy(F.col("change_seq").desc())
         .rowsBetween(Window.unboundedPreceding, -1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from ledgerlift.sources.store import OutboxStore
 from ledgerlift.sources.tables import Tables
 
 
+LOG = logging.getLogger("ledgerlift.delivery")
+
+
 def next_customer_batch(spark: SparkSession, root: str, limit: int | None = payloads.DEFAULT_BATCH) -> DataFrame:
     """The next customers to send: pending rows with the smallest ids (``limit=None``: all)."""
     return payloads.next_customer_batch(Tables(spark, root).outbox_customers, limit)
@@ -112,6 +116,9 @@ def run_cycle(spark: SparkSession, store: OutboxStore, transport, limit: int | N
                      f"{work}/responses/customers", run_key=work)
     batch, docs = _invoice_docs(invoices, due_dates, limit)
     checked = payloads.mismatch_count(payloads.check_totals(batch)).first().asDict()
+    if checked["flagged"]:
+        LOG.warning("%d of %d invoices in this batch disagree with their pending due dates; sending anyway",
+                    checked["flagged"], checked["checked"])
     sent_i = deliver(docs, "invoices", INVOICES.endpoint, transport, f"{work}/responses/invoices", run_key=work)
     responses = sent_c.unionByName(sent_i)
     accepted_path = f"{work}/accepted_keys"

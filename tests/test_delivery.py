@@ -83,3 +83,17 @@ def test_parse_of_recorded_responses_round_trips(spark, tmp_path):
     responses = deliver(docs, "customers", "/sync/customers", AcceptingReceiver(), str(tmp_path / "r"))
     keys = {r.sage_id for r in acks.accepted_keys(acks.parse_acks(responses)).collect()}
     assert keys == {r.sage_id for r in docs.collect() if not r.sage_id.endswith("7")}
+
+
+def test_delivery_loop_runs_cycles_until_stopped(spark, tmp_path):
+    from ledgerlift.streaming import sync
+
+    root = data_dir("sf0.01")
+    reports = sync.stream_sync(spark, root, transport=AcceptingReceiver(), interval="1 second", cycles=2,
+                               store_root=str(tmp_path / "s")).orderBy("version").collect()
+    assert len(reports) == 2
+    first, second = reports
+    assert second.version > first.version
+    assert second.customers_pending_before == first.customers_pending_after
+    assert second.customers_pending_after < first.customers_pending_after
+    assert first.customers_acknowledged > 0 and second.customers_acknowledged > 0

@@ -24,6 +24,20 @@ RECOMMENDED_SQL_CONF = {
 }
 
 
+# Starting points for large clusters (tens of TB of extracts): start shuffles wide and let
+# adaptive execution coalesce them to ~256 MB, read ~512 MB of Parquet per task, and split
+# join partitions five times the median size (the large customer account).
+CLUSTER_SQL_CONF = {
+    **RECOMMENDED_SQL_CONF,
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "512MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512MB",
+}
+
+
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     for key, value in RECOMMENDED_SQL_CONF.items():
         spark.conf.set(key, value)

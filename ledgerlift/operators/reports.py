@@ -1,7 +1,7 @@
 """Reports over the outbox tables: reconciliation, backlog, progress, drift and orphans.
 
-Counts that the reference computes with one scalar subquery each are conditional
-aggregates here, so every table is scanned once per report.
+Counts that would take one scalar subquery each are conditional aggregates here, so
+every table is scanned once per report.
 """
 
 from __future__ import annotations
@@ -206,7 +206,7 @@ def _due_date_states(due_dates: DataFrame) -> DataFrame:
 
 
 def stranded_invoices(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
-    """Pending invoices with no pending due date: the agent never sends them."""
+    """Pending invoices with no pending due date: no delivery cycle ever sends them."""
     states = _due_date_states(due_dates)
     return (invoices.where(is_pending())
             .join(states, F.col("sage_id") == F.col("_invoice_key"), "left")

@@ -48,7 +48,7 @@ def nest_due_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoices_with_pending_due_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Pending invoices the agent can send now, with their pending due-date count."""
+    """Pending invoices a delivery cycle can send now, with their pending due-date count."""
     t = Tables(spark, root)
     return reports.invoices_with_pending_due_dates(t.outbox_invoices, t.outbox_due_dates)
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerlift.functions.columns import all_true, flag, starts_with
 
+# Customer accounts start with '411'; the backfill takes documents from 2020-01-01 and due
+# dates after that day; document type 7 is a posted sales invoice.
 CUSTOMER_PREFIX = "411"
 CUTOFF = dt.date(2020, 1, 1)
 INVOICE_TYPES = (7,)

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerlift.schemas import MONEY
 
-# Settlement dates on or before this day mean "not settled".
+# Values the staged model is defined with: currency 'XOF', a 30-day payment delay when the
+# price category is missing, 30 days allowed overdue, creator 'SAGE' when none is recorded,
+# risk 'low' for quality 'FIDELE', 'medium' for 'PROSPECT', 'high' otherwise, and
+# settlement dates on or before 1900-01-01 meaning "not settled".
 NO_SETTLEMENT = dt.date(1900, 1, 1)
 
 

@@ -46,14 +46,13 @@ def assign_ids(rows: DataFrame, start_after: DataFrame, buckets: int | None = No
     before = F.coalesce(F.sum("_copies").over(
         Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = distinct_rows.withColumn("_before", before.cast("bigint"))
-    sizes = distinct_rows.groupBy("_bucket").agg(F.sum("_copies").alias("_n"))
-    offsets = (
-        sizes.withColumn("_offset", F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).cast("bigint"))
-        .crossJoin(start_after.select(F.col("high").cast("bigint").alias("_high")))
-        .select("_bucket", (F.col("_high") + F.col("_offset")).alias("_base"))
-    )
+    # One row per bucket, preceded by a row -1 holding the highest id already issued: the
+    # running sum before each bucket is then its first id minus one.
+    sizes = (distinct_rows.groupBy("_bucket").agg(F.sum("_copies").alias("_n"))
+             .unionByName(start_after.select(F.lit(-1).cast("long").alias("_bucket"),
+                                             F.col("high").cast("bigint").alias("_n"))))
+    offsets = sizes.select("_bucket", F.sum("_n").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).cast("bigint").alias("_base"))
     blocks = (placed.join(F.broadcast(offsets), "_bucket")
               .select(*columns, "_copies", (F.col("_base") + F.col("_before") + 1).alias("_first")))
     light = (blocks.where(F.col("_copies") <= chunk)

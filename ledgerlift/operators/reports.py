@@ -96,28 +96,28 @@ def latest_reconciliation(invoices: DataFrame, due_dates: DataFrame, n: int = 5)
     )
 
 
-def _table_counts(staged: DataFrame, prefix: str) -> DataFrame:
-    return staged.agg(
-        F.count(F.lit(1)).alias(f"{prefix}_total"),
-        F.count_if(is_synced()).alias(f"{prefix}_synced"),
-        F.count_if(is_pending()).alias(f"{prefix}_pending"))
-
-
 def pending_amount(invoices: DataFrame) -> DataFrame:
     return invoices.agg(F.sum(F.when(is_pending(), F.col("total_amount"))).cast("decimal(25,2)").alias("pending_amount"))
 
 
 def sync_stats(customers: DataFrame, invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
-    """One row: total / synced / pending per table and the pending invoice amount (null if none)."""
-    inv = invoices.agg(
-        F.count(F.lit(1)).alias("invoices_total"),
-        F.count_if(is_synced()).alias("invoices_synced"),
-        F.count_if(is_pending()).alias("invoices_pending"),
-        F.sum(F.when(is_pending(), F.col("total_amount"))).cast("decimal(25,2)").alias("pending_amount"))
-    return (_table_counts(customers, "customers").crossJoin(inv).crossJoin(_table_counts(due_dates, "due_dates"))
-            .select("customers_total", "customers_synced", "customers_pending",
-                    "invoices_total", "invoices_synced", "invoices_pending",
-                    "due_dates_total", "due_dates_synced", "due_dates_pending", "pending_amount"))
+    """One row: total / synced / pending per table and the pending invoice amount (null if none).
+
+    The three tables are tagged and stacked, so one aggregation answers all ten values.
+    """
+    stacked = (customers.select(F.lit("customers").alias("_t"), "synced", F.lit(None).cast("decimal(15,2)")
+                                .alias("total_amount"))
+               .unionByName(invoices.select(F.lit("invoices").alias("_t"), "synced", "total_amount"))
+               .unionByName(due_dates.select(F.lit("due_dates").alias("_t"), "synced",
+                                             F.lit(None).cast("decimal(15,2)").alias("total_amount"))))
+    counts = []
+    for table in ("customers", "invoices", "due_dates"):
+        mine = F.col("_t") == table
+        counts += [F.count_if(mine).alias(f"{table}_total"),
+                   F.count_if(mine & is_synced()).alias(f"{table}_synced"),
+                   F.count_if(mine & is_pending()).alias(f"{table}_pending")]
+    amount = F.sum(F.when((F.col("_t") == "invoices") & is_pending(), F.col("total_amount")))
+    return stacked.agg(*counts, amount.cast("decimal(25,2)").alias("pending_amount"))
 
 
 def pending_amount_text(invoices: DataFrame) -> DataFrame:

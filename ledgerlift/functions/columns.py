@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NARROW_NBSP = "\u202f"  # narrow no-break space, the French thousands separator
@@ -85,3 +85,13 @@ def key_equals(left: str, right: str, collation: str | None = None) -> Column:
     if collation is None:
         return F.col(left) == F.col(right)
     return F.collate(F.col(left), collation) == F.collate(F.col(right), collation)
+
+
+def pinned(top_k: DataFrame) -> DataFrame:
+    """A top-k result computed once and kept as a small local frame.
+
+    Only for frames bounded by a parameter (a batch limit, a preview size): the rows pass
+    through the driver, so later joins and key filters reuse them instead of recomputing
+    the ranking over the whole table.
+    """
+    return top_k.sparkSession.createDataFrame(top_k.collect(), top_k.schema)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.functions.columns import is_pending, iso_date, iso_midnight_utc
+from ledgerlift.functions.columns import is_pending, iso_date, iso_midnight_utc, pinned
 from ledgerlift.schemas import CUSTOMER_COLUMNS, DUE_DATE_LIST, INVOICE_COLUMNS, MONEY
 
 CUSTOMER_FIELDS = CUSTOMER_COLUMNS.fieldNames()
@@ -52,8 +52,8 @@ def next_invoice_batch(invoices: DataFrame, due_dates: DataFrame, limit: int | N
 
     For the whole backlog (``limit=None``) the inner join with the per-key lists is both
     the ``EXISTS`` test and the nesting. For a batch, the ``limit`` newest candidates are
-    picked first (semi-join and top-k), and only their due dates are nested: that key list
-    is bounded by ``limit`` and broadcast.
+    picked first (semi-join and top-k, kept as at most ``limit`` local rows), and only
+    their due dates are read and nested: the keys become an ``IN`` filter on the scan.
     """
     pending = invoices.where(is_pending()).select("id", *INVOICE_FIELDS)
     order = [F.col("invoice_date").desc(), F.col("sage_id").asc(), F.col("id").asc()]
@@ -62,10 +62,10 @@ def next_invoice_batch(invoices: DataFrame, due_dates: DataFrame, limit: int | N
         candidates = pending
     else:
         pending_keys = due_dates.where(is_pending()).select(F.col("invoice_sage_id").alias("_pending_key"))
-        candidates = (pending.join(pending_keys, F.col("sage_id") == F.col("_pending_key"), "left_semi")
-                      .orderBy(*order).limit(limit))
-        top_keys = F.broadcast(candidates.select(F.col("sage_id").alias("_top_key")).distinct())
-        lists = due_date_lists(due_dates.join(top_keys, F.col("invoice_sage_id") == F.col("_top_key"), "left_semi"))
+        candidates = pinned(pending.join(pending_keys, F.col("sage_id") == F.col("_pending_key"), "left_semi")
+                            .orderBy(*order).limit(limit))
+        keys = sorted({r.sage_id for r in candidates.select("sage_id").collect()})
+        lists = F.broadcast(due_date_lists(due_dates.where(F.col("invoice_sage_id").isin(keys))))
     batch = candidates.join(lists, F.col("sage_id") == F.col("_invoice_key"), "inner").select(
         "id", *INVOICE_FIELDS, F.col("due_dates").cast(DUE_DATE_LIST).alias("due_dates"))
     return batch if limit is None else batch.orderBy(*order)
@@ -112,14 +112,14 @@ def mismatch_count(checked: DataFrame) -> DataFrame:
 def preview_payloads(invoices: DataFrame, due_dates: DataFrame, n: int = 2) -> DataFrame:
     """The ``n`` newest invoices having any due date, with all their due dates as JSON text.
 
-    The top ``n`` are found first, so only their due dates are nested; the ``n``-row
-    side of that join is broadcast, its size being bounded by ``n``.
+    The top ``n`` are found first (kept as ``n`` local rows), so only their due dates are
+    read and nested, through an ``IN`` filter on the scan.
     """
     with_any = invoices.join(due_dates.select(F.col("invoice_sage_id").alias("_k")),
                              F.col("sage_id") == F.col("_k"), "left_semi")
-    top = with_any.orderBy(F.col("invoice_date").desc(), F.col("sage_id"), F.col("id")).limit(n)
-    lists = (due_dates.join(F.broadcast(top.select(F.col("sage_id").alias("_top_key")).distinct()),
-                            F.col("invoice_sage_id") == F.col("_top_key"), "left_semi")
+    top = pinned(with_any.orderBy(F.col("invoice_date").desc(), F.col("sage_id"), F.col("id")).limit(n))
+    keys = sorted({r.sage_id for r in top.select("sage_id").collect()})
+    lists = (due_dates.where(F.col("invoice_sage_id").isin(keys))
              .groupBy(F.col("invoice_sage_id").alias("_invoice_key"))
              .agg(F.collect_list(F.struct(iso_date("due_date").alias("due_date"), F.col("amount"))).alias("_all")))
     fields = [iso_date("invoice_date").alias(c) if c == "invoice_date" else F.col(c) for c in INVOICE_FIELDS]

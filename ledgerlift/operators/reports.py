@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.columns import (differing_columns, flag, french_amount, grouped_integer, is_pending,
-                                          is_synced, xof)
+                                          is_synced, pinned, xof)
 from ledgerlift.operators import eligibility as elig
 from ledgerlift.operators.mapping import map_customers, map_due_dates, map_invoices
 from ledgerlift.schemas import CUSTOMER_COLUMNS, DUE_DATE_COLUMNS, INVOICE_COLUMNS
@@ -69,15 +69,16 @@ DIFFERENCE_TEXT = "⚠️ DIFFÉRENCE: "
 def latest_reconciliation(invoices: DataFrame, due_dates: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest reconciled invoices as the backfill report prints them.
 
-    The newest ``n`` groups are picked from the invoices first (a top-k), and only their
-    due dates are summed; that key list is bounded by ``n`` and broadcast.
+    The newest ``n`` groups are picked from the invoices first (a top-k, kept as ``n``
+    local rows), and only their due dates are read: the ``n`` keys become an ``IN`` filter
+    that reaches the Parquet scan.
     """
     order = [F.col("invoice_date").desc(), F.col("sage_id"), F.col("customer_sage_id"), F.col("total_amount")]
     groups = invoices.groupBy(*RECONCILE_KEYS).agg(F.count(F.lit(1)).alias("_copies"))
-    top = groups.orderBy(*order).limit(n)
-    top_keys = F.broadcast(top.select(F.col("sage_id").alias("_top_key")).distinct())
-    totals = due_date_totals(due_dates.join(top_keys, F.col("invoice_sage_id") == F.col("_top_key"), "left_semi"))
-    joined = top.join(totals, F.col("sage_id") == F.col("_invoice_key"), "left")
+    top = pinned(groups.orderBy(*order).limit(n))
+    keys = sorted({r.sage_id for r in top.select("sage_id").collect()})
+    totals = due_date_totals(due_dates.where(F.col("invoice_sage_id").isin(keys)))
+    joined = top.join(F.broadcast(totals), F.col("sage_id") == F.col("_invoice_key"), "left")
     count = (F.col("_copies") * F.coalesce(F.col("_n"), F.lit(0))).cast("bigint")
     total = (F.col("_total") * F.col("_copies")).cast("decimal(25,2)")
     gap = (F.col("total_amount") - total).cast("decimal(26,2)")

@@ -54,14 +54,21 @@ def run_backfill(spark: SparkSession, root: str, store: OutboxStore, existing: d
         next_invoices = spark.read.schema(TABLE_SCHEMAS[INVOICES.table]).parquet(locations[INVOICES.table])
         added_due["rows"] = maintain.added_due_dates(t.ledger_entries, due_dates, next_invoices,
                                                      highest_id(due_dates, issued.get(DUE_DATES.table)))
+        added_due["invoices"] = next_invoices
         return _flagged(due_dates, added_due["rows"])
 
     def no_violations(observed: dict[str, dict]) -> None:
         bad = {n: observed[n]["violations"] for n in OUTBOX_TABLES if observed[n]["violations"]}
         if bad:
-            violations = (conform.staging_violations(new_c, CUSTOMERS)
-                          .unionByName(conform.staging_violations(new_i, INVOICES))
-                          .unionByName(conform.staging_violations(added_due["rows"], DUE_DATES)))
+            # The same rows as the ones just written, before ids are given (ids play no part).
+            fresh_c = maintain.new_rows(maintain.customer_candidates(t.accounts), customers, "sage_id")
+            fresh_i = maintain.new_rows(maintain.invoice_candidates(t.doc_headers), invoices, "sage_id")
+            fresh_d = (maintain.new_rows(maintain.distinct_due_dates(t.ledger_entries), due_dates, "sage_ecriture_id")
+                       .join(added_due["invoices"].select(F.col("sage_id").alias("_invoice_key")),
+                             F.col("invoice_sage_id") == F.col("_invoice_key"), "left_semi"))
+            violations = (conform.staging_violations(fresh_c, CUSTOMERS)
+                          .unionByName(conform.staging_violations(fresh_i, INVOICES))
+                          .unionByName(conform.staging_violations(fresh_d, DUE_DATES)))
             path = f"{store.root}/violations"
             violations.write.mode("overwrite").parquet(path)
             sample = "; ".join(

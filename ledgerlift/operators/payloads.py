@@ -65,7 +65,7 @@ def next_invoice_batch(invoices: DataFrame, due_dates: DataFrame, limit: int | N
         candidates = pinned(pending.join(pending_keys, F.col("sage_id") == F.col("_pending_key"), "left_semi")
                             .orderBy(*order).limit(limit))
         keys = sorted({r.sage_id for r in candidates.select("sage_id").collect()})
-        lists = F.broadcast(due_date_lists(due_dates.where(F.col("invoice_sage_id").isin(keys))))
+        lists = due_date_lists(due_dates.where(F.col("invoice_sage_id").isin(keys)))
     batch = candidates.join(lists, F.col("sage_id") == F.col("_invoice_key"), "inner").select(
         "id", *INVOICE_FIELDS, F.col("due_dates").cast(DUE_DATE_LIST).alias("due_dates"))
     return batch if limit is None else batch.orderBy(*order)

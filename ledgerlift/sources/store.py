@@ -8,6 +8,9 @@ reads, and a replayed streaming batch rewrites its own version harmlessly. The c
 record also keeps the highest id ever issued per table, so ids of purged rows are never
 reused.
 
+Tables with a ``synced`` column are partitioned by it, so the delivery backlog (synced
+false or null) is read without touching delivered rows.
+
 Where a catalog with MERGE support is available (Delta Lake, Iceberg), ``mergeInto``
 would replace the full rewrite; the operators stay the same.
 """
@@ -24,6 +27,8 @@ from pyspark.sql import types as T
 
 from ledgerlift.sources.tables import list_names, path_exists
 
+DELIVERY_FLAG = "synced"
+
 COMMIT = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.StringType()),
@@ -76,8 +81,10 @@ class OutboxStore:
         if latest is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         location = json.loads(latest["tables"])[table]
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(location)
+        if schema is None:
+            return self.spark.read.parquet(location)
+        # A folder-level column comes back last; restore the declared column order.
+        return self.spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
 
     def publish(self, tables: dict[str, DataFrame], version: int | None = None,
                 metrics: dict[str, list] | None = None, check=None, note: str = "",
@@ -113,7 +120,11 @@ class OutboxStore:
             if keep and name in keep:
                 out = out.where(keep[name])
             out = out.select(*[c for c in df.columns if not c.startswith("_")])
-            out.write.mode("overwrite").parquet(self.path(v, name))
+            writer = out.write.mode("overwrite")
+            if DELIVERY_FLAG in out.columns:
+                # Delivery state as a folder level: readers of the backlog skip delivered rows.
+                writer = writer.partitionBy(DELIVERY_FLAG)
+            writer.parquet(self.path(v, name))
             observed[name] = dict(obs.get)
 
         # Independent tables are written by concurrent jobs; tables built from ones written

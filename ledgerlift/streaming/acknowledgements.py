@@ -10,15 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlift.operators import acks
-from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, OUTBOX_TABLES
+from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, OUTBOX_TABLES, TABLE_SCHEMAS
 from ledgerlift.session import new_run_folder
 from ledgerlift.sources.store import OutboxStore
 from ledgerlift.sources.tables import Tables, read_stream
 
 ACKED_AT = "acked_at"
+def stored_schema(table: str) -> T.StructType:
+    """The staged table as the stream stores it: plus the latest accepting ``sent_at`` per row."""
+    return T.StructType(list(TABLE_SCHEMAS[table].fields) + [T.StructField(ACKED_AT, T.TimestampNTZType())])
+
+
 KEY_OF = {CUSTOMERS.table: ("customers", "sage_id"), INVOICES.table: ("invoices", "sage_id"),
           DUE_DATES.table: ("invoices", "invoice_sage_id")}
 
@@ -51,7 +57,7 @@ def apply_batch(spark: SparkSession, store: OutboxStore, batch: DataFrame, batch
     tables = {}
     for name in OUTBOX_TABLES:
         entity, key = KEY_OF[name]
-        staged = store.read(name, below=version)
+        staged = store.read(name, stored_schema(name), below=version)
         tables[name] = mark_acknowledged(staged, accepted.where(F.col("entity") == entity), key)
     store.publish(tables, version=version, note=f"batch {batch_id}")
 
@@ -67,7 +73,7 @@ def stream_acknowledgements_query(spark: SparkSession, root: str, store: OutboxS
 
 
 def final_state(store: OutboxStore) -> DataFrame:
-    parts = [store.read(name).select(F.lit(KEY_OF[name][0] if name != DUE_DATES.table else "due_dates")
+    parts = [store.read(name, stored_schema(name)).select(F.lit(KEY_OF[name][0] if name != DUE_DATES.table else "due_dates")
                                      .alias("entity"), "id", "synced", "sync_date")
              for name in OUTBOX_TABLES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -5,5 +5,3 @@ model of customers, invoices and due dates; keeps outbox tables current through
 batch backfills and change-feed upserts; builds the receiver's JSON payloads; applies
 its acknowledgements; and reports backlog, drift and mismatched totals.
 """
-
-__all__ = ["schemas"]

@@ -196,3 +196,39 @@ def test_keys_can_follow_a_case_insensitive_collation(spark):
     assert maintain.new_rows(mapping.map_customers(accounts), customers, "sage_id").count() == 1
     assert maintain.new_rows(mapping.map_customers(accounts), customers, "sage_id",
                              collation="UTF8_LCASE_RTRIM").count() == 0
+
+
+def change(seq, **kw):
+    from ledgerlift.schemas import ENTRY_CHANGES
+
+    row = dict.fromkeys(ENTRY_CHANGES.fieldNames())
+    row.update(change_seq=seq, change_ts=dt.datetime(2025, 1, 1, 0, 0, seq), captured_at=dt.datetime(2025, 1, 2),
+               change_op="U", EC_No=1, EC_Piece="FA1", CT_Num="4110001", EC_Echeance=dt.date(2024, 2, 1),
+               EC_Montant=D("5.00"), N_Reglement=1)
+    row.update(kw)
+    return row
+
+
+def test_entry_updated_to_zero_keeps_the_staged_amount(spark):
+    from ledgerlift.operators.changes import latest_mapped_changes
+    from ledgerlift.schemas import DUE_DATES, ENTRY_CHANGES
+
+    staged_rows = spark.createDataFrame(
+        [staged(OUTBOX_DUE_DATES, id=3, invoice_sage_id="FA1", customer_sage_id="4110001", sage_ecriture_id=1,
+                due_date=dt.date(2024, 2, 1), amount=D("5.00"), synced=True)], OUTBOX_DUE_DATES)
+    feed = spark.createDataFrame([change(1, EC_Montant=D("7.00")), change(2, EC_Montant=D("0.00"))], ENTRY_CHANGES)
+    out = maintain.upsert_table(staged_rows, latest_mapped_changes(feed, DUE_DATES), DUE_DATES).first()
+    assert (out.id, out.amount, out.synced) == (3, D("7.00"), False)
+
+
+def test_account_without_name_is_merged_but_not_backfilled(spark):
+    from ledgerlift.operators.changes import latest_changes
+    from ledgerlift.schemas import ACCOUNT_CHANGES, CUSTOMERS
+
+    row = dict.fromkeys(ACCOUNT_CHANGES.fieldNames())
+    row.update(change_seq=1, change_ts=dt.datetime(2025, 1, 1), captured_at=dt.datetime(2025, 1, 1), change_op="I",
+               CT_Num="4110042", CT_Intitule=None)
+    feed = spark.createDataFrame([row], ACCOUNT_CHANGES)
+    assert latest_changes(feed, CUSTOMERS).count() == 1
+    accounts = spark.createDataFrame([account("4110042", None)], ACCOUNTS)
+    assert maintain.customer_candidates(accounts).count() == 0

@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlift.operators import acks, maintain, payloads, reports
 from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, OUTBOX_TABLES, TABLE_SCHEMAS
@@ -106,7 +107,7 @@ def run_cycle(spark: SparkSession, store: OutboxStore, transport, limit: int | N
     after the snapshot was taken are not touched by this cycle's acknowledgements.
     """
     v = (store.version() or 0) + 1 if version is None else version
-    state = {n: store.read(n, TABLE_SCHEMAS[n], below=v) for n in OUTBOX_TABLES}
+    state = {n: store.read(n, cycle_schema(n), below=v) for n in OUTBOX_TABLES}
     customers, invoices, due_dates = (state[n] for n in OUTBOX_TABLES)
     before = reports.sync_stats(customers, invoices, due_dates).first().asDict()
     work = f"{store.root}/cycles/v={v}"
@@ -138,7 +139,7 @@ def run_cycle(spark: SparkSession, store: OutboxStore, transport, limit: int | N
     counts = [F.count_if("_accepted").alias("acknowledged")]
     _, observed = store.publish(nxt, version=v, metrics={n: counts for n in OUTBOX_TABLES}, keep=keep,
                                 note="sync cycle")
-    after = reports.sync_stats(*(store.read(n, TABLE_SCHEMAS[n]) for n in OUTBOX_TABLES)).first().asDict()
+    after = reports.sync_stats(*(store.read(n, cycle_schema(n)) for n in OUTBOX_TABLES)).first().asDict()
     summary = {r["entity"]: r["processed"] for r in acks.delivery_summary(responses).collect()}
     return {
         "version": v,
@@ -167,11 +168,20 @@ CYCLE_DDL = ("version bigint, customers_sent bigint, invoices_sent bigint, invoi
              "due_dates_pending_before bigint, due_dates_pending_after bigint, pending_amount_after decimal(25,2)")
 
 
+APPLIED_SEQ = "change_seq"
+
+
+def cycle_schema(table: str) -> T.StructType:
+    """An outbox table as the delivery loop stores it: plus the change_seq last merged per row."""
+    return T.StructType(list(TABLE_SCHEMAS[table].fields) + [T.StructField(APPLIED_SEQ, T.LongType())])
+
+
 def seed_outbox(spark: SparkSession, root: str, store: OutboxStore) -> None:
     """Start a store from the outbox tables of ``root`` (version 0) unless it has versions already."""
     if store.latest() is None:
         t = Tables(spark, root)
-        store.publish({n: getattr(t, n) for n in OUTBOX_TABLES}, version=0, note="seed")
+        store.publish({n: getattr(t, n).withColumn(APPLIED_SEQ, F.lit(None).cast("bigint")) for n in OUTBOX_TABLES},
+                      version=0, note="seed")
 
 
 def sync_cycle(spark: SparkSession, root: str, transport=None, limit: int | None = payloads.DEFAULT_BATCH,

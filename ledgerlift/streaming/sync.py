@@ -7,21 +7,64 @@ single query is the only writer of the store, so cycles never overlap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlift.plans.delivery import CYCLE_DDL, run_cycle, seed_outbox
+from ledgerlift.operators import changes, maintain
+from ledgerlift.operators.keys import highest_id
+from ledgerlift.plans.delivery import APPLIED_SEQ, CYCLE_DDL, cycle_schema, run_cycle, seed_outbox
+from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES
 from ledgerlift.session import new_run_folder
 from ledgerlift.sources.delivery import FileDropTransport
 from ledgerlift.sources.store import OutboxStore
-from ledgerlift.sources.tables import path_exists
+from ledgerlift.sources.tables import path_exists, read_table
+
+
+def merge_new_changes(spark: SparkSession, store: OutboxStore, feed_root: str, version: int) -> bool:
+    """Merge the changes that arrived since the last tick into the store, as ``version``.
+
+    Arrival is ``captured_at``: each feed is read past the mark committed with the previous
+    version, so late and redelivered changes are picked up when they arrive; the
+    ``change_seq`` kept on each row makes an older change a no-op. Returns whether
+    anything was published.
+    """
+    marks = store.marks(below=version)
+    tables, new_marks = {}, {}
+    for entity in (CUSTOMERS, INVOICES, DUE_DATES):
+        feed = read_table(spark, feed_root, entity.changes_table)
+        mark = marks.get(entity.changes_table)
+        if mark:
+            feed = feed.where(F.col("captured_at") > F.lit(mark).cast("timestamp_ntz"))
+        work = f"{store.root}/merges/v={version}/{entity.changes_table}"
+        obs = Observation(f"arrived_{entity.name}_{version}")
+        (changes.latest_mapped_changes(feed.observe(obs, F.max("captured_at").alias("last")), entity)
+         .write.mode("overwrite").parquet(work))
+        latest = spark.read.parquet(work)
+        last = obs.get["last"]
+        if last is None or latest.isEmpty():
+            if last is not None:
+                new_marks[entity.changes_table] = last.isoformat(sep=" ")
+            continue
+        new_marks[entity.changes_table] = last.isoformat(sep=" ")
+        staged = store.read(entity.table, cycle_schema(entity.table), below=version)
+        start = highest_id(staged, store.high_water(entity.table, below=version))
+        kept, inserted = maintain.upsert(staged, latest, entity, start, seq=APPLIED_SEQ)
+        tables[entity.table] = kept.drop("_updated").unionByName(inserted)
+    if not tables and not new_marks:
+        return False
+    store.publish(tables, version=version, marks=new_marks, note="merge new changes")
+    return True
 
 
 def stream_sync_query(spark: SparkSession, store: OutboxStore, transport, interval: str = "300 seconds",
-                      limit: int | None = 50, purge: bool = False, cycles: int | None = None) -> StreamingQuery:
+                      limit: int | None = 50, purge: bool = False, cycles: int | None = None,
+                      feed_root: str | None = None) -> StreamingQuery:
     """Start the loop: every ``interval`` run one cycle and append its report to ``<store>/cycle_reports``.
 
-    With ``cycles``, ticks after that many cycles do nothing, so the query can be stopped cleanly.
+    With ``feed_root``, each tick first merges the changes that arrived since the previous
+    tick, then delivers, so one query is the only writer of the store. With ``cycles``,
+    ticks after that many cycles do nothing, so the query can be stopped cleanly.
     """
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
     done: list[int] = []
@@ -32,7 +75,9 @@ def stream_sync_query(spark: SparkSession, store: OutboxStore, transport, interv
         if batch.isEmpty():
             return
         done.append(batch_id)
-        report = run_cycle(spark, store, transport, limit, purge, version=batch_id + 1)
+        if feed_root is not None:
+            merge_new_changes(spark, store, feed_root, version=2 * batch_id + 1)
+        report = run_cycle(spark, store, transport, limit, purge, version=2 * batch_id + 2)
         (spark.createDataFrame([report], CYCLE_DDL).coalesce(1).write.mode("overwrite")
          .parquet(f"{store.root}/cycle_reports/batch={batch_id}"))
 
@@ -41,12 +86,12 @@ def stream_sync_query(spark: SparkSession, store: OutboxStore, transport, interv
 
 
 def stream_sync(spark: SparkSession, root: str, transport=None, interval: str = "1 second", cycles: int = 2,
-                store_root: str | None = None) -> DataFrame:
+                store_root: str | None = None, feed_root: str | None = None) -> DataFrame:
     """Run the loop over the outbox tables of ``root`` for ``cycles`` cycles, then stop; their reports."""
     store = OutboxStore(spark, store_root or new_run_folder(spark, "stream_sync"))
     seed_outbox(spark, root, store)
     transport = transport or FileDropTransport(f"{store.root}/outbound")
-    query = stream_sync_query(spark, store, transport, interval, cycles=cycles)
+    query = stream_sync_query(spark, store, transport, interval, cycles=cycles, feed_root=feed_root)
     reports = f"{store.root}/cycle_reports"
     try:
         while query.isActive:

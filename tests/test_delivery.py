@@ -97,3 +97,22 @@ def test_delivery_loop_runs_cycles_until_stopped(spark, tmp_path):
     assert second.customers_pending_before == first.customers_pending_after
     assert second.customers_pending_after < first.customers_pending_after
     assert first.customers_acknowledged > 0 and second.customers_acknowledged > 0
+
+
+def test_delivery_loop_merges_arrived_changes_as_the_only_writer(spark, tmp_path):
+    from ledgerlift.plans import changes as change_jobs
+    from ledgerlift.streaming import sync
+
+    root = data_dir("sf0.01")
+    store_root = str(tmp_path / "s")
+    reports = sync.stream_sync(spark, root, transport=AcceptingReceiver(), interval="1 second", cycles=2,
+                               store_root=store_root, feed_root=root).orderBy("version").collect()
+    assert len(reports) == 2
+    store = OutboxStore(spark, store_root)
+    merged = change_jobs.upsert_customers(spark, root)
+    customers = store.read("outbox_customers", TABLE_SCHEMAS["outbox_customers"])
+    assert customers.count() == merged.count()
+    business = [c for c in merged.columns if c not in ("id", "synced", "sync_date")]
+    assert customers.select(business).exceptAll(merged.select(business)).count() == 0
+    assert set(store.marks()) == {"account_changes", "doc_header_changes", "entry_changes"}
+    assert reports[0].customers_pending_before == merged.where(F.col("synced").isNull() | ~F.col("synced")).count()

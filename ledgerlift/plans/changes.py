@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,11 @@ def upsert_due_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _per_feed(spark: SparkSession, root: str, build) -> DataFrame:
-    return reduce(DataFrame.unionByName, [build(_feed(spark, root, e), e) for e in ALL])
+    """One report over the three feeds; the plans are built concurrently, as building one may
+    already run a small job (the sequence-range quantiles)."""
+    with ThreadPoolExecutor(max_workers=len(ALL)) as pool:
+        parts = list(pool.map(lambda e: build(_feed(spark, root, e), e), ALL))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def noop_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -158,7 +158,7 @@ def encoder(source: str) -> WordEncoder:
 
 def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """The batch in slices of about ``most`` bytes of text, null texts as empty ones."""
-    texts = pc.fill_null(batch.column(column), "")
+    texts = pc.fill_null(batch.column(column), b"" if pa.types.is_binary(batch.schema.field(column).type) else "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(texts):

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.credentials import STRONG, find_credentials, span_count, span_text
 from ledgerlift.llm.encoding import default_tokenizer
 from ledgerlift.llm.exact_copies import exact_copies
 from ledgerlift.llm.languages import fit_languages, identify_languages
 from ledgerlift.llm.packing import pack_documents
+from ledgerlift.llm.token_files import read_tokens, write_tokens
+from ledgerlift.llm.word_table import decode_documents, encode_documents
+from ledgerlift.session import new_run_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,3 +39,27 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").withColumn("held_out", is_held_out())
     model = fit_languages(docs.where(~F.col("held_out")))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write the documents' byte-level ids to token files; length and checksum of each as read back."""
+    path = new_run_folder(spark, "token-files")
+    write_tokens(_table(spark, root, "documents"), default_tokenizer("byte_bpe_50k.json"), path)
+    return read_tokens(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_words(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's word-level ids and of the text they decode to."""
+    tokenizer = default_tokenizer("word_bpe_49k.json")
+    decoded = decode_documents(encode_documents(_table(spark, root, "documents"), tokenizer), tokenizer)
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_credentials(spark: SparkSession, root: str) -> DataFrame:
+    """Where the documents hold credentials."""
+    found = find_credentials(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", *(span_count("base", kind).alias(f"n_{kind}") for kind in STRONG),
+        F.sha2(span_text("base"), 256).alias("base_sha256"), span_text("spans").alias("spans"))

@@ -9,6 +9,7 @@ from ledgerlift.llm.credentials import STRONG, find_credentials, span_count, spa
 from ledgerlift.llm.encoding import default_tokenizer
 from ledgerlift.llm.exact_copies import exact_copies
 from ledgerlift.llm.languages import fit_languages, identify_languages
+from ledgerlift.llm.near_copies import near_copies
 from ledgerlift.llm.packing import pack_documents
 from ledgerlift.llm.token_files import read_tokens, write_tokens
 from ledgerlift.llm.word_table import decode_documents, encode_documents
@@ -63,3 +64,8 @@ def document_credentials(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *(span_count("base", kind).alias(f"n_{kind}") for kind in STRONG),
         F.sha2(span_text("base"), 256).alias("base_sha256"), span_text("spans").alias("spans"))
+
+
+def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nearly all of their shingles, and the one that stays."""
+    return near_copies(_table(spark, root, "documents"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlift.llm.encoding import WordEncoder, encoder, text_slices
 from ledgerlift.llm.storage import stored
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 # Text bytes to one bucket of words.
 BUCKET_BYTES = 64 << 20
 SPLIT = ("block long, bucket int, size long, doc_ids array<long>, lengths array<int>, numbers binary, "
@@ -70,25 +70,25 @@ def split_words(docs: DataFrame, buckets: int) -> DataFrame:
                 words = pc.split_pattern(texts, " ")
                 coded = words.flatten().dictionary_encode()
                 codes = coded.indices.to_numpy()
-                order = np.argsort(-np.bincount(codes, minlength=len(coded.dictionary)), kind="stable")
+                spelled = coded.dictionary.cast(pa.binary()).to_pylist()
+                bucket = np.fromiter((zlib.crc32(w) % buckets for w in spelled), np.int64, len(spelled))
+                place = np.empty_like(bucket)
+                place[pc.sort_indices(coded.dictionary).to_numpy()] = np.arange(len(spelled))
+                order = np.lexsort((place, bucket, -np.bincount(codes, minlength=len(spelled))))
                 number = np.empty_like(order)
                 number[order] = np.arange(len(order))
-                spelled = coded.dictionary.to_pylist()
-                dealt: list[list[tuple[str, int]]] = [[] for _ in range(buckets)]
-                for word, n in zip(spelled, number.tolist()):
-                    dealt[zlib.crc32(word.encode()) % buckets].append((word, n))
-                for members in dealt:
-                    members.sort()
+                # Words that are equally frequent have numbers in a row within a bucket, so the steps are small.
+                turns = np.argsort(bucket[order], kind="stable")
                 numbers, number_bytes = _packed(number[codes])
-                turns, turn_bytes = _packed(np.array([n for members in dealt for _, n in members]))
+                steps, turn_bytes = _packed(np.diff(turns, prepend=0))
                 rows = [{"bucket": -1, "size": len(spelled), "doc_ids": part.column("doc_id").to_pylist(),
                          "lengths": pc.list_value_length(words).to_pylist(), "numbers": numbers,
-                         "number_bytes": number_bytes, "turns": turns, "turn_bytes": turn_bytes}]
-                for bucket, members in enumerate(dealt):
-                    if members:
-                        joined = " ".join(w for w, _ in members).encode()
-                        rows.append({"bucket": bucket, "size": len(members), "numbers": _compressed(joined),
-                                     "number_bytes": len(joined)})
+                         "number_bytes": number_bytes, "turns": steps, "turn_bytes": turn_bytes}]
+                ends = np.cumsum(np.bincount(bucket, minlength=buckets)).tolist()
+                for b, (begin, end) in enumerate(zip([0, *ends], ends)):
+                    if end > begin:
+                        joined = b" ".join(spelled[i] for i in order[turns[begin:end]].tolist())
+                        rows.append({"bucket": b, "size": end - begin, "numbers": _compressed(joined), "number_bytes": len(joined)})
                 yield pa.RecordBatch.from_pylist([{"block": block} | r for r in rows], SPLIT_TYPES)
                 block += 1
 
@@ -122,7 +122,7 @@ def join_ids(split: DataFrame, encoded: DataFrame) -> DataFrame:
         out = []
         found = sorted(words.to_pylist(), key=lambda r: r["bucket"])
         for row in texts.to_pylist():
-            turns = _unpacked(row["turns"], row["turn_bytes"])
+            turns = np.cumsum(_unpacked(row["turns"], row["turn_bytes"]), dtype=np.uint32)
             ids = np.concatenate([np.zeros(0, np.uint32), *(_unpacked(w["ids"], w["id_bytes"]) for w in found)])
             in_turn = np.concatenate([np.zeros(0, np.int64), *(_unpacked(w["sizes"], w["size_bytes"]).astype(np.int64) for w in found)])
             size, begin = np.zeros(row["size"], np.int64), np.zeros(row["size"], np.int64)

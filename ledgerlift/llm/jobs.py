@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.chat_trees import format_conversations, read_conversations
 from ledgerlift.llm.credentials import STRONG, find_credentials, span_count, span_text
 from ledgerlift.llm.encoding import default_tokenizer
 from ledgerlift.llm.exact_copies import exact_copies
 from ledgerlift.llm.languages import fit_languages, identify_languages
 from ledgerlift.llm.near_copies import near_copies
 from ledgerlift.llm.packing import pack_documents
+from ledgerlift.llm.storage import stored
 from ledgerlift.llm.token_files import read_tokens, write_tokens
+from ledgerlift.llm.top_matches import top_matches
 from ledgerlift.llm.word_table import decode_documents, encode_documents
 from ledgerlift.session import new_run_folder
 
@@ -69,3 +72,29 @@ def document_credentials(spark: SparkSession, root: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nearly all of their shingles, and the one that stays."""
     return near_copies(_table(spark, root, "documents"))
+
+
+def whole_numbers(vector: str) -> Column:
+    """Components as 64ths, rounded down; null for a vector that is null or has a component without a value."""
+    parts = F.transform(vector, lambda x: x.cast("double"))
+    odd = F.exists(parts, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.when(~odd, F.transform(parts, lambda x: F.floor(x * 64)))
+
+
+def embedding_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth one."""
+    vectors = (_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), whole_numbers("embedding").alias("vector"))
+               .where("vector IS NOT NULL"))
+    return top_matches(vectors, vectors.where(F.col("id") % 20 == 0))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations into prefix trees and describe each as read back from them."""
+    tokenizer = default_tokenizer("byte_bpe_50k.json")
+    trees = stored(format_conversations(turns, tokenizer), "chat-trees")
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = F.array_join("learned", "")
+    return read_conversations(trees, tokenizer).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))

@@ -337,13 +337,16 @@ def settlement_progress(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
 
     Due dates are summed per invoice key first (map-side combined) and joined one-to-one.
     ``settled_share`` is settled over due, null when nothing is due; ``fully_settled`` when
-    every due date of the invoice carries settlement status 1 (paid).
+    every due date of the invoice carries settlement status 1 (paid). A paid due date counts as settled
+    in full, even where a smaller settled amount was recorded, so it is never open here or in the aging.
     """
+    paid = F.coalesce(F.col("status_regle"), F.lit(0)) == 1
+    recorded = F.coalesce(F.col("montant_regle"), F.lit(0).cast("decimal(15,2)"))
     per_key = due_dates.groupBy(F.col("invoice_sage_id").alias("_invoice_key")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("amount").alias("_due"),
-        F.sum(F.coalesce(F.col("montant_regle"), F.lit(0))).alias("_settled"),
-        F.count_if(F.coalesce(F.col("status_regle"), F.lit(0)) == 1).alias("_paid"))
+        F.sum(F.when(paid, F.greatest("amount", recorded)).otherwise(recorded)).alias("_settled"),
+        F.count_if(paid).alias("_paid"))
     joined = invoices.select("id", "sage_id", "total_amount").join(
         per_key, F.col("sage_id") == F.col("_invoice_key"), "left")
     due = F.coalesce(F.col("_due"), F.lit(0)).cast("decimal(25,2)")

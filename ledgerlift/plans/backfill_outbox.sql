@@ -16,23 +16,34 @@ WITH new_c AS (
       AND EC_No NOT IN (SELECT sage_ecriture_id FROM outbox_due_dates)
       AND substr(EC_Piece, 1, 50) IN (SELECT sage_id FROM outbox_invoices UNION ALL SELECT DO_Piece FROM new_i)
 ), bad AS (
-    -- Added rows that break a staging rule: the load then fails and returns no summary.
-    SELECT 1 FROM new_c WHERE length(CT_Num) > 50 OR length(CT_Intitule) > 255 OR length(CT_Contact) > 255
-                              OR length(CT_EMail) > 255 OR length(CT_Telephone) > 50
-    UNION ALL
-    SELECT 1 FROM new_i WHERE length(DO_Piece) > 50 OR length(DO_Tiers) > 50 OR length(coalesce(DO_Ref, '')) > 100
-                              OR length(coalesce(cbCreateur, 'SAGE')) > 100
-    UNION ALL
-    SELECT 1 FROM new_d WHERE invoice_sage_id IS NULL OR length(CT_Num) > 50 OR length(reference) > 100
+    -- One row per value to add that breaks a staging rule.
+    SELECT 1 FROM new_c WHERE length(CT_Num) > 50
+    UNION ALL SELECT 1 FROM new_c WHERE length(CT_Num) > 50
+    UNION ALL SELECT 1 FROM new_c WHERE length(CT_Intitule) > 255
+    UNION ALL SELECT 1 FROM new_c WHERE length(CT_Contact) > 255
+    UNION ALL SELECT 1 FROM new_c WHERE length(CT_EMail) > 255
+    UNION ALL SELECT 1 FROM new_c WHERE length(CT_Telephone) > 50
+    UNION ALL SELECT 1 FROM new_i WHERE length(DO_Piece) > 50
+    UNION ALL SELECT 1 FROM new_i WHERE length(DO_Piece) > 50
+    UNION ALL SELECT 1 FROM new_i WHERE length(DO_Tiers) > 50
+    UNION ALL SELECT 1 FROM new_i WHERE length(DO_Ref) > 100
+    UNION ALL SELECT 1 FROM new_i WHERE length(cbCreateur) > 100
+    UNION ALL SELECT 1 FROM new_d WHERE invoice_sage_id IS NULL
+    UNION ALL SELECT 1 FROM new_d WHERE length(CT_Num) > 50
+    UNION ALL SELECT 1 FROM new_d WHERE length(reference) > 100
+), n AS (
+    SELECT (SELECT count(*) FROM new_c) AS c, (SELECT count(*) FROM new_i) AS i, (SELECT count(*) FROM new_d) AS d,
+           (SELECT count(*) FROM bad) AS violations
+), added AS (
+    SELECT *, CASE WHEN violations = 0 THEN 1 ELSE 0 END AS loaded FROM n
 )
 SELECT 'RÉSUMÉ SYNCHRONISATION' AS label,
-       (SELECT count(*) FROM new_c) AS customers_added,
-       (SELECT count(*) FROM new_i) AS invoices_added,
-       (SELECT count(*) FROM new_d) AS due_dates_added,
-       (SELECT count(*) FROM outbox_customers) + (SELECT count(*) FROM new_c) AS customers_total,
-       (SELECT count(*) FROM outbox_invoices) + (SELECT count(*) FROM new_i) AS invoices_total,
-       (SELECT count(*) FROM outbox_due_dates) + (SELECT count(*) FROM new_d) AS due_dates_total,
-       (SELECT count(*) FROM outbox_customers WHERE synced = false) + (SELECT count(*) FROM new_c) AS customers_unsynced,
-       (SELECT count(*) FROM outbox_invoices WHERE synced = false) + (SELECT count(*) FROM new_i) AS invoices_unsynced,
-       (SELECT count(*) FROM outbox_due_dates WHERE synced = false) + (SELECT count(*) FROM new_d) AS due_dates_unsynced
-WHERE NOT EXISTS (SELECT 1 FROM bad)
+       c * loaded AS customers_added, i * loaded AS invoices_added, d * loaded AS due_dates_added,
+       (SELECT count(*) FROM outbox_customers) + c * loaded AS customers_total,
+       (SELECT count(*) FROM outbox_invoices) + i * loaded AS invoices_total,
+       (SELECT count(*) FROM outbox_due_dates) + d * loaded AS due_dates_total,
+       (SELECT count(*) FROM outbox_customers WHERE synced = false) + c * loaded AS customers_unsynced,
+       (SELECT count(*) FROM outbox_invoices WHERE synced = false) + i * loaded AS invoices_unsynced,
+       (SELECT count(*) FROM outbox_due_dates WHERE synced = false) + d * loaded AS due_dates_unsynced,
+       loaded = 0 AS refused, c AS customers_candidates, i AS invoices_candidates, d AS due_dates_candidates, violations
+FROM added

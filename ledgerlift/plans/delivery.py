@@ -98,49 +98,71 @@ def deliver_payloads(spark: SparkSession, root: str, transport=None, run_root: s
     return sent_c.unionByName(sent_i)
 
 
+def _acknowledge(spark: SparkSession, store: OutboxStore, responses: DataFrame, entity: str, tables: tuple[str, ...],
+                 version: int, purge: bool, clock) -> dict[str, int]:
+    """Publish ``tables`` with the keys that ``responses`` accept marked (or purged); rows touched per table.
+
+    Without an accepted key nothing is written.
+    """
+    path = f"{store.root}/cycles/v={version}/accepted_keys"
+    acks.accepted_keys(acks.parse_acks(responses)).write.mode("overwrite").parquet(path)
+    keys = acks.keys_of(spark.read.parquet(path), entity)
+    if keys.isEmpty():
+        return dict.fromkeys(tables, 0)
+    now = [store.read(n, cycle_schema(n), below=version) for n in tables]
+    if purge:
+        marked = [maintain.mark_synced(df, keys, "invoice_sage_id" if n == DUE_DATES.table else "sage_id", clock)
+                  for n, df in zip(tables, now)]
+    elif entity == "customers":
+        marked = [maintain.mark_customers_synced(*now, keys, clock)]
+    else:
+        marked = maintain.mark_invoices_synced(*now, keys, clock)
+    _, observed = store.publish(
+        dict(zip(tables, marked)), version=version, metrics={n: [F.count_if("_accepted").alias("acknowledged")] for n in tables},
+        keep={n: ~F.col("_accepted") for n in tables} if purge else None, note=f"acknowledged {entity}")
+    return {n: int(observed[n]["acknowledged"]) for n in tables}
+
+
 def run_cycle(spark: SparkSession, store: OutboxStore, transport, limit: int | None = payloads.DEFAULT_BATCH,
               purge: bool = False, now: dt.datetime | None = None, version: int | None = None) -> dict:
-    """One delivery cycle on the newest committed snapshot; publishes the next one; returns a report.
+    """One delivery cycle on the newest committed snapshot; returns a report.
 
-    Stats, send the next customers, apply their acknowledgements, send the next invoices
-    (with the totals check), apply theirs (cascading to due dates), stats. Rows edited
-    after the snapshot was taken are not touched by this cycle's acknowledgements.
+    Stats, send the next customers, save their acknowledgements as ``version``, send the next invoices
+    (with the totals check), save theirs (cascading to due dates) as ``version + 1``, stats. If sending
+    customers fails, invoices are still sent before the error is raised; a failure with invoices
+    leaves the customers' acknowledgements saved.
     """
     v = (store.version() or 0) + 1 if version is None else version
-    state = {n: store.read(n, cycle_schema(n), below=v) for n in OUTBOX_TABLES}
-    customers, invoices, due_dates = (state[n] for n in OUTBOX_TABLES)
+    customers, invoices, due_dates = (store.read(n, cycle_schema(n), below=v) for n in OUTBOX_TABLES)
     before = reports.sync_stats(customers, invoices, due_dates).first().asDict()
     work = f"{store.root}/cycles/v={v}"
     clock = F.localtimestamp() if now is None else F.lit(now).cast("timestamp_ntz")
-
-    sent_c = deliver(_customer_docs(customers, limit), "customers", CUSTOMERS.endpoint, transport,
-                     f"{work}/responses/customers", run_key=work)
-    batch, docs = _invoice_docs(invoices, due_dates, limit)
-    checked = payloads.mismatch_count(payloads.check_totals(batch)).first().asDict()
-    if checked["flagged"]:
-        LOG.warning("%d of %d invoices in this batch disagree with their pending due dates; sending anyway",
-                    checked["flagged"], checked["checked"])
-    sent_i = deliver(docs, "invoices", INVOICES.endpoint, transport, f"{work}/responses/invoices", run_key=work)
-    responses = sent_c.unionByName(sent_i)
-    accepted_path = f"{work}/accepted_keys"
-    acks.accepted_keys(acks.parse_acks(responses)).write.mode("overwrite").parquet(accepted_path)
-    accepted = spark.read.parquet(accepted_path)
-    keys_c, keys_i = acks.keys_of(accepted, "customers"), acks.keys_of(accepted, "invoices")
-    if purge:
-        nxt = {CUSTOMERS.table: maintain.mark_synced(customers, keys_c, "sage_id", clock),
-               INVOICES.table: maintain.mark_synced(invoices, keys_i, "sage_id", clock),
-               DUE_DATES.table: maintain.mark_synced(due_dates, keys_i, "invoice_sage_id", clock)}
-        keep = {n: ~F.col("_accepted") for n in OUTBOX_TABLES}
-    else:
-        inv_next, dd_next = maintain.mark_invoices_synced(invoices, due_dates, keys_i, clock)
-        nxt = {CUSTOMERS.table: maintain.mark_customers_synced(customers, keys_c, clock),
-               INVOICES.table: inv_next, DUE_DATES.table: dd_next}
-        keep = None
-    counts = [F.count_if("_accepted").alias("acknowledged")]
-    _, observed = store.publish(nxt, version=v, metrics={n: counts for n in OUTBOX_TABLES}, keep=keep,
-                                note="sync cycle")
-    after = reports.sync_stats(*(store.read(n, cycle_schema(n)) for n in OUTBOX_TABLES)).first().asDict()
-    summary = {r["entity"]: r["processed"] for r in acks.delivery_summary(responses).collect()}
+    marked: dict[str, int] = dict.fromkeys(OUTBOX_TABLES, 0)
+    answers, failed, checked = [], None, {"checked": 0, "flagged": 0}
+
+    if before["customers_pending"]:
+        try:
+            answers.append(deliver(_customer_docs(customers, limit), "customers", CUSTOMERS.endpoint, transport,
+                                   f"{work}/responses/customers", run_key=work))
+            marked |= _acknowledge(spark, store, answers[-1], "customers", (CUSTOMERS.table,), v, purge, clock)
+        except Exception as error:
+            LOG.exception("Customers could not be delivered; going on with invoices")
+            failed = error
+    if before["invoices_pending"]:
+        batch, docs = _invoice_docs(invoices, due_dates, limit)
+        totals = payloads.check_totals(batch)
+        checked = payloads.mismatch_count(totals).first().asDict()
+        if checked["flagged"]:
+            LOG.warning("%d of %d invoices in this batch disagree with their pending due dates; sending anyway",
+                        checked["flagged"], checked["checked"])
+        answers.append(deliver(docs, "invoices", INVOICES.endpoint, transport, f"{work}/responses/invoices", run_key=work))
+        marked |= _acknowledge(spark, store, answers[-1], "invoices", (INVOICES.table, DUE_DATES.table), v + 1, purge, clock)
+    if failed is not None:
+        raise failed
+    after = before
+    if any(marked.values()):
+        after = reports.sync_stats(*(store.read(n, cycle_schema(n), below=v + 2) for n in OUTBOX_TABLES)).first().asDict()
+    summary = {r["entity"]: r["processed"] for part in answers for r in acks.delivery_summary(part).collect()}
     return {
         "version": v,
         "customers_sent": int(before["customers_pending"] if limit is None else min(limit, before["customers_pending"])),
@@ -148,9 +170,9 @@ def run_cycle(spark: SparkSession, store: OutboxStore, transport, limit: int | N
         "invoices_flagged": int(checked["flagged"]),
         "customers_processed": int(summary.get("customers", 0)),
         "invoices_processed": int(summary.get("invoices", 0)),
-        "customers_acknowledged": int(observed[CUSTOMERS.table]["acknowledged"]),
-        "invoices_acknowledged": int(observed[INVOICES.table]["acknowledged"]),
-        "due_dates_acknowledged": int(observed[DUE_DATES.table]["acknowledged"]),
+        "customers_acknowledged": marked[CUSTOMERS.table],
+        "invoices_acknowledged": marked[INVOICES.table],
+        "due_dates_acknowledged": marked[DUE_DATES.table],
         "customers_pending_before": int(before["customers_pending"]),
         "customers_pending_after": int(after["customers_pending"]),
         "invoices_pending_before": int(before["invoices_pending"]),

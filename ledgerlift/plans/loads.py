@@ -7,6 +7,7 @@ is not scanned again to report on it.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -17,17 +18,20 @@ from ledgerlift.operators import changes, conform, maintain
 from ledgerlift.operators.keys import highest_id
 from ledgerlift.schemas import CUSTOMERS, DUE_DATES, ENTITIES, INVOICES, OUTBOX_TABLES, TABLE_SCHEMAS
 from ledgerlift.session import new_run_folder
-from ledgerlift.sources.store import OutboxStore
+from ledgerlift.sources.store import OutboxStore, outbox_tables
 from ledgerlift.sources.tables import Tables
 
+LOG = logging.getLogger("ledgerlift.loads")
 SUMMARY_LABEL = "RÉSUMÉ SYNCHRONISATION"
+SUMMARY = ("label string, customers_added bigint, invoices_added bigint, due_dates_added bigint, "
+           "customers_total bigint, invoices_total bigint, due_dates_total bigint, customers_unsynced bigint, "
+           "invoices_unsynced bigint, due_dates_unsynced bigint, refused boolean, customers_candidates bigint, "
+           "invoices_candidates bigint, due_dates_candidates bigint, violations bigint")
 
 
-def reset_staging(spark: SparkSession, store: OutboxStore) -> int:
-    """Publish the three outbox tables empty, with their declared schemas."""
-    empty = {name: spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in OUTBOX_TABLES}
-    version, _ = store.publish(empty, note="reset_staging")
-    return version
+def reset_staging(spark: SparkSession) -> dict[str, DataFrame]:
+    """The three outbox tables empty, with their declared schemas; nothing is published yet."""
+    return {name: spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in OUTBOX_TABLES}
 
 
 def _flagged(existing: DataFrame, added: DataFrame) -> DataFrame:
@@ -37,11 +41,17 @@ def _flagged(existing: DataFrame, added: DataFrame) -> DataFrame:
 def _load_metrics(entity) -> list:
     return [F.count_if("_added").alias("added"),
             F.count_if(F.col("synced") == F.lit(False)).alias("unsynced"),
-            F.count_if(F.col("_added") & conform.breaks_rules(entity)).alias("violations")]
+            F.coalesce(F.sum(F.when(F.col("_added"), F.size(conform.violation_list(entity)))), F.lit(0)).alias("violations")]
 
 
-def run_backfill(spark: SparkSession, root: str, store: OutboxStore, existing: dict[str, DataFrame]) -> DataFrame:
-    """Backfill customers, invoices, then due dates (seeing the new invoices); publish or fail."""
+def run_backfill(spark: SparkSession, root: str, store: OutboxStore, existing: dict[str, DataFrame],
+                 fresh: bool = False) -> DataFrame:
+    """Backfill customers, invoices, then due dates (seeing the new invoices); publish all or none.
+
+    If a row to add breaks a staging rule, the load is refused: the store stays as it is, the violations
+    are written beside it, and the summary says so. ``fresh``: the tables start empty, so a refused
+    load leaves none to count.
+    """
     t = Tables(spark, root)
     customers, invoices, due_dates = (existing[n] for n in OUTBOX_TABLES)
     issued = {n: store.high_water(n) for n in OUTBOX_TABLES} if store.latest() else {}
@@ -49,6 +59,7 @@ def run_backfill(spark: SparkSession, root: str, store: OutboxStore, existing: d
     new_i = maintain.added_invoices(t.doc_headers, invoices, highest_id(invoices, issued.get(INVOICES.table)))
 
     added_due: dict[str, DataFrame] = {}
+    counted: dict[str, dict] = {}
 
     def due_dates_after(locations: dict[str, str]) -> DataFrame:
         next_invoices = spark.read.schema(TABLE_SCHEMAS[INVOICES.table]).parquet(locations[INVOICES.table])
@@ -58,6 +69,7 @@ def run_backfill(spark: SparkSession, root: str, store: OutboxStore, existing: d
         return _flagged(due_dates, added_due["rows"])
 
     def no_violations(observed: dict[str, dict]) -> None:
+        counted.update(observed)
         bad = {n: observed[n]["violations"] for n in OUTBOX_TABLES if observed[n]["violations"]}
         if bad:
             # The same rows as the ones just written, before ids are given (ids play no part).
@@ -79,37 +91,37 @@ def run_backfill(spark: SparkSession, root: str, store: OutboxStore, existing: d
                 f"rows to stage break staging rules {bad}; nothing was published. First violations: {sample}. "
                 f"All of them: {path}", path)
 
-    _, observed = store.publish(
-        {CUSTOMERS.table: _flagged(customers, new_c), INVOICES.table: _flagged(invoices, new_i),
-         DUE_DATES.table: due_dates_after},
-        metrics={n: _load_metrics(ENTITIES[e]) for n, e in zip(OUTBOX_TABLES, ("customers", "invoices", "due_dates"))},
-        check=no_violations, note="backfill")
-    c, i, d = (observed[n] for n in OUTBOX_TABLES)
-    row = {"label": SUMMARY_LABEL,
-           "customers_added": c["added"], "invoices_added": i["added"], "due_dates_added": d["added"],
-           "customers_total": c["_rows"], "invoices_total": i["_rows"], "due_dates_total": d["_rows"],
-           "customers_unsynced": c["unsynced"], "invoices_unsynced": i["unsynced"],
-           "due_dates_unsynced": d["unsynced"]}
-    schema = ("label string, customers_added bigint, invoices_added bigint, due_dates_added bigint, "
-              "customers_total bigint, invoices_total bigint, due_dates_total bigint, customers_unsynced bigint, "
-              "invoices_unsynced bigint, due_dates_unsynced bigint")
-    return spark.createDataFrame([row], schema)
+    refused = False
+    try:
+        store.publish(
+            {CUSTOMERS.table: _flagged(customers, new_c), INVOICES.table: _flagged(invoices, new_i),
+             DUE_DATES.table: due_dates_after},
+            metrics={n: _load_metrics(ENTITIES[e]) for n, e in zip(OUTBOX_TABLES, ("customers", "invoices", "due_dates"))},
+            check=no_violations, note="backfill")
+    except conform.StagingRuleError as error:
+        LOG.warning("%s", error)
+        refused = True
+    row = {"label": SUMMARY_LABEL, "refused": refused, "violations": sum(counted[n]["violations"] for n in OUTBOX_TABLES)}
+    for entity, table in zip(("customers", "invoices", "due_dates"), OUTBOX_TABLES):
+        seen = counted[table]
+        # Added rows are all unsynced, so without them both counts drop by as many.
+        back = seen["added"] if refused else 0
+        row |= {f"{entity}_candidates": seen["added"], f"{entity}_added": seen["added"] - back,
+                f"{entity}_total": None if refused and fresh else seen["_rows"] - back,
+                f"{entity}_unsynced": None if refused and fresh else seen["unsynced"] - back}
+    return spark.createDataFrame([row], SUMMARY)
 
 
 def backfill_outbox(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Insert-only load of the outbox tables in ``root`` from its extracts; one summary row."""
+    """Insert-only load of the outbox tables from the extracts in ``root``; one summary row."""
     store = OutboxStore(spark, store_root or new_run_folder(spark, "backfill_outbox"))
-    t = Tables(spark, root)
-    existing = {n: getattr(t, n) for n in OUTBOX_TABLES}
-    return run_backfill(spark, root, store, existing)
+    return run_backfill(spark, root, store, outbox_tables(store, root))
 
 
 def initial_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Recreate the outbox tables empty, then fill them from the extracts in ``root``."""
     store = OutboxStore(spark, store_root or new_run_folder(spark, "initial_load"))
-    reset_staging(spark, store)
-    existing = {n: store.read(n, TABLE_SCHEMAS[n]) for n in OUTBOX_TABLES}
-    return run_backfill(spark, root, store, existing)
+    return run_backfill(spark, root, store, reset_staging(spark), fresh=True)
 
 
 def apply_change_feeds(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -120,18 +132,19 @@ def apply_change_feeds(spark: SparkSession, root: str, store_root: str | None =
     """
     store = OutboxStore(spark, store_root or new_run_folder(spark, "apply_change_feeds"))
     t = Tables(spark, root)
+    outbox, issued = outbox_tables(store, root), {n: store.high_water(n) for n in OUTBOX_TABLES}
     tables, metrics, applied = {}, {}, {}
 
     def prepare(entity) -> None:
         feed = getattr(t, entity.changes_table)
-        staged = getattr(t, entity.table)
+        staged = outbox[entity.table]
         latest_path = f"{store.root}/latest/{entity.changes_table}"
         obs = Observation(f"applied_{entity.name}")
         (changes.latest_mapped_changes(feed, entity).observe(obs, F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(latest_path))
         applied[entity.name] = obs.get["n"]
         latest = spark.read.parquet(latest_path)
-        kept, inserted = maintain.upsert(staged, latest, entity, highest_id(staged))
+        kept, inserted = maintain.upsert(staged, latest, entity, highest_id(staged, issued[entity.table]))
         tables[entity.table] = (kept.withColumn("_inserted", F.lit(False))
                                 .unionByName(inserted.withColumn("_updated", F.lit(False))
                                              .withColumn("_inserted", F.lit(True))))
@@ -148,7 +161,7 @@ def apply_change_feeds(spark: SparkSession, root: str, store_root: str | None =
     reads = {r["entity"]: r["n"] for r in
              feeds.groupBy("entity").agg(F.count_distinct("change_seq").alias("n")).collect()}
     _, observed = store.publish(tables, metrics=metrics, note="apply_change_feeds")
-    rows = [{"entity": e.name, "changes_read": reads[e.name], "changes_applied": applied[e.name],
+    rows = [{"entity": e.name, "changes_read": reads.get(e.name, 0), "changes_applied": applied[e.name],
              "rows_updated": observed[e.table]["updated"], "rows_inserted": observed[e.table]["inserted"],
              "quarantined": observed[f"quarantined_{e.changes_table}"]["_rows"]}
             for e in (CUSTOMERS, INVOICES, DUE_DATES)]

@@ -1,6 +1,7 @@
 -- Per staged invoice row: due, settled and open amounts of its staged due dates.
 WITH d AS (
-    SELECT invoice_sage_id, count(*) AS n, sum(amount) AS due, sum(coalesce(montant_regle, 0)) AS settled,
+    SELECT invoice_sage_id, count(*) AS n, sum(amount) AS due, 
+           sum(CASE WHEN status_regle = 1 THEN greatest(amount, coalesce(montant_regle, 0)) ELSE coalesce(montant_regle, 0) END) AS settled,
            count(*) FILTER (WHERE coalesce(status_regle, 0) = 1) AS paid
     FROM outbox_due_dates GROUP BY invoice_sage_id
 )

@@ -70,6 +70,10 @@ class FileDropTransport:
         return 202, None
 
 
+# Requests under way at the same time, unless a caller asks for another number.
+MAX_PARALLEL = 8
+
+
 def _sender(entity: str, endpoint: str, transport, chunk: int, run_key: str):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending: list[pd.DataFrame] = []
@@ -99,7 +103,7 @@ def _sender(entity: str, endpoint: str, transport, chunk: int, run_key: str):
 
 
 def deliver(payloads: DataFrame, entity: str, endpoint: str, transport, responses_path: str,
-            chunk: int = 50, max_parallel: int | None = None, run_key: str = "") -> DataFrame:
+            chunk: int = 50, max_parallel: int = MAX_PARALLEL, run_key: str = "") -> DataFrame:
     """Send ``payloads`` (id, payload) in chunks and return the recorded responses.
 
     Rows are clustered by id range and sorted within each task, so each chunk holds
@@ -108,9 +112,7 @@ def deliver(payloads: DataFrame, entity: str, endpoint: str, transport, response
     # Ship this module's code with the task, so executors need pandas and xxhash but not this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = payloads.select("id", "payload")
-    if max_parallel:
-        rows = rows.repartitionByRange(max_parallel, "id")
-    rows = rows.sortWithinPartitions("id")
+    rows = rows.repartitionByRange(max_parallel, "id").sortWithinPartitions("id")
     sent = rows.mapInPandas(_sender(entity, endpoint, transport, chunk, run_key), RESPONSE_DDL)
     sent.write.mode("overwrite").parquet(responses_path)
     return payloads.sparkSession.read.schema(RECEIVER_RESPONSES).parquet(responses_path)

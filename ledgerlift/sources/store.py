@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlift.sources.tables import list_names, path_exists
+from ledgerlift.schemas import OUTBOX_TABLES, TABLE_SCHEMAS
+from ledgerlift.sources.tables import list_names, path_exists, read_table
 
 DELIVERY_FLAG = "synced"
 
@@ -35,7 +36,6 @@ COMMIT = T.StructType([
     T.StructField("tables", T.StringType()),
     T.StructField("high_water", T.StringType()),
     T.StructField("note", T.StringType()),
-    T.StructField("marks", T.StringType()),
 ])
 
 
@@ -73,11 +73,6 @@ class OutboxStore:
             return 0
         return int(json.loads(latest["high_water"] or "{}").get(table, 0))
 
-    def marks(self, below: int | None = None) -> dict[str, str]:
-        """Progress marks committed with the tables (e.g. how far each change feed was read)."""
-        latest = self.latest(below)
-        return json.loads(latest["marks"]) if latest and latest.get("marks") else {}
-
     def path(self, version: int, table: str) -> str:
         return f"{self.root}/v={version}/{table}"
 
@@ -95,8 +90,7 @@ class OutboxStore:
     def publish(self, tables: dict[str, DataFrame], version: int | None = None,
                 metrics: dict[str, list] | None = None, check=None, note: str = "",
                 carry: dict[str, str] | None = None,
-                keep: dict[str, object] | None = None,
-                marks: dict[str, str] | None = None) -> tuple[int, dict[str, dict]]:
+                keep: dict[str, object] | None = None) -> tuple[int, dict[str, dict]]:
         """Write every table of ``tables`` as version ``version``, then commit all of them.
 
         A value may be a function of the locations written so far, for a table built from
@@ -151,11 +145,15 @@ class OutboxStore:
                 high[name] = max(int(high.get(name, 0)), int(observed[name]["_max_id"]))
         if check is not None:
             check(observed)
-        carried_marks = json.loads(previous["marks"]) if previous and previous.get("marks") else {}
-        carried_marks.update(marks or {})
         record = {"version": v, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-                  "tables": json.dumps(locations), "high_water": json.dumps(high), "note": note,
-                  "marks": json.dumps(carried_marks)}
+                  "tables": json.dumps(locations), "high_water": json.dumps(high), "note": note}
         (self.spark.createDataFrame([record], COMMIT).coalesce(1)
          .write.mode("overwrite").json(f"{self.root}/_commits/v={v:012d}"))
         return v, observed
+
+
+def outbox_tables(store: OutboxStore, root: str) -> dict[str, DataFrame]:
+    """The outbox tables as the store's newest version holds them; those in ``root`` if it has none yet."""
+    if store.latest() is None:
+        return {name: read_table(store.spark, root, name) for name in OUTBOX_TABLES}
+    return {name: store.read(name, TABLE_SCHEMAS[name]) for name in OUTBOX_TABLES}

@@ -7,54 +7,62 @@ single query is the only writer of the store, so cycles never overlap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlift.operators import changes, maintain
 from ledgerlift.operators.keys import highest_id
 from ledgerlift.plans.delivery import APPLIED_SEQ, CYCLE_DDL, cycle_schema, run_cycle, seed_outbox
-from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES
+from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, TABLE_SCHEMAS
 from ledgerlift.session import new_run_folder
 from ledgerlift.sources.delivery import FileDropTransport
 from ledgerlift.sources.store import OutboxStore
-from ledgerlift.sources.tables import path_exists, read_table
+from ledgerlift.sources.tables import path_exists, read_stream
 
 
-def merge_new_changes(spark: SparkSession, store: OutboxStore, feed_root: str, version: int) -> bool:
-    """Merge the changes that arrived since the last tick into the store, as ``version``.
+def merge_new_changes(spark: SparkSession, store: OutboxStore, arrived: dict[str, DataFrame], version: int) -> bool:
+    """Merge newly arrived changes, by feed name, into the store as ``version``.
 
-    Arrival is ``captured_at``: each feed is read past the mark committed with the previous
-    version, so late and redelivered changes are picked up when they arrive; the
-    ``change_seq`` kept on each row makes an older change a no-op. Returns whether
+    The ``change_seq`` kept on each row makes an older or redelivered change a no-op. Returns whether
     anything was published.
     """
-    marks = store.marks(below=version)
-    tables, new_marks = {}, {}
+    tables = {}
     for entity in (CUSTOMERS, INVOICES, DUE_DATES):
-        feed = read_table(spark, feed_root, entity.changes_table)
-        mark = marks.get(entity.changes_table)
-        if mark:
-            feed = feed.where(F.col("captured_at") > F.lit(mark).cast("timestamp_ntz"))
         work = f"{store.root}/merges/v={version}/{entity.changes_table}"
-        obs = Observation(f"arrived_{entity.name}_{version}")
-        (changes.latest_mapped_changes(feed.observe(obs, F.max("captured_at").alias("last")), entity)
-         .write.mode("overwrite").parquet(work))
+        changes.latest_mapped_changes(arrived[entity.changes_table], entity).write.mode("overwrite").parquet(work)
         latest = spark.read.parquet(work)
-        last = obs.get["last"]
-        if last is None or latest.isEmpty():
-            if last is not None:
-                new_marks[entity.changes_table] = last.isoformat(sep=" ")
+        if latest.isEmpty():
             continue
-        new_marks[entity.changes_table] = last.isoformat(sep=" ")
         staged = store.read(entity.table, cycle_schema(entity.table), below=version)
         start = highest_id(staged, store.high_water(entity.table, below=version))
         kept, inserted = maintain.upsert(staged, latest, entity, start, seq=APPLIED_SEQ)
         tables[entity.table] = kept.drop("_updated").unionByName(inserted)
-    if not tables and not new_marks:
-        return False
-    store.publish(tables, version=version, marks=new_marks, note="merge new changes")
-    return True
+    if tables:
+        store.publish(tables, version=version, note="merge new changes")
+    return bool(tables)
+
+
+FEEDS = [entity.changes_table for entity in (CUSTOMERS, INVOICES, DUE_DATES)]
+
+
+def _ticks_and_changes(spark: SparkSession, feed_root: str | None) -> DataFrame:
+    """One stream of timer ticks and, with ``feed_root``, of the rows of every change feed.
+
+    Each row fills the column of its feed; ticks fill none. The checkpoint remembers which files were
+    read, so a change is merged once its file arrives, whatever times it carries.
+    """
+    schema = {name: T.StructType(TABLE_SCHEMAS[name].fields) for name in FEEDS}
+
+    def only(rows: DataFrame, filled: str | None) -> DataFrame:
+        return rows.select(*(F.struct(*schema[n].fieldNames()).alias(n) if n == filled
+                             else F.lit(None).cast(schema[n]).alias(n) for n in FEEDS))
+
+    ticks = only(spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load(), None)
+    for name in FEEDS if feed_root is not None else []:
+        ticks = ticks.unionByName(only(read_stream(spark, feed_root, name), name))
+    return ticks
 
 
 def stream_sync_query(spark: SparkSession, store: OutboxStore, transport, interval: str = "300 seconds",
@@ -64,24 +72,22 @@ def stream_sync_query(spark: SparkSession, store: OutboxStore, transport, interv
 
     With ``feed_root``, each tick first merges the changes that arrived since the previous
     tick, then delivers, so one query is the only writer of the store. With ``cycles``,
-    ticks after that many cycles do nothing, so the query can be stopped cleanly.
+    ticks after that many cycles deliver nothing more, so the query can be stopped cleanly.
     """
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
     done: list[int] = []
 
     def tick(batch: DataFrame, batch_id: int) -> None:
-        if cycles is not None and len(done) >= cycles:
-            return
-        if batch.isEmpty():
+        if feed_root is not None:
+            merge_new_changes(spark, store, {n: batch.where(F.col(n).isNotNull()).select(f"{n}.*") for n in FEEDS},
+                              version=3 * batch_id + 1)
+        if batch.isEmpty() or cycles is not None and len(done) >= cycles:
             return
         done.append(batch_id)
-        if feed_root is not None:
-            merge_new_changes(spark, store, feed_root, version=2 * batch_id + 1)
-        report = run_cycle(spark, store, transport, limit, purge, version=2 * batch_id + 2)
+        report = run_cycle(spark, store, transport, limit, purge, version=3 * batch_id + 2)
         (spark.createDataFrame([report], CYCLE_DDL).coalesce(1).write.mode("overwrite")
          .parquet(f"{store.root}/cycle_reports/batch={batch_id}"))
 
-    return (ticks.writeStream.foreachBatch(tick).trigger(processingTime=interval)
+    return (_ticks_and_changes(spark, feed_root).writeStream.foreachBatch(tick).trigger(processingTime=interval)
             .option("checkpointLocation", f"{store.root}/_checkpoint").start())
 
 

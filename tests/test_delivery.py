@@ -114,5 +114,56 @@ def test_delivery_loop_merges_arrived_changes_as_the_only_writer(spark, tmp_path
     assert customers.count() == merged.count()
     business = [c for c in merged.columns if c not in ("id", "synced", "sync_date")]
     assert customers.select(business).exceptAll(merged.select(business)).count() == 0
-    assert set(store.marks()) == {"account_changes", "doc_header_changes", "entry_changes"}
     assert reports[0].customers_pending_before == merged.where(F.col("synced").isNull() | ~F.col("synced")).count()
+
+
+def test_delivery_loop_merges_files_that_arrive_with_older_times(spark, tmp_path):
+    from ledgerlift.streaming import sync
+
+    root, feeds, store_root = data_dir("sf0.001"), str(tmp_path / "feeds"), str(tmp_path / "s")
+    tables = Tables(spark, root)
+    for name in sync.FEEDS:
+        getattr(tables, name).write.parquet(f"{feeds}/{name}.parquet")
+    sync.stream_sync(spark, root, AcceptingReceiver(), "1 second", 1, store_root, feeds)
+    last = tables.account_changes.agg(F.max("captured_at")).first()[0]
+    change = tables.account_changes.where("CT_Num LIKE '411%' AND CT_Intitule IS NOT NULL").limit(1)
+    late = [change.withColumns({"CT_Num": F.lit(key), "CT_Telephone": F.lit("1"), "change_seq": F.lit(seq).cast("long"),
+                                "captured_at": (F.lit(last) - F.expr(f"INTERVAL {age} SECONDS")).cast("timestamp_ntz")})
+            for key, seq, age in (("411LATE1", 1, 0), ("411LATE2", 2, 5))]
+    late[0].unionByName(late[1]).coalesce(1).write.mode("append").parquet(f"{feeds}/account_changes.parquet")
+    query = sync.stream_sync_query(spark, OutboxStore(spark, store_root), AcceptingReceiver(), "1 second", cycles=1, feed_root=feeds)
+    try:
+        for _ in range(60):
+            customers = OutboxStore(spark, store_root).read("outbox_customers", TABLE_SCHEMAS["outbox_customers"])
+            if customers.where("sage_id LIKE '411LATE%'").count() == 2:
+                break
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert customers.where("sage_id LIKE '411LATE%'").count() == 2
+
+
+class BreaksOnInvoices(AcceptingReceiver):
+    """Accepts customers and fails when invoices come; made up for the test."""
+
+    def post(self, endpoint, body, request_id):
+        if "invoices" in endpoint:
+            raise ConnectionError("no answer")
+        return super().post(endpoint, body, request_id)
+
+
+def test_accepted_customers_stay_marked_when_invoices_fail(spark, tmp_path):
+    import pytest
+
+    root, store = data_dir("sf0.001"), OutboxStore(spark, str(tmp_path / "s"))
+    with pytest.raises(Exception, match="no answer"):
+        delivery.sync_cycle(spark, root, transport=BreaksOnInvoices(), store_root=store.root)
+    pending = F.col("synced").isNull() | ~F.col("synced")
+    now = store.read("outbox_customers", TABLE_SCHEMAS["outbox_customers"]).where(pending).count()
+    assert now < Tables(spark, root).outbox_customers.where(pending).count()
+
+
+def test_cycle_without_accepted_keys_writes_no_table(spark, tmp_path):
+    store = OutboxStore(spark, str(tmp_path / "s"))
+    delivery.sync_cycle(spark, data_dir("sf0.001"), transport=FailingReceiver(), store_root=store.root)
+    assert store.version() == 0

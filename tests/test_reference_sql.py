@@ -5,12 +5,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, data_dir, duckdb_rows, rows_of
-from ledgerlift.operators.conform import StagingRuleError
 from ledgerlift.plans.catalog import JOBS, reference_sql, reference_sql_names
 
-# Loads that must fail, publishing nothing, when a row to stage breaks a staging rule;
-# their reference SQL then returns no summary row.
-FAIL_ON_BAD_ROWS = {"backfill_outbox", "initial_load"}
 CHECKED = [n for n in reference_sql_names() if n in JOBS]
 
 
@@ -19,10 +15,6 @@ CHECKED = [n for n in reference_sql_names() if n in JOBS]
 def test_job_matches_reference_sql(spark, name, scale):
     root = data_dir(scale)
     columns, expected = duckdb_rows(root, reference_sql(name))
-    if name in FAIL_ON_BAD_ROWS and not expected:
-        with pytest.raises(StagingRuleError):
-            JOBS[name](spark, root)
-        return
     df = JOBS[name](spark, root)
     assert df.columns == columns
     assert_same_rows(rows_of(df), expected)

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
-from ledgerlift.operators.conform import StagingRuleError
-from ledgerlift.plans import loads
+from ledgerlift.plans import acknowledge, delivery, loads
 from ledgerlift.schemas import OUTBOX_TABLES, TABLE_SCHEMAS
 from ledgerlift.sources.store import OutboxStore
+from ledgerlift.sources.tables import Tables
+from receivers import AcceptingReceiver
 
 
 def test_failed_check_publishes_nothing(spark, tmp_path):
@@ -36,12 +37,39 @@ def test_versions_carry_unchanged_tables_and_read_below(spark, tmp_path):
     assert store.read("a", below=1).count() == 2
 
 
-def test_refused_initial_load_leaves_only_the_empty_tables(spark, tmp_path):
+def test_refused_load_changes_no_table(spark, tmp_path):
     root = data_dir("odd")
-    store_root = str(tmp_path / "store")
-    with pytest.raises(StagingRuleError) as refused:
-        loads.initial_load(spark, root, store_root=store_root)
-    store = OutboxStore(spark, store_root)
-    assert store.version() == 0
-    assert all(store.read(n, TABLE_SCHEMAS[n]).count() == 0 for n in OUTBOX_TABLES)
-    assert spark.read.parquet(refused.value.violations_path).count() > 0
+    store = OutboxStore(spark, str(tmp_path / "new"))
+    row = loads.initial_load(spark, root, store_root=store.root).first()
+    assert row.refused and row.violations > 0 and row.customers_candidates > 0
+    assert (row.customers_added, row.customers_total) == (0, None)
+    assert store.version() is None
+    assert spark.read.parquet(f"{store.root}/violations").count() == row.violations
+
+    filled = OutboxStore(spark, str(tmp_path / "filled"))
+    filled.publish({n: getattr(Tables(spark, root), n) for n in OUTBOX_TABLES})
+    before = {n: filled.read(n).count() for n in OUTBOX_TABLES}
+    assert loads.initial_load(spark, root, store_root=filled.root).first().refused
+    assert {n: filled.read(n).count() for n in OUTBOX_TABLES} == before
+
+
+def test_jobs_on_one_store_keep_each_others_work(spark, tmp_path):
+    root, store = data_dir("sf0.001"), OutboxStore(spark, str(tmp_path / "store"))
+
+    def counts():
+        return {n: store.read(n, TABLE_SCHEMAS[n]).count() for n in OUTBOX_TABLES}
+
+    merged = loads.apply_change_feeds(spark, root, store_root=store.root).collect()
+    assert sum(r.rows_inserted for r in merged) > 0
+    after_merge = counts()
+    acknowledge.apply_acknowledgements(spark, root, store_root=store.root)
+    assert counts() == after_merge
+    report = delivery.sync_cycle(spark, root, transport=AcceptingReceiver(), store_root=store.root).first()
+    assert report.customers_acknowledged > 0 and counts() == after_merge
+    issued = {n: store.high_water(n) for n in OUTBOX_TABLES}
+    purged = acknowledge.purge_acknowledged(spark, root, store_root=store.root).collect()
+    assert [r.rows_left for r in purged] == list(counts().values())
+    loads.apply_change_feeds(spark, root, store_root=store.root)
+    again = store.read(OUTBOX_TABLES[0], TABLE_SCHEMAS[OUTBOX_TABLES[0]])
+    assert again.count() == again.select("id").distinct().count()
+    assert all(store.high_water(n) >= issued[n] for n in OUTBOX_TABLES)

@@ -160,7 +160,9 @@ def confirmed_links(docs: DataFrame, families: DataFrame) -> DataFrame:
     """
     blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / FAMILY_BLOCK).cast("int").alias("blocks"))
     members = families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    sets = mark_documents(docs.select("doc_id", "text").join(members, "doc_id"), ("family", "blocks", "block"), with_sets=True)
+    # The texts meet their families by a sort-merge join at every size: the ids grow with the corpus.
+    texts = docs.select("doc_id", "text").hint("merge")
+    sets = mark_documents(texts.join(members, "doc_id"), ("family", "blocks", "block"), with_sets=True)
     dealt = sets.where("n_shingles > 0").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {"first": F.least("block", "other"), "second": F.greatest("block", "other")})
 

@@ -151,9 +151,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(source: str) -> WordEncoder:
+def encoder(source: str, remember: int = 400_000) -> WordEncoder:
     """One encoder per worker process and tokenizer; worker processes outlive their tasks."""
-    return WordEncoder(source)
+    return WordEncoder(source, remember)
 
 
 def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:

@@ -1,163 +1,38 @@
-"""BPE ids by way of a table of distinct words, and back to text through the table of pieces.
+"""BPE ids by way of tables of distinct words, and back to text through the table of pieces.
 
-1. Texts are split on spaces in blocks. A block keeps its texts as numbers of its own distinct
-   words, the frequent ones with small numbers, and deals those words into buckets by hash.
-2. A bucket meets with itself from all blocks, so each distinct word of the corpus is encoded
-   once, however often and in however many documents it occurs.
-3. The ids go back to the blocks that asked for them and take their words' places.
-
-Only words and numbers travel, packed by column; no row per word is ever made.
+Spark cuts the documents into blocks. In each block the texts are split into words, each distinct
+word is encoded once, and its ids take the word's place wherever it stands. Blocks share nothing, so
+no word or text has to travel between executors.
 """
 
 from __future__ import annotations
 
-import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.encoding import WordEncoder, encoder, text_slices
-from ledgerlift.llm.storage import stored
-
-BLOCK_BYTES = 16 << 20
-# Text bytes to one bucket of words.
-BUCKET_BYTES = 64 << 20
-SPLIT = ("block long, bucket int, size long, doc_ids array<long>, lengths array<int>, numbers binary, "
-         "number_bytes long, turns binary, turn_bytes long")
-
-
-SPLIT_TYPES = pa.schema([
-    ("block", pa.int64()), ("bucket", pa.int32()), ("size", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-    ("lengths", pa.list_(pa.int32())), ("numbers", pa.binary()), ("number_bytes", pa.int64()), ("turns", pa.binary()),
-    ("turn_bytes", pa.int64())])
-
-
-def _compressed(data: bytes) -> bytes:
-    return pa.compress(data, codec="zstd", asbytes=True)
-
-
-def _restored(data: bytes, size: int) -> bytes:
-    return pa.decompress(data, size, codec="zstd", asbytes=True)
-
-
-def _packed(numbers: np.ndarray) -> tuple[bytes, int]:
-    """Integers by byte plane, compressed."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
-    return _compressed(planes), len(planes)
-
-
-def _unpacked(data: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(_restored(data, size), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+from ledgerlift.llm.encoding import encoder, text_slices
 
 
-def split_words(docs: DataFrame, buckets: int) -> DataFrame:
-    """Per block one row with its texts as word numbers (bucket -1), and one per bucket with words.
+def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id`` and ``ids`` of every whole text, as little-endian unsigned 32-bit integers.
 
-    ``turns`` lists the numbers of the block's words bucket by bucket, in the order in which the
-    buckets hold them.
+    They are those of ``Tokenizer.encode(text, add_special_tokens=False)``. A null text counts as empty and
+    has no ids; an empty table gives no rows.
     """
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch, "text", BLOCK_BYTES):
-                words = pc.split_pattern(texts, " ")
-                coded = words.flatten().dictionary_encode()
-                codes = coded.indices.to_numpy()
-                spelled = coded.dictionary.cast(pa.binary()).to_pylist()
-                bucket = np.fromiter((zlib.crc32(w) % buckets for w in spelled), np.int64, len(spelled))
-                place = np.empty_like(bucket)
-                place[pc.sort_indices(coded.dictionary).to_numpy()] = np.arange(len(spelled))
-                order = np.lexsort((place, bucket, -np.bincount(codes, minlength=len(spelled))))
-                number = np.empty_like(order)
-                number[order] = np.arange(len(order))
-                # Words that are equally frequent have numbers in a row within a bucket, so the steps are small.
-                turns = np.argsort(bucket[order], kind="stable")
-                numbers, number_bytes = _packed(number[codes])
-                steps, turn_bytes = _packed(np.diff(turns, prepend=0))
-                rows = [{"bucket": -1, "size": len(spelled), "doc_ids": part.column("doc_id").to_pylist(),
-                         "lengths": pc.list_value_length(words).to_pylist(), "numbers": numbers,
-                         "number_bytes": number_bytes, "turns": steps, "turn_bytes": turn_bytes}]
-                ends = np.cumsum(np.bincount(bucket, minlength=buckets)).tolist()
-                for b, (begin, end) in enumerate(zip([0, *ends], ends)):
-                    if end > begin:
-                        joined = b" ".join(spelled[i] for i in order[turns[begin:end]].tolist())
-                        rows.append({"bucket": b, "size": end - begin, "numbers": _compressed(joined), "number_bytes": len(joined)})
-                yield pa.RecordBatch.from_pylist([{"block": block} | r for r in rows], SPLIT_TYPES)
-                block += 1
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, SPLIT)
-
-
-def encode_words(split: DataFrame, tokenizer: str) -> DataFrame:
-    """The ids of every block's words, each distinct word of a bucket encoded once."""
-    def encode(table: pa.Table) -> pa.Table:
-        model, known, rows = encoder(tokenizer), {}, []
-        for row in table.to_pylist():
-            words = _restored(row["numbers"], row["number_bytes"]).decode().split(" ")
-            for word in words:
-                if word not in known:
-                    known[word] = model.word(word)
-            found = [known[w] for w in words]
-            ids, id_bytes = _packed(np.frombuffer(b"".join(found), "<u4"))
-            sizes, size_bytes = _packed(np.fromiter(map(len, found), np.int64, len(found)) // 4)
-            rows.append((row["block"], row["bucket"], ids, id_bytes, sizes, size_bytes))
-        names = ["block", "bucket", "ids", "id_bytes", "sizes", "size_bytes"]
-        types = [pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.binary(), pa.int64()]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    return (split.where("bucket >= 0").select("block", "bucket", "numbers", "number_bytes").groupBy("bucket")
-            .applyInArrow(encode, "block long, bucket int, ids binary, id_bytes long, sizes binary, size_bytes long"))
-
+            for part, texts in text_slices(batch, "text"):
+                ids, at = encoder(tokenizer).encode(texts)
+                ends = pa.py_buffer((at * 4).astype(np.int32))
+                raw = pa.Array.from_buffers(pa.binary(), len(texts), [None, ends, pa.py_buffer(ids.astype("<u4"))])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), raw], ["doc_id", "ids"])
 
-def join_ids(split: DataFrame, encoded: DataFrame) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) per document."""
-    def join(texts: pa.Table, words: pa.Table) -> pa.Table:
-        out = []
-        found = sorted(words.to_pylist(), key=lambda r: r["bucket"])
-        for row in texts.to_pylist():
-            turns = np.cumsum(_unpacked(row["turns"], row["turn_bytes"]), dtype=np.uint32)
-            ids = np.concatenate([np.zeros(0, np.uint32), *(_unpacked(w["ids"], w["id_bytes"]) for w in found)])
-            in_turn = np.concatenate([np.zeros(0, np.int64), *(_unpacked(w["sizes"], w["size_bytes"]).astype(np.int64) for w in found)])
-            size, begin = np.zeros(row["size"], np.int64), np.zeros(row["size"], np.int64)
-            size[turns], begin[turns] = in_turn, np.cumsum(in_turn) - in_turn
-            numbers = _unpacked(row["numbers"], row["number_bytes"])
-            last = np.cumsum(row["lengths"], dtype=np.int64)
-            first = 0
-            while first < len(last):  # some documents at a time, to hold few ids at once
-                word = last[first - 1] if first else 0
-                stop = max(first + 1, int(np.searchsorted(last, word + 1_000_000, side="right")))
-                own = numbers[word:last[stop - 1]]
-                ends = np.cumsum(size[own])
-                index = np.repeat(begin[own] - (ends - size[own]), size[own])
-                index += np.arange(len(index))
-                at = np.concatenate([[0], ends])[np.concatenate([[word], last[first:stop]]) - word] * 4
-                out.append(pa.table({"doc_id": pa.array(row["doc_ids"][first:stop], pa.int64()), "ids": pa.Array.from_buffers(
-                    pa.binary(), stop - first, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(ids[index].astype("<u4"))])}))
-                first = stop
-        return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})
-
-    texts = split.where("bucket < 0").drop("bucket")
-    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join, "doc_id long, ids binary")
-
-
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Ids of every whole text, as ``Tokenizer.encode(text, add_special_tokens=False)`` gives them.
-
-    ``tokenizer`` must be of the kind that drops white space between words. A null text counts as
-    empty and has no ids; an empty table gives no rows.
-    """
-    if WordEncoder(tokenizer).spaced is not False:
-        raise ValueError("words can't be encoded by themselves with this tokenizer: it keeps white space")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    split = stored(split_words(docs, max(1, math.ceil(size / BUCKET_BYTES))), "split-words")
-    return join_ids(split, encode_words(split, tokenizer))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -171,9 +46,9 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
         pieces = pa.array([model.id_to_token(i) for i in range(max(model.get_vocab().values()) + 1)], pa.string())
         for batch in batches:
             for part, raw in text_slices(batch, "ids"):
-                at = np.concatenate([[0], np.cumsum(pc.binary_length(raw).to_numpy())]).astype(np.int64) // 4
+                at = np.concatenate([[0], np.cumsum(pc.binary_length(raw).to_numpy())]).astype(np.int32) // 4
                 ids = np.frombuffer(b"".join(raw.to_pylist()), "<u4")
-                lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pieces.take(pa.array(ids)))
+                lists = pa.ListArray.from_arrays(pa.array(at), pieces.take(pa.array(ids)))
                 yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(lists, " ")], [*part.schema.names, "text"])
 
     return encoded.mapInArrow(decode, ", ".join(f"`{n}` {t}" for n, t in encoded.dtypes) + ", text string")

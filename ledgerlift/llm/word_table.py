@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from ledgerlift.llm.encoding import encoder, text_slices
 
+# Bytes of text, or of ids, that a task works on at once. Encoding and decoding run side by side.
+SLICE = 4 << 20
+
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id`` and ``ids`` of every whole text, as little-endian unsigned 32-bit integers.
@@ -26,7 +29,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch, "text"):
+            for part, texts in text_slices(batch, "text", SLICE):
                 ids, at = encoder(tokenizer).encode(texts)
                 ends = pa.py_buffer((at * 4).astype(np.int32))
                 raw = pa.Array.from_buffers(pa.binary(), len(texts), [None, ends, pa.py_buffer(ids.astype("<u4"))])
@@ -45,7 +48,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
         model = encoder(tokenizer).tokenizer
         pieces = pa.array([model.id_to_token(i) for i in range(max(model.get_vocab().values()) + 1)], pa.string())
         for batch in batches:
-            for part, raw in text_slices(batch, "ids"):
+            for part, raw in text_slices(batch, "ids", SLICE):
                 at = np.concatenate([[0], np.cumsum(pc.binary_length(raw).to_numpy())]).astype(np.int32) // 4
                 ids = np.frombuffer(b"".join(raw.to_pylist()), "<u4")
                 lists = pa.ListArray.from_arrays(pa.array(at), pieces.take(pa.array(ids)))

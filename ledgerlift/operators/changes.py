@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerlift.functions.columns import differing_columns
 from ledgerlift.operators.conform import breaks_rules
 from ledgerlift.operators.eligibility import MERGE_TEST
 from ledgerlift.operators.mapping import MAPPERS
-from ledgerlift.schemas import CHANGE_COLUMNS, ENTITIES, TABLE_SCHEMAS, Entity
+from ledgerlift.schemas import CHANGE_COLUMNS, TABLE_SCHEMAS, Entity
 
 FEED_COLUMNS = [f.name for f in CHANGE_COLUMNS.fields]
 
@@ -72,16 +73,14 @@ def quarantined_changes(feed: DataFrame, entity: Entity) -> DataFrame:
     return bad.select(*[F.col(f"_src_{c}").alias(c) for c in FEED_COLUMNS + source])
 
 
-def collapse_redeliveries(feed: DataFrame, entity: Entity, keep_source: bool = False) -> DataFrame:
+def collapse_redeliveries(feed: DataFrame, entity: Entity) -> DataFrame:
     """One row per change_seq: first arrival, number of copies, key as text.
 
     Copies of a change are identical apart from ``captured_at``, so grouping by every
     other column is grouping by change; it keeps the aggregation buffers fixed-width
     (a min and a count), which Spark runs as a hash aggregate with map-side combining.
     """
-    source = source_columns(entity) if keep_source else [entity.source_key]
-    keys = ["change_seq", "change_ts", "change_op"] + source
-    return (feed.groupBy(*keys)
+    return (feed.groupBy("change_seq", "change_ts", "change_op", entity.source_key)
             .agg(F.min("captured_at").alias("first_captured_at"), F.count(F.lit(1)).cast("int").alias("copies"))
             .withColumn("source_key", F.col(entity.source_key).cast("string")))
 
@@ -109,34 +108,70 @@ def seq_ranges(df: DataFrame, seq: str, ranges: int, sample_from: DataFrame | No
 
 def with_previous(df: DataFrame, key: str, seq: str, values: Sequence[str], ranges: int | None = None,
                   sample_from: DataFrame | None = None) -> DataFrame:
-    """Add ``_prev``: struct(seq, *values) of the same key's row with the next lower ``seq``.
+    """``key``, ``_range``, ``_now`` and ``_prev``: each row's struct(seq, *values) and that of the same
+    key's row with the next lower ``seq``. Rows without a key are left out.
 
     ``seq`` must be unique per key. The history of each key is cut into sequence ranges,
     ``lag`` runs inside each (key, range), and a range's first row takes the last row of
-    the key's previous non-empty range, found from one summary row per (key, range).
+    the key's previous non-empty range, found from one summary row per (key, range). Both sides
+    read the same columns, so Spark scans and shuffles the changes once.
     """
     n = ranges or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    image = F.struct(F.col(seq).alias(seq), *[F.col(v).alias(v) for v in values])
-    ranged = seq_ranges(df, seq, n, sample_from).withColumn("_image", image)
-    within = ranged.withColumn("_prev_in_range", F.lag("_image").over(
-        Window.partitionBy(key, "_range").orderBy(seq)))
-    tails = (within.groupBy(key, "_range").agg(F.max_by("_image", F.col(seq)).alias("_tail"))
+    keyed = df.where(F.col(key).isNotNull())
+    ranged = seq_ranges(keyed, seq, n, sample_from).select(key, "_range", F.struct(seq, *values).alias("_now"))
+    within = ranged.withColumn("_prev_in_range", F.lag("_now").over(
+        Window.partitionBy(key, "_range").orderBy(f"_now.{seq}")))
+    tails = (ranged.groupBy(key, "_range").agg(F.max_by("_now", F.col(f"_now.{seq}")).alias("_tail"))
              .withColumn("_prev_tail", F.lag("_tail").over(Window.partitionBy(key).orderBy("_range")))
              .select(key, "_range", "_prev_tail"))
     return (within.join(tails, [key, "_range"], "left")
-            .withColumn("_prev", F.coalesce("_prev_in_range", "_prev_tail"))
-            .drop("_prev_in_range", "_prev_tail", "_range", "_image"))
+            .select(key, "_range", "_now", F.coalesce("_prev_in_range", "_prev_tail").alias("_prev")))
+
+
+def _with_previous_values(feed: DataFrame, entity: Entity) -> DataFrame:
+    """Changes of ``feed``, redeliveries collapsed, with the key's previous change and ``_changed``: the
+    source columns whose values differ between the two."""
+    source = source_columns(entity)
+    changes = feed.select("change_seq", "change_ts", *source).distinct()
+    return (with_previous(changes, entity.source_key, "change_seq", ["change_ts", *source], sample_from=feed)
+            .withColumn("_changed", differing_columns("_now", "_prev", source)))
 
 
 def noop_changes(feed: DataFrame, entity: Entity) -> DataFrame:
     """Changes whose source columns equal (null-safe) those of the key's previous change."""
-    source = source_columns(entity)
-    changes = collapse_redeliveries(feed, entity, keep_source=True)
-    prev = with_previous(changes, entity.source_key, "change_seq", source, sample_from=feed)
-    same = F.struct(*[F.col(c) for c in source]).eqNullSafe(
-        F.struct(*[F.col(f"_prev.{c}").alias(c) for c in source]))
-    return (prev.where(F.col("_prev").isNotNull() & same)
-            .select(F.lit(entity.feed_name).alias("entity"), "change_seq", "source_key"))
+    return (_with_previous_values(feed, entity).where(F.col("_prev").isNotNull() & (F.size("_changed") == 0))
+            .select(F.lit(entity.feed_name).alias("entity"), F.col("_now.change_seq").alias("change_seq"),
+                    F.col(entity.source_key).cast("string").alias("source_key")))
+
+
+VERSION_COLUMNS = ["entity", "source_key", "version_no", "change_seq", "valid_from", "valid_to", "changed_columns"]
+
+
+def source_versions(feed: DataFrame, entity: Entity) -> DataFrame:
+    """Every key's versions with their validity, the columns that changed and all source columns.
+
+    A change that alters no value opens no version. Numbers and ends are found within each (key, range)
+    and continued across ranges from one summary row each, so no task holds the history of a busy key.
+    """
+    key, moment = entity.source_key, "_now.change_seq"
+    opened = _with_previous_values(feed, entity).where(F.col("_prev").isNull() | (F.size("_changed") > 0))
+    in_range = Window.partitionBy(key, "_range").orderBy(moment)
+    per_key = Window.partitionBy(key).orderBy("_range")
+    spans = (opened.groupBy(key, "_range")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min_by("_now.change_ts", moment).alias("_first"))
+             .select(key, "_range", F.lead("_first").over(per_key).alias("_next_range"),
+                     F.coalesce(F.sum("_n").over(per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+                     .alias("_before")))
+    return (opened.withColumn("_place", F.row_number().over(in_range))
+            .withColumn("_next", F.lead("_now.change_ts").over(in_range))
+            .join(spans, [key, "_range"])
+            .select(F.lit(entity.feed_name).alias("entity"), F.col(key).cast("string").alias("source_key"),
+                    (F.col("_before") + F.col("_place")).cast("int").alias("version_no"),
+                    F.col("_now.change_seq").alias("change_seq"), F.col("_now.change_ts").alias("valid_from"),
+                    F.coalesce("_next", "_next_range").alias("valid_to"),
+                    F.when(F.col("_prev").isNull(), F.array().cast("array<string>")).otherwise(F.col("_changed"))
+                    .alias("changed_columns"),
+                    *[F.col(f"_now.{c}").alias(c) for c in source_columns(entity)]))
 
 
 def moved_due_dates(entry_changes: DataFrame, ledger_entries: DataFrame) -> DataFrame:
@@ -145,19 +180,15 @@ def moved_due_dates(entry_changes: DataFrame, ledger_entries: DataFrame) -> Data
     The previous image of an entry's first change is its ledger row; changes with no
     previous image are not listed. Comparison is null-safe and exact.
     """
-    entity = ENTITIES["due_dates"]
-    changes = (collapse_redeliveries(entry_changes, entity, keep_source=True)
-               .select("EC_No", "change_seq", "EC_Piece"))
+    changes = entry_changes.select("EC_No", "change_seq", "EC_Piece").distinct()
     prev = with_previous(changes, "EC_No", "change_seq", ["EC_Piece"], sample_from=entry_changes)
-    originals = ledger_entries.select(F.col("EC_No").alias("_no"), F.col("EC_Piece").alias("_original")).distinct()
-    first_image = F.struct(F.lit(None).cast("bigint").alias("change_seq"), F.col("_original").alias("EC_Piece"))
-    with_original = (prev.join(originals, (F.col("EC_No") == F.col("_no")) & F.col("_prev").isNull(), "left")
-                     .withColumn("_prev", F.when(F.col("_prev").isNotNull(), F.col("_prev"))
-                                 .when(F.col("_no").isNotNull(), first_image)))
-    return (with_original.where(F.col("_prev").isNotNull()
-                                & ~F.col("EC_Piece").eqNullSafe(F.col("_prev.EC_Piece")))
-            .select("EC_No", "change_seq", F.col("_prev.EC_Piece").alias("from_piece"),
-                    F.col("EC_Piece").alias("to_piece")))
+    originals = ledger_entries.select(F.col("EC_No").alias("_no"), F.struct("EC_Piece").alias("_original")).distinct()
+    earlier = F.when(F.col("_prev").isNotNull(), F.struct("_prev.EC_Piece")).otherwise(F.col("_original"))
+    return (prev.join(originals, (F.col("EC_No") == F.col("_no")) & F.col("_prev").isNull(), "left")
+            .withColumn("_earlier", earlier)
+            .where(F.col("_earlier").isNotNull() & ~F.col("_now.EC_Piece").eqNullSafe(F.col("_earlier.EC_Piece")))
+            .select("EC_No", F.col("_now.change_seq").alias("change_seq"), F.col("_earlier.EC_Piece").alias("from_piece"),
+                    F.col("_now.EC_Piece").alias("to_piece")))
 
 
 def change_lag(feed: DataFrame, entity: Entity, late_after_seconds: int = 3600, ranges: int | None = None) -> DataFrame:

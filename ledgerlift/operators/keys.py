@@ -42,7 +42,10 @@ def assign_ids(rows: DataFrame, start_after: DataFrame, buckets: int | None = No
     columns = rows.columns
     order = [F.col(c).asc_nulls_first() for c in columns]
     distinct_rows = (rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-                     .withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(n))))
+                     # Never null, which Spark can only tell from the coalesce: both readers of these rows
+                     # then have the same plan and share one scan and shuffle.
+                     .withColumn("_bucket", F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(n)),
+                                                       F.lit(0).cast("bigint"))))
     before = F.coalesce(F.sum("_copies").over(
         Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = distinct_rows.withColumn("_before", before.cast("bigint"))

@@ -358,3 +358,22 @@ def settlement_progress(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
         (due - settled).cast("decimal(26,2)").alias("open_total"),
         F.when(due != 0, F.round(settled.cast("double") / due.cast("double"), 4)).alias("settled_share"),
         F.coalesce((F.col("_n") > 0) & (F.col("_paid") == F.col("_n")), F.lit(False)).alias("fully_settled"))
+
+
+def payment_behaviour(entries: DataFrame, overdue_after: int = 30) -> DataFrame:
+    """Per customer: number, amount and lateness of the due dates paid so far (days, negative when early).
+
+    Entries are reduced to their due-date model first, which also collapses copies. The median is exact;
+    Spark keeps one count per distinct number of days for it, not the rows.
+    """
+    paid = map_due_dates(entries.where(elig.entry_eligible() & (F.col("EC_StatusRegle") == 1)))
+    late = F.datediff("date_regle", "due_date")
+    settled = (paid.where(F.col("date_regle").isNotNull())
+               .select("sage_ecriture_id", "customer_sage_id", "amount", late.alias("_late")).distinct())
+    return settled.groupBy("customer_sage_id").agg(
+        F.count(F.lit(1)).alias("paid_due_dates"),
+        F.sum("amount").cast("decimal(25,2)").alias("paid_amount"),
+        F.count_if(F.col("_late") > 0).alias("late_due_dates"),
+        F.count_if(F.col("_late") > overdue_after).alias("overdue_due_dates"),
+        F.avg("_late").alias("mean_days_late"),
+        F.median("_late").alias("median_days_late"))

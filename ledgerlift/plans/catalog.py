@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.plans import acknowledge, changes, delivery, loads, reports, staging
+from ledgerlift.plans import acknowledge, changes, delivery, history, loads, reports, staging
 from ledgerlift.streaming import acknowledgements, landing, sync, upserts
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -87,6 +87,11 @@ JOBS: dict[str, Job] = {
     "receivables_aging": reports.receivables_aging,
     "credit_exposure": reports.credit_exposure,
     "settlement_progress": reports.settlement_progress,
+    "cycle_history": history.cycle_history,
+    "delivery_ledger": history.delivery_ledger,
+    "stale_at_receiver": history.stale_at_receiver,
+    "payment_behaviour": history.payment_behaviour,
+    "source_history": history.source_history,
     "deliver_payloads": delivery.deliver_payloads,
     "sync_cycle": delivery.sync_cycle,
     "stream_customer_upserts": upserts.stream_customer_upserts,

@@ -70,8 +70,10 @@ def backfill_invoices(spark: SparkSession, root: str) -> DataFrame:
 def backfill_due_dates(spark: SparkSession, root: str) -> DataFrame:
     """Due-date backfill after the invoice backfill of the same run (its new invoices count)."""
     t = Tables(spark, root)
-    next_invoices = maintain.backfill_invoices(t.doc_headers, t.outbox_invoices)
-    return maintain.backfill_due_dates(t.ledger_entries, t.outbox_due_dates, next_invoices)
+    # Staged invoices and candidates together are the invoices staged afterwards; only their keys matter here.
+    invoice_keys = (t.outbox_invoices.select("sage_id")
+                    .unionByName(maintain.invoice_candidates(t.doc_headers).select("sage_id")))
+    return maintain.backfill_due_dates(t.ledger_entries, t.outbox_due_dates, invoice_keys)
 
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:

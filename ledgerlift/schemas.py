@@ -132,6 +132,18 @@ RECEIVER_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+CYCLE_STEPS = T.StructType([
+    T.StructField("step_id", T.LongType()),
+    T.StructField("cycle_id", T.LongType()),
+    T.StructField("step", T.StringType()),
+    T.StructField("logged_at", T.TimestampNTZType()),
+    T.StructField("customers_pending", T.IntegerType()),
+    T.StructField("invoices_pending", T.IntegerType()),
+    T.StructField("due_dates_pending", T.IntegerType()),
+    T.StructField("response_id", T.LongType()),
+    T.StructField("sent_keys", T.ArrayType(T.StringType())),
+])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
     "doc_headers": DOC_HEADERS,
@@ -143,6 +155,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "outbox_invoices": OUTBOX_INVOICES,
     "outbox_due_dates": OUTBOX_DUE_DATES,
     "receiver_responses": RECEIVER_RESPONSES,
+    "cycle_steps": CYCLE_STEPS,
 }
 
 DUE_DATE_ITEM = T.StructType([

@@ -50,23 +50,20 @@ def nest_due_dates(invoices: DataFrame, due_dates: DataFrame) -> DataFrame:
 def next_invoice_batch(invoices: DataFrame, due_dates: DataFrame, limit: int | None = DEFAULT_BATCH) -> DataFrame:
     """Newest pending invoices that have a pending due date, each with those due dates nested.
 
-    For the whole backlog (``limit=None``) the inner join with the per-key lists is both
-    the ``EXISTS`` test and the nesting. For a batch, the ``limit`` newest candidates are
-    picked first (semi-join and top-k, kept as at most ``limit`` local rows), and only
-    their due dates are read and nested: the keys become an ``IN`` filter on the scan.
+    For the whole backlog (``limit=None``) the join with the per-key lists is both the existence test
+    and the nesting. For a batch the newest candidates are picked first (semi-join and top-k) and only
+    their due dates are nested. Nothing passes through the driver, whatever the ``limit``.
     """
-    pending = invoices.where(is_pending()).select("id", *INVOICE_FIELDS)
     order = [F.col("invoice_date").desc(), F.col("sage_id").asc(), F.col("id").asc()]
-    if limit is None:
-        lists = due_date_lists(due_dates)
-        candidates = pending
-    else:
-        pending_keys = due_dates.where(is_pending()).select(F.col("invoice_sage_id").alias("_pending_key"))
-        candidates = pinned(pending.join(pending_keys, F.col("sage_id") == F.col("_pending_key"), "left_semi")
-                            .orderBy(*order).limit(limit))
-        keys = sorted({r.sage_id for r in candidates.select("sage_id").collect()})
-        lists = due_date_lists(due_dates.where(F.col("invoice_sage_id").isin(keys)))
-    batch = candidates.join(lists, F.col("sage_id") == F.col("_invoice_key"), "inner").select(
+    waiting = due_dates.where(is_pending())
+    candidates = invoices.where(is_pending()).select("id", *INVOICE_FIELDS)
+    if limit is not None:
+        keys = waiting.select(F.col("invoice_sage_id").alias("_pending_key"))
+        candidates = (candidates.join(keys, F.col("sage_id") == F.col("_pending_key"), "left_semi")
+                      .orderBy(*order).limit(limit))
+        waiting = waiting.join(candidates.select(F.col("sage_id").alias("_picked")),
+                               F.col("invoice_sage_id") == F.col("_picked"), "left_semi")
+    batch = candidates.join(due_date_lists(waiting), F.col("sage_id") == F.col("_invoice_key"), "inner").select(
         "id", *INVOICE_FIELDS, F.col("due_dates").cast(DUE_DATE_LIST).alias("due_dates"))
     return batch if limit is None else batch.orderBy(*order)
 

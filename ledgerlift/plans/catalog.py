@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.plans import acknowledge, changes, delivery, history, loads, reports, staging
+from ledgerlift.plans import acknowledge, changes, delivery, history, lifecycle, loads, reports, staging
 from ledgerlift.streaming import acknowledgements, landing, sync, upserts
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -92,6 +92,7 @@ JOBS: dict[str, Job] = {
     "stale_at_receiver": history.stale_at_receiver,
     "payment_behaviour": history.payment_behaviour,
     "source_history": history.source_history,
+    "outbox_lifecycle": lifecycle.outbox_lifecycle,
     "deliver_payloads": delivery.deliver_payloads,
     "sync_cycle": delivery.sync_cycle,
     "stream_customer_upserts": upserts.stream_customer_upserts,

@@ -14,7 +14,7 @@ from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, OUTBOX_TABLES, TA
 from ledgerlift.session import new_run_folder
 from ledgerlift.sources.delivery import FileDropTransport, deliver
 from ledgerlift.sources.store import OutboxStore
-from ledgerlift.sources.tables import Tables
+from ledgerlift.sources.tables import Tables, qualified
 
 
 LOG = logging.getLogger("ledgerlift.delivery")
@@ -76,9 +76,19 @@ def _customer_docs(customers: DataFrame, limit: int | None) -> DataFrame:
     return batch.select("id", "sage_id", payloads._json(F.struct(*payloads.CUSTOMER_FIELDS)).alias("payload"))
 
 
-def _invoice_docs(invoices: DataFrame, due_dates: DataFrame, limit: int | None) -> tuple[DataFrame, DataFrame]:
-    batch = payloads.next_invoice_batch(invoices, due_dates, limit)
-    return batch, batch.select("id", "sage_id", payloads.invoice_document(batch).alias("payload"))
+def _invoice_docs(batch: DataFrame) -> DataFrame:
+    return batch.select("id", "sage_id", payloads.invoice_document(batch).alias("payload"))
+
+
+def check_before_sending(batch: DataFrame) -> dict[str, int]:
+    """Counts of ``check_totals``, with a warning for each invoice that disagrees with its due dates."""
+    totals = payloads.check_totals(batch)
+    counts = payloads.mismatch_count(totals).first().asDict()
+    if counts["flagged"]:
+        for row in totals.where("flagged").toLocalIterator():
+            LOG.warning("Invoice %s: total %s, pending due dates %s; sending anyway",
+                        row.sage_id, row.total_amount, row.due_total)
+    return counts
 
 
 def deliver_payloads(spark: SparkSession, root: str, transport=None, run_root: str | None = None,
@@ -88,11 +98,11 @@ def deliver_payloads(spark: SparkSession, root: str, transport=None, run_root: s
     Without a transport the requests are dropped as files under the run folder.
     """
     folder = run_root or new_run_folder(spark, "deliver_payloads")
-    transport = transport or FileDropTransport(f"{folder}/outbound")
+    transport = transport or FileDropTransport(qualified(spark, f"{folder}/outbound"))
     t = Tables(spark, root)
     sent_c = deliver(_customer_docs(t.outbox_customers, None), "customers", CUSTOMERS.endpoint, transport,
                      f"{folder}/responses/customers", chunk, run_key=folder)
-    _, docs = _invoice_docs(t.outbox_invoices, t.outbox_due_dates, None)
+    docs = _invoice_docs(payloads.next_invoice_batch(t.outbox_invoices, t.outbox_due_dates, None))
     sent_i = deliver(docs, "invoices", INVOICES.endpoint, transport, f"{folder}/responses/invoices", chunk,
                      run_key=folder)
     return sent_c.unionByName(sent_i)
@@ -149,13 +159,11 @@ def run_cycle(spark: SparkSession, store: OutboxStore, transport, limit: int | N
             LOG.exception("Customers could not be delivered; going on with invoices")
             failed = error
     if before["invoices_pending"]:
-        batch, docs = _invoice_docs(invoices, due_dates, limit)
-        totals = payloads.check_totals(batch)
-        checked = payloads.mismatch_count(totals).first().asDict()
-        if checked["flagged"]:
-            LOG.warning("%d of %d invoices in this batch disagree with their pending due dates; sending anyway",
-                        checked["flagged"], checked["checked"])
-        answers.append(deliver(docs, "invoices", INVOICES.endpoint, transport, f"{work}/responses/invoices", run_key=work))
+        # Written once: the check and the requests use the same rows.
+        payloads.next_invoice_batch(invoices, due_dates, limit).write.mode("overwrite").parquet(f"{work}/invoices")
+        batch = spark.read.parquet(f"{work}/invoices")
+        checked = check_before_sending(batch)
+        answers.append(deliver(_invoice_docs(batch), "invoices", INVOICES.endpoint, transport, f"{work}/responses/invoices", run_key=work))
         marked |= _acknowledge(spark, store, answers[-1], "invoices", (INVOICES.table, DUE_DATES.table), v + 1, purge, clock)
     if failed is not None:
         raise failed
@@ -215,5 +223,5 @@ def sync_cycle(spark: SparkSession, root: str, transport=None, limit: int | None
     """
     store = OutboxStore(spark, store_root or new_run_folder(spark, "sync_cycle"))
     seed_outbox(spark, root, store)
-    transport = transport or FileDropTransport(f"{store.root}/outbound")
+    transport = transport or FileDropTransport(qualified(spark, f"{store.root}/outbound"))
     return spark.createDataFrame([run_cycle(spark, store, transport, limit, purge)], CYCLE_DDL)

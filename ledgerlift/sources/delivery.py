@@ -52,7 +52,8 @@ class FileDropTransport:
 
     The file name is derived from the request id, so a retried task overwrites its own
     file. Nothing is acknowledged here (status 202, no body); the receiver's answers
-    come back later as responses.
+    come back later as responses. Executors open the folder themselves, so name its file system
+    (``sources.tables.qualified``); a bare path is local to each executor.
     """
 
     def __init__(self, folder: str):

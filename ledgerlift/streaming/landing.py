@@ -1,13 +1,14 @@
 """Land the three change feeds once per change, dropping redeliveries.
 
 Each micro-batch collapses its own copies and writes them to the partition of its
-batch id (overwriting only that partition, so a replay is harmless). The landed view
-collapses across partitions: earliest arrival and total copies per change. Work per
-batch is proportional to the batch, not to the history.
+batch id (overwriting only that partition, so a replay is harmless). Once all files
+are landed, copies from different batches are merged into the written table: earliest
+arrival and total copies per change.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +63,11 @@ def stream_landing(spark: SparkSession, root: str, target: str, checkpoint: str,
 
 def dedup_change_feeds(spark: SparkSession, root: str, run_root: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the three feeds in ``root`` to the landed table and return its collapsed view."""
+    """Stream the three feeds in ``root`` to the landing folder, then write and return them once per change."""
     folder = run_root or new_run_folder(spark, "dedup_change_feeds")
     target, checkpoint = f"{folder}/landed", f"{folder}/_checkpoint"
     stream_landing(spark, root, target, checkpoint, max_files_per_trigger).awaitTermination()
-    return landed(spark, target).select("entity", "change_seq", "source_key", "change_ts", "change_op",
-                                        "first_captured_at", "copies")
+    merged = f"{folder}/changes-{uuid.uuid4().hex[:12]}"
+    landed(spark, target).select("entity", "change_seq", "source_key", "change_ts", "change_op",
+                                 "first_captured_at", "copies").write.parquet(merged)
+    return spark.read.parquet(merged)

@@ -19,7 +19,7 @@ from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, TABLE_SCHEMAS
 from ledgerlift.session import new_run_folder
 from ledgerlift.sources.delivery import FileDropTransport
 from ledgerlift.sources.store import OutboxStore
-from ledgerlift.sources.tables import path_exists, read_stream
+from ledgerlift.sources.tables import path_exists, qualified, read_stream
 
 
 def merge_new_changes(spark: SparkSession, store: OutboxStore, arrived: dict[str, DataFrame], version: int) -> bool:
@@ -96,7 +96,7 @@ def stream_sync(spark: SparkSession, root: str, transport=None, interval: str =
     """Run the loop over the outbox tables of ``root`` for ``cycles`` cycles, then stop; their reports."""
     store = OutboxStore(spark, store_root or new_run_folder(spark, "stream_sync"))
     seed_outbox(spark, root, store)
-    transport = transport or FileDropTransport(f"{store.root}/outbound")
+    transport = transport or FileDropTransport(qualified(spark, f"{store.root}/outbound"))
     query = stream_sync_query(spark, store, transport, interval, cycles=cycles, feed_root=feed_root)
     reports = f"{store.root}/cycle_reports"
     try:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -41,3 +42,14 @@ def test_scan_reads_only_needed_columns(spark):
 def test_latest_change_pick_combines_before_the_shuffle(spark):
     text = plan_text(JOBS["latest_account_changes"](spark, data_dir("sf0.001")))
     assert "partial_max_by" in text
+
+
+@pytest.mark.parametrize("name, table", [("backfill_customers", "accounts"), ("moved_due_dates", "entry_changes"),
+                                         ("noop_changes", "account_changes")])
+def test_each_source_is_scanned_once(spark, name, table):
+    df = JOBS[name](spark, data_dir("sf0.001"))
+    df.collect()  # the final adaptive plan shows which shuffles were reused
+    text = plan_text(df)
+    scans = re.findall(r"Scan parquet\s+\((\d+)\)", text.split("== Initial Plan ==")[0])
+    locations = [re.search(rf"^\({n}\) Scan parquet.*?^Location: (.*?)$", text, re.M | re.S).group(1) for n in scans]
+    assert len([at for at in locations if f"/{table}.parquet" in at]) == 1

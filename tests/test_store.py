@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
-from ledgerlift.plans import acknowledge, delivery, loads
+from ledgerlift.plans import acknowledge, delivery, lifecycle, loads
 from ledgerlift.schemas import OUTBOX_TABLES, TABLE_SCHEMAS
 from ledgerlift.sources.store import OutboxStore
 from ledgerlift.sources.tables import Tables
@@ -73,3 +73,18 @@ def test_jobs_on_one_store_keep_each_others_work(spark, tmp_path):
     again = store.read(OUTBOX_TABLES[0], TABLE_SCHEMAS[OUTBOX_TABLES[0]])
     assert again.count() == again.select("id").distinct().count()
     assert all(store.high_water(n) >= issued[n] for n in OUTBOX_TABLES)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_lifecycle_steps_follow_from_each_other(spark, tmp_path, scale):
+    root, store = data_dir(scale), OutboxStore(spark, str(tmp_path / "store"))
+    steps = lifecycle.outbox_lifecycle(spark, root, store_root=store.root).collect()
+    total = {t: getattr(Tables(spark, root), t).count() for t in OUTBOX_TABLES}
+    for row in steps:
+        table = f"outbox_{row.entity}"
+        total[table] += row.rows_added - row.rows_removed
+        assert row.rows_total == total[table] and 0 <= row.rows_pending <= row.rows_total
+    assert [r.step for r in steps[::3]] == ["backfill", "changes", "acknowledge", "purge", "refill"]
+    for table in OUTBOX_TABLES:
+        now = store.read(table, TABLE_SCHEMAS[table])
+        assert now.count() == total[table] == now.select("id").distinct().count()

@@ -36,7 +36,7 @@ def test_previous_row_matches_brute_force(spark, rows, ranges):
     # A hot key dominates half the rows, as a large account does in the feeds.
     rows = rows + [("hot", 10**13 + i, str(i)) for i in range(len(rows))]
     df = spark.createDataFrame(rows, "k string, seq bigint, v string")
-    got = {(r.k, r.seq): (None if r._prev is None else (r._prev.seq, r._prev.v))
+    got = {(r.k, r._now.seq): (None if r._prev is None else (r._prev.seq, r._prev.v))
            for r in with_previous(df, "k", "seq", ["v"], ranges=ranges).collect()}
     assert got == brute_previous(rows)
 

@@ -90,18 +90,23 @@ def invoice_payloads(invoices: DataFrame, due_dates: DataFrame, limit: int | Non
     return batch.select("id", "sage_id", invoice_document(batch).alias("payload"))
 
 
-def check_totals(batch: DataFrame) -> DataFrame:
-    """Exact sum of each invoice's nested amounts against its total; |gap| > 0.01 is flagged.
+def with_totals(batch: DataFrame) -> DataFrame:
+    """``batch`` with the exact sum of each invoice's nested amounts and its gap; |gap| > 0.01 is flagged.
 
     The lambda casts back to the accumulator's decimal type so the fold stays exact.
     """
     due_total = F.aggregate("due_dates", F.lit(0).cast(SUM_TYPE),
                             lambda acc, x: (acc + x["amount"]).cast(SUM_TYPE))
-    return (batch.select("id", "sage_id", "total_amount", due_total.alias("due_total"))
+    return (batch.withColumn("due_total", due_total)
             .withColumn("gap", (F.col("total_amount") - F.col("due_total")).cast("decimal(26,2)"))
             .withColumn("flagged", F.abs(F.col("gap")) > F.lit(0.01).cast("decimal(3,2)")))
 
 
+def check_totals(batch: DataFrame) -> DataFrame:
+    """Each invoice's total against its nested due dates."""
+    return with_totals(batch).select("id", "sage_id", "total_amount", "due_total", "gap", "flagged")
+
+
 def mismatch_count(checked: DataFrame) -> DataFrame:
     return checked.agg(F.count(F.lit(1)).alias("checked"), F.count_if("flagged").alias("flagged"))
 

@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.plans import acknowledge, changes, delivery, history, lifecycle, loads, reports, staging
+from ledgerlift.plans import acknowledge, changes, delivery, drain, history, lifecycle, loads, reports, resync, staging
 from ledgerlift.streaming import acknowledgements, landing, sync, upserts
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -93,6 +93,8 @@ JOBS: dict[str, Job] = {
     "payment_behaviour": history.payment_behaviour,
     "source_history": history.source_history,
     "outbox_lifecycle": lifecycle.outbox_lifecycle,
+    "resync_outbox": resync.resync_outbox,
+    "drain_backlog": drain.drain_backlog,
     "deliver_payloads": delivery.deliver_payloads,
     "sync_cycle": delivery.sync_cycle,
     "stream_customer_upserts": upserts.stream_customer_upserts,

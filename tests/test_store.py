@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
-from ledgerlift.plans import acknowledge, delivery, lifecycle, loads
+from ledgerlift.plans import acknowledge, delivery, drain, lifecycle, loads, resync
 from ledgerlift.schemas import OUTBOX_TABLES, TABLE_SCHEMAS
 from ledgerlift.sources.store import OutboxStore
 from ledgerlift.sources.tables import Tables
@@ -88,3 +88,35 @@ def test_lifecycle_steps_follow_from_each_other(spark, tmp_path, scale):
     for table in OUTBOX_TABLES:
         now = store.read(table, TABLE_SCHEMAS[table])
         assert now.count() == total[table] == now.select("id").distinct().count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_resynced_outbox_agrees_with_the_extracts(spark, tmp_path, scale):
+    root, store = data_dir(scale), OutboxStore(spark, str(tmp_path / "store"))
+    first = resync.resync_outbox(spark, root, store_root=store.root).collect()
+    assert {"refreshed", "added"} <= {r.action for r in first}
+    version = store.version()
+    again = resync.resync_outbox(spark, root, store_root=store.root).collect()
+    assert sorted(again) == sorted(r for r in first if r.action == "quarantined")
+    assert store.version() == version  # nothing left to write
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_drained_backlog_leaves_only_what_was_rejected(spark, tmp_path, scale):
+    root, store = data_dir(scale), OutboxStore(spark, str(tmp_path / "store"))
+    first = drain.drain_backlog(spark, root, store_root=store.root).collect()
+    assert {r.entity for r in first} == {"customers", "invoices"}
+    again = drain.drain_backlog(spark, root, store_root=store.root).collect()
+    assert sorted((r.entity, r.id) for r in again) == sorted((r.entity, r.id) for r in first if r.synced is not True)
+
+
+def test_invoices_are_delivered_although_customers_fail(spark, tmp_path, monkeypatch):
+    root, store = data_dir("sf0.001"), OutboxStore(spark, str(tmp_path / "store"))
+
+    def fail(*_):
+        raise RuntimeError("no customers today")
+
+    monkeypatch.setattr(drain, "_customers", fail)
+    with pytest.raises(RuntimeError, match="no customers today"):
+        drain.drain_backlog(spark, root, store_root=store.root)
+    assert store.latest()["note"] == "drained invoices"

@@ -25,8 +25,9 @@ from ledgerlift.llm.storage import stored
 SHINGLE_WORDS = 5
 PERCENT = 85
 HALVES, HALF_HASHES = 12, 3
-# Members of a family of candidates that are compared in one task; larger families are split.
-FAMILY_BLOCK = 4096
+# Members of a family of candidates that are compared in one task; larger families are split into blocks,
+# which all meet about SHARED_MEMBERS of the family.
+FAMILY_BLOCK, SHARED_MEMBERS = 4096, 64
 MARKS = "doc_id long, n_shingles long, set_key binary, halves array<long>"
 # Lower case for A-Z, and one kind of space for all six.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
@@ -125,22 +126,19 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     return keys.join(buckets, "key").where("node > b").select(F.col("node").alias("a"), "b").distinct()
 
 
-def similar_pairs(nodes: list[int], sets: list[np.ndarray], keys: np.ndarray, blocks: list[int]) -> list[tuple[int, int]]:
+def similar_pairs(nodes: list[int], sets: list[np.ndarray], keys: np.ndarray, known: list[int]) -> list[tuple[int, int]]:
     """Links that connect what is similar enough: a spanning forest, not all pairs.
 
-    Only sets that share a table bucket and aren't connected yet are compared. With two blocks, only
-    pairs between them are.
+    Only sets that share a table bucket and aren't connected yet are compared; those with the same
+    number in ``known`` are connected from the start.
     """
-    root, links = np.arange(len(nodes)), []
-    sizes, block = np.array([len(s) for s in sets]), np.array(blocks)
-    between = len(set(blocks)) > 1
+    root, links = np.unique(known, return_inverse=True)[1], []
+    sizes = np.array([len(s) for s in sets])
     for i in range(len(nodes) - 1):
         rest = slice(i + 1, None)
         alike = keys[rest] == keys[i]
         fits = alike[:, :HALVES].any(axis=1) & alike[:, HALVES:].any(axis=1) & (root[rest] != root[i])
         fits &= (100 * np.minimum(sizes[rest], sizes[i]) >= PERCENT * np.maximum(sizes[rest], sizes[i]))
-        if between:
-            fits &= block[rest] != block[i]
         others = np.flatnonzero(fits) + i + 1
         if not len(others):
             continue
@@ -153,27 +151,57 @@ def similar_pairs(nodes: list[int], sets: list[np.ndarray], keys: np.ndarray, bl
     return links
 
 
-def confirmed_links(docs: DataFrame, families: DataFrame) -> DataFrame:
-    """Links ``a``-``b`` between documents of a family whose full sets are similar enough.
+def compared(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Links ``a``-``b`` between members that meet, by their full sets.
 
-    A family too large for one task is dealt into blocks, and each pair of blocks is compared by itself.
+    ``members`` has ``doc_id``, ``family``, ``known`` and ``meets``, the numbers of the family's tasks that it takes part in.
     """
-    blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / FAMILY_BLOCK).cast("int").alias("blocks"))
-    members = families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     # The texts meet their families by a sort-merge join at every size: the ids grow with the corpus.
     texts = docs.select("doc_id", "text").hint("merge")
-    sets = mark_documents(texts.join(members, "doc_id"), ("family", "blocks", "block"), with_sets=True)
-    dealt = sets.where("n_shingles > 0").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
-        {"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    sets = mark_documents(texts.join(members, "doc_id"), ("family", "known", "meets"), with_sets=True)
 
     def compare(table: pa.Table) -> pa.Table:
         keys = table.column("halves").combine_chunks().flatten().to_numpy().reshape(-1, 2 * HALVES)
         pairs = similar_pairs(table.column("doc_id").to_pylist(), [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()],
-                              keys, table.column("block").to_pylist())
+                              keys, table.column("known").to_pylist())
         return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
 
-    return (dealt.select("family", "first", "second", "doc_id", "halves", "shingles", "block")
-            .groupBy("family", "first", "second").applyInArrow(compare, "a long, b long"))
+    return (sets.where("n_shingles > 0").select("family", F.explode("meets").alias("task"), "doc_id", "known", "halves", "shingles")
+            .groupBy("family", "task").applyInArrow(compare, "a long, b long"))
+
+
+def confirmed_links(docs: DataFrame, families: DataFrame) -> DataFrame:
+    """Links ``a``-``b`` that connect the documents of a family whose full sets are similar enough.
+
+    A family too large for one task is dealt into blocks. Each block is compared in itself and with the
+    members that all blocks share, which connects most copies of one text. Only the documents left outside
+    the family's largest group then meet all other blocks.
+    """
+    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("size"))
+    members = families.join(sizes.withColumn("blocks", F.ceil(F.col("size") / FAMILY_BLOCK).cast("int")), "family").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    shared = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("size")) < SHARED_MEMBERS)
+    links = stored(compared(docs, members.select(
+        "doc_id", "family", F.col("doc_id").alias("known"), F.when(shared, every_block).otherwise(F.array("block")).alias("meets"))),
+        "similar-documents")
+    split = members.where("blocks > 1")
+    if split.isEmpty():
+        return links
+    groups = components(links).select(F.col("node").alias("doc_id"), "component")
+    split = stored(split.join(groups, "doc_id", "left").withColumn("known", F.coalesce("component", "doc_id")).drop("component"),
+                   "family-groups")
+    largest = (split.groupBy("family", "known").agg(F.count(F.lit(1)).alias("n")).groupBy("family")
+               .agg(F.max_by("known", F.struct("n", "known")).alias("largest")))
+    split = split.join(largest, "family").withColumn("outside", F.col("known") != F.col("largest"))
+    parts = (split.groupBy("family").agg(F.ceil(F.count_if("outside") / FAMILY_BLOCK).cast("int").alias("parts"))
+             .where("parts > 0"))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("parts")).cast("int")
+    at_home = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p * F.col("blocks") + F.col("block"))
+    visits = F.transform(every_block, lambda block: part * F.col("blocks") + block)
+    rest = compared(docs, split.join(parts, "family").select(
+        "doc_id", "family", "known", F.when(F.col("outside"), F.array_union(at_home, visits)).otherwise(at_home).alias("meets")))
+    return links.unionByName(stored(rest, "similar-documents"))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -187,7 +215,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sets = stored(marks.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("halves").alias("halves")),
                   "distinct-sets")
     families = components(candidate_links(sets)).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    found = components(stored(confirmed_links(docs, stored(families, "candidate-families")), "similar-documents"))
+    found = components(confirmed_links(docs, stored(families, "candidate-families")))
     return (marks.join(sets.select("set_key", "node"), "set_key", "left").join(found, "node", "left")
             .withColumn("component_id", F.coalesce("component", "node", "doc_id"))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))

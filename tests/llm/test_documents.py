@@ -65,18 +65,35 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_copies(docs, empty):
-    sets = [shingles(t) for t in TEXTS]
-    group = list(range(len(TEXTS)))
-    for a in group[:]:
+def near_groups(texts):
+    """Per text the size of its set and the first text that it is connected with."""
+    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+    for a in range(len(texts)):
         for b in range(a):
             if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) > 0:
                 group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
-    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(docs).collect()}
-    assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(TEXTS))}
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
+
+
+def test_near_copies(docs, empty):
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(docs).collect()} == near_groups(TEXTS)
     assert near_copies(empty).count() == 0
 
 
+def test_near_copies_in_families_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("ledgerlift.llm.near_copies.FAMILY_BLOCK", 5)
+    monkeypatch.setattr("ledgerlift.llm.near_copies.SHARED_MEMBERS", 1)
+    words = LONG.split()
+    # Two chains, in which only close neighbours are alike, and copies of one text with a word changed.
+    texts = [" ".join(words[start + 3 * i:start + 3 * i + 120]) for start in (0, 500) for i in range(20)]
+    texts += [" ".join([*words[900:900 + 5 * i], "other", *words[901 + 5 * i:1100]]) for i in range(30)]
+    random.Random(3).shuffle(texts)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = near_groups(texts)
+    assert sum(kept for _, _, kept in expected.values()) == 3
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(table).collect()} == expected
+
+
 def test_languages_of_held_out_texts(spark, docs, empty):
     syllables = {"aa": "lo mi ra te", "bb": "chk zwo rft pü"}
     rows = [(i, "".join(random.choice(s.split()) + random.choice(["", " "]) for _ in range(80)), lang)

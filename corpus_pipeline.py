@@ -19,6 +19,8 @@ from ledgerlift.llm.packing import pack_documents
 from ledgerlift.llm.storage import stored
 
 SEQUENCE_TOKENS = 2048
+# Shingles that two documents share at least if only one of them is to stay.
+NEAR_COPY_PERCENT = 80
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,7 +38,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id stays."""
-    dropped = near_copies(docs).where(~F.col("kept")).select("doc_id")
+    dropped = near_copies(docs, NEAR_COPY_PERCENT).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

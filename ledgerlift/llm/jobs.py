@@ -71,7 +71,7 @@ def document_credentials(spark: SparkSession, root: str) -> DataFrame:
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nearly all of their shingles, and the one that stays."""
-    return near_copies(_table(spark, root, "documents"))
+    return near_copies(_table(spark, root, "documents"), percent=85)
 
 
 def whole_numbers(vector: str) -> Column:

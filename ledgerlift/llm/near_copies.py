@@ -1,9 +1,10 @@
-"""Near copies: documents whose sets of five-word shingles are at least 85 percent alike.
+"""Near copies: documents whose sets of five-word shingles are alike by a given percentage, 85 if not said otherwise.
 
 Candidates come from MinHash tables with tensored keys. Two collections of ``HALVES`` half keys,
 each made of ``HALF_HASHES`` minimum hashes, give HALVES * HALVES tables, so the number of hashes is
 about the square root of what separate tables would take. A pair with a similarity of exactly 0.85 is
-missed with a probability of 2 in 100,000. Every candidate is confirmed on the full sets.
+missed with a probability of 2 in 100,000, one of exactly 0.80 with 4 in 10,000. Every candidate is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -126,7 +127,8 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     return keys.join(buckets, "key").where("node > b").select(F.col("node").alias("a"), "b").distinct()
 
 
-def similar_pairs(nodes: list[int], sets: list[np.ndarray], keys: np.ndarray, known: list[int]) -> list[tuple[int, int]]:
+def similar_pairs(nodes: list[int], sets: list[np.ndarray], keys: np.ndarray, known: list[int],
+                  percent: int) -> list[tuple[int, int]]:
     """Links that connect what is similar enough: a spanning forest, not all pairs.
 
     Only sets that share a table bucket and aren't connected yet are compared; those with the same
@@ -138,20 +140,20 @@ def similar_pairs(nodes: list[int], sets: list[np.ndarray], keys: np.ndarray, kn
         rest = slice(i + 1, None)
         alike = keys[rest] == keys[i]
         fits = alike[:, :HALVES].any(axis=1) & alike[:, HALVES:].any(axis=1) & (root[rest] != root[i])
-        fits &= (100 * np.minimum(sizes[rest], sizes[i]) >= PERCENT * np.maximum(sizes[rest], sizes[i]))
+        fits &= (100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i]))
         others = np.flatnonzero(fits) + i + 1
         if not len(others):
             continue
         found = np.concatenate([sets[j] for j in others])
         place = np.minimum(np.searchsorted(sets[i], found), sizes[i] - 1)
         common = np.add.reduceat(sets[i][place] == found, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-        for j in others[100 * common >= PERCENT * (sizes[others] + sizes[i] - common)]:
+        for j in others[100 * common >= percent * (sizes[others] + sizes[i] - common)]:
             links.append((nodes[i], nodes[j]))
             root[root == root[j]] = root[i]
     return links
 
 
-def compared(docs: DataFrame, members: DataFrame) -> DataFrame:
+def compared(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links ``a``-``b`` between members that meet, by their full sets.
 
     ``members`` has ``doc_id``, ``family``, ``known`` and ``meets``, the numbers of the family's tasks that it takes part in.
@@ -163,14 +165,14 @@ def compared(docs: DataFrame, members: DataFrame) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         keys = table.column("halves").combine_chunks().flatten().to_numpy().reshape(-1, 2 * HALVES)
         pairs = similar_pairs(table.column("doc_id").to_pylist(), [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()],
-                              keys, table.column("known").to_pylist())
+                              keys, table.column("known").to_pylist(), percent)
         return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
 
     return (sets.where("n_shingles > 0").select("family", F.explode("meets").alias("task"), "doc_id", "known", "halves", "shingles")
             .groupBy("family", "task").applyInArrow(compare, "a long, b long"))
 
 
-def confirmed_links(docs: DataFrame, families: DataFrame) -> DataFrame:
+def confirmed_links(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Links ``a``-``b`` that connect the documents of a family whose full sets are similar enough.
 
     A family too large for one task is dealt into blocks. Each block is compared in itself and with the
@@ -183,7 +185,7 @@ def confirmed_links(docs: DataFrame, families: DataFrame) -> DataFrame:
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     shared = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("size")) < SHARED_MEMBERS)
     links = stored(compared(docs, members.select(
-        "doc_id", "family", F.col("doc_id").alias("known"), F.when(shared, every_block).otherwise(F.array("block")).alias("meets"))),
+        "doc_id", "family", F.col("doc_id").alias("known"), F.when(shared, every_block).otherwise(F.array("block")).alias("meets")), percent),
         "similar-documents")
     split = members.where("blocks > 1")
     if split.isEmpty():
@@ -200,14 +202,15 @@ def confirmed_links(docs: DataFrame, families: DataFrame) -> DataFrame:
     at_home = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p * F.col("blocks") + F.col("block"))
     visits = F.transform(every_block, lambda block: part * F.col("blocks") + block)
     rest = compared(docs, split.join(parts, "family").select(
-        "doc_id", "family", "known", F.when(F.col("outside"), F.array_union(at_home, visits)).otherwise(at_home).alias("meets")))
+        "doc_id", "family", "known", F.when(F.col("outside"), F.array_union(at_home, visits)).otherwise(at_home).alias("meets")), percent)
     return links.unionByName(stored(rest, "similar-documents"))
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` per document.
 
-    A component holds all documents that similar ones connect; the smallest doc_id in it is its id and
+    Documents are similar if ``percent`` of their joint shingles are in both. A component holds all documents
+    that similar ones connect; the smallest doc_id in it is its id and
     the document that stays. Texts that are null or without words are alike to nothing. doc_ids
     should be unique: rows that repeat one are taken as connected. An empty table gives no rows.
     """
@@ -215,7 +218,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sets = stored(marks.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("halves").alias("halves")),
                   "distinct-sets")
     families = components(candidate_links(sets)).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    found = components(confirmed_links(docs, stored(families, "candidate-families")))
+    found = components(confirmed_links(docs, stored(families, "candidate-families"), percent))
     return (marks.join(sets.select("set_key", "node"), "set_key", "left").join(found, "node", "left")
             .withColumn("component_id", F.coalesce("component", "node", "doc_id"))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))

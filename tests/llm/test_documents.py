@@ -18,7 +18,7 @@ from ledgerlift.llm.entropy import decode_block, decode_part, encode_block, freq
 from ledgerlift.llm.exact_copies import exact_copies
 from ledgerlift.llm.fuse_filter import build, contains
 from ledgerlift.llm.languages import fit_languages, identify_languages
-from ledgerlift.llm.near_copies import near_copies
+from ledgerlift.llm.near_copies import HALVES, half_keys, near_copies
 from ledgerlift.llm.packing import pack, pack_documents
 from ledgerlift.llm.token_files import read_tokens, write_tokens
 from ledgerlift.llm.word_table import decode_documents, encode_documents
@@ -94,6 +94,14 @@ def test_near_copies_in_families_of_many_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(table).collect()} == expected
 
 
+def test_few_pairs_share_no_table_at_80_percent():
+    # 90 shingles each, 80 of them in both.
+    drawn = np.random.default_rng(8).integers(0, 1 << 63, (10_000, 100), np.uint64)
+    keys = half_keys([np.sort(row[part]) for row in drawn for part in (slice(0, 90), slice(10, 100))])
+    alike = keys[::2] == keys[1::2]
+    assert np.sum(~(alike[:, :HALVES].any(axis=1) & alike[:, HALVES:].any(axis=1))) <= 12
+
+
 def test_languages_of_held_out_texts(spark, docs, empty):
     syllables = {"aa": "lo mi ra te", "bb": "chk zwo rft pü"}
     rows = [(i, "".join(random.choice(s.split()) + random.choice(["", " "]) for _ in range(80)), lang)

@@ -13,7 +13,7 @@ from ledgerlift.llm.credentials import mask_credentials
 from ledgerlift.llm.encoding import default_tokenizer
 from ledgerlift.llm.exact_copies import exact_copies
 from ledgerlift.llm.jobs import is_held_out
-from ledgerlift.llm.languages import UNKNOWN, fit_languages, identify_languages
+from ledgerlift.llm.languages import fit_languages, identify_languages
 from ledgerlift.llm.near_copies import near_copies
 from ledgerlift.llm.packing import pack_documents
 from ledgerlift.llm.storage import stored
@@ -24,10 +24,15 @@ NEAR_COPY_PERCENT = 80
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops texts in no language (null, or without a letter); fills in missing ``lang`` values."""
-    known = identify_languages(docs, fit_languages(docs.where(~is_held_out())))
-    return (known.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
-            .select(*docs.columns))
+    """Drops texts in no language (null, or without a letter); fills in missing ``lang`` values.
+
+    If no labelled text is there to learn from, missing values stay missing.
+    """
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = fit_languages(written.where(~is_held_out()))
+    if model is None:
+        return written
+    return identify_languages(written, model).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -19,3 +19,8 @@ def test_near_copies_from_80_percent_are_dropped(spark):
     # Of 96 shingles each, the second document shares 87 with the first (0.83), the third 83 with the fourth (0.76).
     docs = documents(spark, [(1, words(0, 100), "en"), (2, words(9, 109), "en"), (3, words(500, 600), "en"), (4, words(513, 613), "en")])
     assert sorted(r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()) == [1, 3, 4]
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = documents(spark, [(1, "some words", None), (2, None, None), (3, "12 + 34", None), (4, "é", None), (5, "", None)])
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.in_a_language(spark, docs, "").collect()) == [(1, None), (4, None)]

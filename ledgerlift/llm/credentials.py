@@ -55,11 +55,12 @@ def link_parts(scanned: DataFrame) -> DataFrame:
     """Spans of the weak parts that a strong part completes, per ``row`` of ``scanned``.
 
     An interval join: texts are cut into cells as wide as the scope, each strong part covers
-    its own cells and the ones beside them, and a weak part looks into the cell it starts in.
+    its own cells and the ones beside them, and a weak part looks into every cell from its start to its end.
     """
     strong = scanned.select("row", F.explode("strong").alias("by")).select(
         "row", "by", F.explode(F.sequence(F.floor(F.col("by.start") / SCOPE) - 1, F.floor(F.col("by.end") / SCOPE) + 1)).alias("cell"))
-    weak = scanned.select("row", F.explode("weak").alias("part")).withColumn("cell", F.floor(F.col("part.start") / SCOPE))
+    weak = scanned.select("row", F.explode("weak").alias("part")).select(
+        "row", "part", F.explode(F.sequence(F.floor(F.col("part.start") / SCOPE), F.floor(F.col("part.end") / SCOPE))).alias("cell"))
     fits = F.lit(False)
     for kind, partners in COMPLETED_BY.items():
         fits = fits | ((F.col("part.kind") == kind) & F.col("by.kind").isin(*partners))
@@ -67,7 +68,7 @@ def link_parts(scanned: DataFrame) -> DataFrame:
     apart = (F.col("part.end") <= F.col("by.start")) | (F.col("by.end") <= F.col("part.start"))
     return (weak.join(strong.withColumnsRenamed({"row": "strong_row", "cell": "strong_cell"}),
                       (F.col("row") == F.col("strong_row")) & (F.col("cell") == F.col("strong_cell")) & fits & near & apart, "left_semi")
-            .groupBy("row").agg(F.collect_list("part").alias("linked")))
+            .groupBy("row").agg(F.collect_set("part").alias("linked")))
 
 
 def find_credentials(docs: DataFrame, keep_text: bool = False) -> DataFrame:

@@ -129,6 +129,25 @@ def test_credentials(spark, empty):
     assert mask_credentials(empty).count() == 0
 
 
+def test_credentials_at_the_edge_of_the_scope(spark):
+    # Keys, identifiers and the password are made up for this test.
+    key, access = "aB3/" * 10, "AKIA" + "A1" * 8
+    texts, expected = [], []
+    for before in (0, 350, 390, 399):
+        for gap in (380, 399, 400, 401):
+            for first, second in ((key, access), (access, key)):
+                texts.append(" " * before + first + " " * gap + second)
+                spans = [("key" if part == key else "access", at, at + len(part))
+                         for part, at in ((first, before), (second, before + len(first) + gap))]
+                expected.append(",".join(f"{kind}:{a}:{b}" for kind, a, b in spans if kind == "access" or gap <= 400))
+    address = "https://x.example/" + "a/" * 441
+    texts.append(f"{address} and password: abcdefgh")
+    expected.append("endpoint:0:900,assign:905:923")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in find_credentials(docs).select("doc_id", span_text("spans").alias("spans")).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+
+
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_encoder_agrees_with_the_library(name):
     source = default_tokenizer(name)

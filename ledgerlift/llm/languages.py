@@ -31,12 +31,12 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_languages(labelled: DataFrame, most: int = TRAINING_TEXTS) -> LanguageModel | None:
     """Train on at most ``most`` rows of ``text`` and ``lang``, chosen by a hash of the text.
 
-    Rows without text or language are left out. Without any labelled row there is no model.
+    Copies of a text with the same language count once. Rows without text or language are left out. Without any labelled row there is no model.
     """
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1) + 1
     sample = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
               .select("lang", F.substring("text", start.cast("int"), F.lit(PASSAGE)).alias("text"), F.xxhash64("text").alias("order"))
-              .orderBy("order", "lang").limit(most).toArrow())
+              .distinct().orderBy("order", "lang").limit(most).toArrow())
     if not len(sample):
         return None
     labels = sorted(set(sample.column("lang").to_pylist()))

@@ -116,6 +116,13 @@ def test_languages_of_held_out_texts(spark, docs, empty):
     assert fit_languages(empty) is None and identify_languages(docs, None).where("lang_pred = 'und'").count() == len(TEXTS)
 
 
+def test_copies_do_not_fill_the_language_sample(spark):
+    texts = {"aa": "lo mi ra te " * 9, "bb": "chk zwo rft pü " * 9}
+    for lang, other in (("aa", "bb"), ("bb", "aa")):
+        table = spark.createDataFrame([(texts[lang], lang)] * 20 + [(texts[other], other)], "text string, lang string")
+        assert fit_languages(table, most=2).labels == ["aa", "bb"]
+
+
 def test_credentials(spark, empty):
     weak = "aB3/" * 10
     texts = ["token: token: abcdefgh", 'é😀 API_KEY = "abc123" ' + "f" * 24, f"AKIA{'A1' * 8} and {weak} at https://x.example", weak, None]

@@ -6,7 +6,9 @@ last return the columns of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlift.llm.credentials import mask_credentials
@@ -35,16 +37,38 @@ def in_a_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return identify_languages(written, model).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def first_of_each(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame], *order: Column) -> DataFrame:
+    """``docs`` with only the first row by ``order`` of each group.
+
+    ``grouped`` gives every ``doc_id`` a ``group``. If those of ``docs`` repeat, it gets row numbers instead.
+    """
+    unique = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
+    number = F.col("doc_id") if unique else F.monotonically_increasing_id()
+    rows = docs.select(number.alias("row"), F.struct(*order).alias("order"), F.struct(*docs.columns).alias("document"))
+    if not unique:
+        # Written once, so that every later read finds the same numbers.
+        rows = stored(rows, "numbered-documents")
+    groups = grouped(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "group")
+    members = stored(groups.join(rows.select("row", "order"), "row"), "document-groups")
+    first = members.groupBy("group").agg(F.min(F.struct("order", "row"))["row"].alias("row")).select("row")
+    # Written, so that its size is known: a short list is sent to the texts, which then need no shuffle.
+    dropped = stored(members.join(first, "row", "left_anti").select("row"), "dropped-rows")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
+
+
 def without_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of equal texts, only the longest original stays."""
-    dropped = exact_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Of equal texts, only the longest original stays, then the one with the smallest id.
+
+    Of a row that is repeated whole, one stays. Rows that share an id but not their text are separate documents.
+    """
+    return first_of_each(docs, lambda rows: exact_copies(rows).withColumnRenamed("text_sha256", "group"),
+                         -F.coalesce(F.length("text"), F.lit(0)), F.col("doc_id"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id stays."""
-    dropped = near_copies(docs, NEAR_COPY_PERCENT).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return first_of_each(docs, lambda rows: near_copies(rows, NEAR_COPY_PERCENT).withColumnRenamed("component_id", "group"),
+                         F.col("doc_id"))
 
 
 def without_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

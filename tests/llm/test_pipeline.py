@@ -24,3 +24,13 @@ def test_near_copies_from_80_percent_are_dropped(spark):
 def test_texts_stay_when_no_language_is_known(spark):
     docs = documents(spark, [(1, "some words", None), (2, None, None), (3, "12 + 34", None), (4, "é", None), (5, "", None)])
     assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.in_a_language(spark, docs, "").collect()) == [(1, None), (4, None)]
+
+
+def test_rows_with_repeated_ids_are_judged_by_themselves(spark):
+    docs = documents(spark, [(1, "a b", "en"), (1, "a b", "en"), (5, "x y z", "en"), (5, "other", "en"), (2, "x y z", "en"), (7, "x  y z", "en")])
+    left = corpus_pipeline.without_exact_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, "a b"), (5, "other"), (7, "x  y z")]
+    docs = documents(spark, [(5, words(0, 100), "en"), (5, "other", "en"), (2, words(1, 101), "en")])
+    left = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(2, words(1, 101)), (5, "other")]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,14 +81,22 @@ def _invoice_docs(batch: DataFrame) -> DataFrame:
     return batch.select("id", "sage_id", payloads.invoice_document(batch).alias("payload"))
 
 
+def warn_of_mismatches(invoices: Iterable[Row]) -> None:
+    for row in invoices:
+        LOG.warning("Invoice %s: total %s, pending due dates %s; sending anyway", row.sage_id, row.total_amount, row.due_total)
+
+
 def check_before_sending(batch: DataFrame) -> dict[str, int]:
-    """Counts of ``check_totals``, with a warning for each invoice that disagrees with its due dates."""
+    """Counts of ``check_totals``, with a warning for each invoice that disagrees with its due dates.
+
+    The executors write these warnings to their own logs; the driver logs how many there are.
+    """
     totals = payloads.check_totals(batch)
     counts = payloads.mismatch_count(totals).first().asDict()
     if counts["flagged"]:
-        for row in totals.where("flagged").toLocalIterator():
-            LOG.warning("Invoice %s: total %s, pending due dates %s; sending anyway",
-                        row.sage_id, row.total_amount, row.due_total)
+        LOG.warning("%s of %s invoices disagree with their pending due dates; the executors' logs name them",
+                    counts["flagged"], counts["checked"])
+        totals.where("flagged").foreachPartition(warn_of_mismatches)
     return counts
 
 

@@ -167,3 +167,18 @@ def test_cycle_without_accepted_keys_writes_no_table(spark, tmp_path):
     store = OutboxStore(spark, str(tmp_path / "s"))
     delivery.sync_cycle(spark, data_dir("sf0.001"), transport=FailingReceiver(), store_root=store.root)
     assert store.version() == 0
+
+
+def test_mismatched_invoices_are_named_on_the_executors(spark, tmp_path, monkeypatch, caplog):
+    batch = spark.range(8, 13).selectExpr(
+        "id", "concat('F', id) AS sage_id", "CAST(10 AS DECIMAL(24,2)) AS total_amount",
+        "array(named_struct('amount', CAST(id AS DECIMAL(24,2)))) AS due_dates")
+
+    def note(invoices):
+        for row in invoices:
+            (tmp_path / row.sage_id).touch()
+
+    monkeypatch.setattr(delivery, "warn_of_mismatches", note, raising=False)
+    assert delivery.check_before_sending(batch) == {"checked": 5, "flagged": 4}
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["F11", "F12", "F8", "F9"]
+    assert len(caplog.records) == 1

@@ -103,8 +103,9 @@ def mask_credentials(docs: DataFrame) -> DataFrame:
 
     Overlapping spans are masked as one. Texts without credentials, null ones too, stay as they are.
     """
-    # The other columns travel as one, so that none of their names can clash.
-    found = find_credentials(docs.select(F.struct(*docs.columns).alias("document"), "text"), keep_text=True)
+    # The other columns travel under numbers, so that none of their names can clash.
+    numbers = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    found = find_credentials(docs.withColumnsRenamed(numbers), keep_text=True)
 
     def mask(done: Column, span: Column) -> Column:
         new = span["start"] >= done["at"]
@@ -117,4 +118,4 @@ def mask_credentials(docs: DataFrame) -> DataFrame:
         return F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text")))
 
     masked = F.when(F.size("spans") > 0, F.aggregate("spans", begin, mask, rest)).otherwise(F.col("text"))
-    return found.select(*(masked.alias("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
+    return found.select(*(masked.alias("text") if c == "text" else F.col(numbers[c]).alias(c) for c in docs.columns))

@@ -28,7 +28,7 @@ BYTE_LEVEL_PIECES = (rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{S
                      rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # A word with the space before it, or white space that belongs to no word.
 SPACED_WORDS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 LONGEST_REMEMBERED = 64
 
 
@@ -52,10 +52,10 @@ def byte_characters() -> dict[int, str]:
 class WordEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
-    It keeps the ids of up to ``remember`` words from one batch to the next.
+    It keeps the ids of up to ``remember`` words from one batch to the next, each with a hundred or two bytes.
     """
 
-    def __init__(self, source: str, remember: int = 400_000):
+    def __init__(self, source: str, remember: int = 100_000):
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -78,6 +78,7 @@ class WordEncoder:
             for name, members in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", SPACE)):
                 pattern = pattern.replace(name, members)
             self.spaced, self.pieces = False, re.compile(pattern)
+        self.added = re.compile("|".join(map(re.escape, added))) if added else None
         firsts = "".join({re.escape(t[0]) for t in added})
         self.simple = re.compile(rf" ?(?:(?![{firsts}])[\t-\r!-~¡-ÿ])*" if firsts else r" ?[\t-\r!-~¡-ÿ]*")
 
@@ -131,17 +132,20 @@ class WordEncoder:
         """Words keep the space before them; only a text's first word has none.
 
         Where a text has white space that isn't a single space before a word, all of its ids
-        stand in place of its first word, and nothing in place of the others.
+        stand in place of its first word, and nothing in place of the others. So they do where it has an added
+        token: the library cuts texts there before it looks for words.
         """
         codes = codes.copy()
         loose = re.compile(rf"(?:[{WHITE}]|\Z)")
         odd = np.fromiter((loose.match(w) is not None for w in words), bool, len(words))[codes]
         odd[at[:-1]] = False
-        odd_texts = np.add.reduceat(odd, at[:-1]) > 0 if len(texts) else np.zeros(0, bool)
+        marked = np.fromiter((self.added is not None and self.added.search(w) is not None for w in words), bool, len(words))[codes]
+        odd_texts, marked_texts = (np.add.reduceat(found, at[:-1]) > 0 if len(texts) else np.zeros(0, bool) for found in (odd | marked, marked))
         firsts = []
-        for i, (text, whole) in enumerate(zip(texts.to_pylist(), odd_texts)):
+        for i, (text, whole, has_added) in enumerate(zip(texts.to_pylist(), odd_texts, marked_texts)):
             if whole:
-                firsts.append(b"".join(map(self.word, SPACED_WORDS.findall(text))))
+                firsts.append(array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() if has_added
+                              else b"".join(map(self.word, SPACED_WORDS.findall(text))))
                 codes[at[i]:at[i + 1]] = len(words) + len(texts)
             else:
                 firsts.append(self.word(text.partition(" ")[0]))
@@ -150,9 +154,9 @@ class WordEncoder:
         return codes, [self.word(" " + w) if u else b"" for w, u in zip(words, used)] + firsts + [b""]
 
 
-@lru_cache(maxsize=2)
-def encoder(source: str, remember: int = 400_000) -> WordEncoder:
-    """One encoder per worker process and tokenizer; worker processes outlive their tasks."""
+@lru_cache(maxsize=1)
+def encoder(source: str, remember: int = 100_000) -> WordEncoder:
+    """The encoder of a worker process. Such processes outlive their tasks, so only the last tokenizer stays."""
     return WordEncoder(source, remember)
 
 

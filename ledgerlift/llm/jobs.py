@@ -12,6 +12,7 @@ from ledgerlift.llm.exact_copies import exact_copies
 from ledgerlift.llm.languages import fit_languages, identify_languages
 from ledgerlift.llm.near_copies import near_copies
 from ledgerlift.llm.packing import pack_documents
+from ledgerlift.llm.quality import fit_quality, score_quality, text_statistics
 from ledgerlift.llm.storage import stored
 from ledgerlift.llm.token_files import read_tokens, write_tokens
 from ledgerlift.llm.top_matches import top_matches
@@ -98,3 +99,12 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How good every document is, learned from the labels of those that aren't held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    measured = stored(text_statistics(_table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "text")), "text-statistics")
+    labels = _table(spark, root, "labels").select("doc_id", "quality")
+    model = fit_quality(measured.where("not held_out").join(labels, "doc_id"))
+    return score_quality(measured, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

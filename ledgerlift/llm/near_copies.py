@@ -29,6 +29,8 @@ HALVES, HALF_HASHES = 12, 3
 # Members of a family of candidates that are compared in one task; larger families are split into blocks,
 # which all meet about SHARED_MEMBERS of the family.
 FAMILY_BLOCK, SHARED_MEMBERS = 4096, 64
+# Shingles of a family that one task holds, at eight bytes each; families of long texts have smaller blocks.
+BLOCK_SHINGLES = 8_000_000
 MARKS = "doc_id long, n_shingles long, set_key binary, halves array<long>"
 # Lower case for A-Z, and one kind of space for all six.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
@@ -179,11 +181,13 @@ def confirmed_links(docs: DataFrame, families: DataFrame, percent: int) -> DataF
     members that all blocks share, which connects most copies of one text. Only the documents left outside
     the family's largest group then meet all other blocks.
     """
-    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("size"))
-    members = families.join(sizes.withColumn("blocks", F.ceil(F.col("size") / FAMILY_BLOCK).cast("int")), "family").withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("n_shingles"))
+    blocks = F.greatest(F.ceil(F.col("size") / FAMILY_BLOCK), F.least("size", F.ceil(F.col("n_shingles") / BLOCK_SHINGLES)))
+    sizes = sizes.select("family", "size", blocks.cast("int").alias("blocks"), F.ceil(F.col("size") / blocks).alias("in_block"))
+    members = families.drop("n_shingles").join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    shared = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("size")) < SHARED_MEMBERS)
+    shared = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("size"))
+                                     < F.least(F.lit(SHARED_MEMBERS), F.ceil(F.col("in_block") / 4)))
     links = stored(compared(docs, members.select(
         "doc_id", "family", F.col("doc_id").alias("known"), F.when(shared, every_block).otherwise(F.array("block")).alias("meets")), percent),
         "similar-documents")
@@ -196,7 +200,7 @@ def confirmed_links(docs: DataFrame, families: DataFrame, percent: int) -> DataF
     largest = (split.groupBy("family", "known").agg(F.count(F.lit(1)).alias("n")).groupBy("family")
                .agg(F.max_by("known", F.struct("n", "known")).alias("largest")))
     split = split.join(largest, "family").withColumn("outside", F.col("known") != F.col("largest"))
-    parts = (split.groupBy("family").agg(F.ceil(F.count_if("outside") / FAMILY_BLOCK).cast("int").alias("parts"))
+    parts = (split.groupBy("family").agg(F.ceil(F.count_if("outside") / F.max("in_block")).cast("int").alias("parts"))
              .where("parts > 0"))
     part = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("parts")).cast("int")
     at_home = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p * F.col("blocks") + F.col("block"))
@@ -215,9 +219,11 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     should be unique: rows that repeat one are taken as connected. An empty table gives no rows.
     """
     marks = stored(mark_documents(docs), "shingle-marks")
-    sets = stored(marks.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("halves").alias("halves")),
+    sets = stored(marks.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("node"), F.first("halves").alias("halves"), F.first("n_shingles").alias("n_shingles")),
                   "distinct-sets")
-    families = components(candidate_links(sets)).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    families = components(candidate_links(sets)).join(sets.select("node", "n_shingles"), "node").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("family"), "n_shingles")
     found = components(confirmed_links(docs, stored(families, "candidate-families"), percent))
     return (marks.join(sets.select("set_key", "node"), "set_key", "left").join(found, "node", "left")
             .withColumn("component_id", F.coalesce("component", "node", "doc_id"))

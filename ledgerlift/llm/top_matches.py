@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.llm.storage import stored
 
-SHARD_VECTORS = 16_384
+SHARD_VECTORS = 4_096
 LEAF_VECTORS = 256
 BLOCK_QUERIES = 2_048
 LOWEST = -(1 << 63)
@@ -97,7 +97,7 @@ def build_shards(vectors: DataFrame) -> DataFrame:
 
 
 def _search(trees: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
-    """Trees and blocks of queries that share ``length`` and ``block``."""
+    """Every block of queries in the tree of its ``length`` and ``shard``."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
@@ -109,14 +109,15 @@ def _search(trees: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
                                                    np.array(row["least"], np.int64), k)
                 yield pa.RecordBatch.from_pydict({"query_id": query_ids[query], "vec_id": vector, "score": score.astype(np.int64)})
 
-    return trees.join(blocks, ["length", "block"]).mapInArrow(search, "query_id long, vec_id long, score long")
+    return trees.join(blocks, ["length", "shard"]).mapInArrow(search, "query_id long, vec_id long, score long")
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` best ``vectors`` for each of ``queries``: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both have ``id`` and ``vector``, a list of whole numbers without nulls. A vector isn't compared with
-    the query of its own id, nor with queries of another length. Ties go to the smaller id.
+    the query of its own id, nor with queries of another length. Ties go to the smaller id. Ids should be
+    unique: repeated rows of ``vectors`` are matches each. Empty vectors and tables match nothing.
     """
     trees = stored(build_shards(vectors.where(F.size("vector") > 0)), "vector-trees")
     queries = stored(queries.where(F.size("vector") > 0).select("id", "vector"), "vector-queries")
@@ -127,14 +128,17 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
         return rows.groupBy("length", "block").agg(F.collect_list(F.struct("id", "vector", "least")).alias("q")).select(
             "length", "block", F.col("q.id").alias("query_ids"), F.col("q.vector").alias("queries"), F.col("q.least").alias("least"))
 
-    # Every block meets every tree; the tree it starts with differs from block to block.
-    every = trees.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    # Every block visits every tree; the tree it starts with differs from block to block.
+    pairs = trees.select("length", "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
     first = F.row_number().over(Window.partitionBy("length", "block").orderBy(F.xxhash64("shard", "block"), "shard")) == 1
-    order = every.select("length", "block", "shard", first.alias("first"))
-    every = every.join(order, ["length", "block", "shard"])
-    begun = stored(_search(every.where("first"), packed(dealt.withColumn("least", F.lit(LOWEST))), k), "first-matches")
+    pairs = stored(pairs.withColumn("first", first), "tree-visits")
+
+    def visits(queries: DataFrame, begin: bool) -> DataFrame:
+        return packed(queries).join(pairs.where(F.col("first") == begin).drop("first"), ["length", "block"])
+
+    begun = stored(_search(trees, visits(dealt.withColumn("least", F.lit(LOWEST)), True), k), "first-matches")
     kth = begun.groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("least"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
     carried = dealt.join(kth.drop("n"), "id", "left").withColumn("least", F.coalesce("least", F.lit(LOWEST)))
-    found = begun.unionByName(_search(every.where("not first"), packed(carried), k))
+    found = begun.unionByName(_search(trees, visits(carried, False), k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

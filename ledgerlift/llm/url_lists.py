@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerlift.llm.storage import stored
 
+# Parts that the captures under one entry are dealt into; the list is repeated for each.
+SHARES = 16
 ADDRESS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:@]*)(?::[0-9]*)?([^?#]*)"
 
 
@@ -49,13 +51,16 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``captures`` with the longest ``entry`` that was listed at ``fetched_at``, and ``blocked``.
 
     Each capture is looked up as of its own time: an entry added later or removed before doesn't count.
-    Captures without url or time are not blocked. Columns named like those added are replaced.
+    Captures without url or time are not blocked. Repeated captures are judged each, an empty table gives no rows.
+    Columns named like those added are replaced.
     """
     captures = stored(captures.drop("entry", "valid_from", "valid_to", "blocked", "row")
                       .withColumn("row", F.monotonically_increasing_id()), "url-captures")
-    keys = captures.select("row", "fetched_at", F.explode(listable_keys("url")).alias("entry"))
+    # Every address in a busy domain asks for that domain, so the captures of an entry are spread over several tasks.
+    keys = captures.select("row", "fetched_at", F.pmod("row", F.lit(SHARES)).alias("share"), F.explode(listable_keys("url")).alias("entry"))
+    intervals = validity_intervals(entries).withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
     active = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
-    found = (keys.join(validity_intervals(entries), "entry").where(active).groupBy("row")
+    found = (keys.join(intervals, ["entry", "share"]).where(active).groupBy("row")
              .agg(F.max(F.struct(F.length("entry").alias("length"), "entry", "valid_from")).alias("best")))
     return (captures.join(found, "row", "left")
             .withColumns({"blocked": F.col("best").isNotNull(), "entry": F.col("best.entry"), "valid_from": F.col("best.valid_from")})

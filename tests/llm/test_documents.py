@@ -94,6 +94,14 @@ def test_near_copies_in_families_of_many_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(table).collect()} == expected
 
 
+def test_near_copies_of_long_texts_meet_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr("ledgerlift.llm.near_copies.BLOCK_SHINGLES", 250)
+    words = LONG.split()
+    texts = [" ".join(words[i:i + 100]) for i in (0, 2, 4, 6, 8, 900, 902, 1500)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(table).collect()} == near_groups(texts)
+
+
 def test_few_pairs_share_no_table_at_80_percent():
     # 90 shingles each, 80 of them in both.
     drawn = np.random.default_rng(8).integers(0, 1 << 63, (10_000, 100), np.uint64)
@@ -165,6 +173,17 @@ def test_encoder_agrees_with_the_library(name):
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [e.ids for e in expected]
 
 
+def test_added_tokens_beside_all_white_space():
+    source = default_tokenizer(BYTES)
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    parts = [*spaces, "<|endoftext|>", "<|endoftext|>", "ab", "é", " ", "<|"]
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(1, 9))) for _ in range(20_000)]
+    ids, at = WordEncoder(source).encode(pa.array(texts))
+    expected = Tokenizer.from_str(source).encode_batch_fast(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [e.ids for e in expected]
+
+
 @pytest.mark.parametrize("size,kinds", [(1, 1), (5, 3), (3000, 1), (700_001, 40_000)])
 def test_entropy_coding_round_trip(size, kinds):
     ids = (np.random.default_rng(size).pareto(1, size) * 10 % kinds).astype(np.uint32)

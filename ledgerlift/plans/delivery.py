@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import sys
+import uuid
 from collections.abc import Iterable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlift.operators import acks, maintain, payloads, reports
-from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, OUTBOX_TABLES, TABLE_SCHEMAS
+from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, OUTBOX_TABLES
 from ledgerlift.session import new_run_folder
 from ledgerlift.sources.delivery import FileDropTransport, deliver
-from ledgerlift.sources.store import OutboxStore
+from ledgerlift.sources.store import PART_KEYS, OutboxStore, seed, stored_schema, with_purged
 from ledgerlift.sources.tables import Tables, qualified
 
 
@@ -96,6 +98,8 @@ def check_before_sending(batch: DataFrame) -> dict[str, int]:
     if counts["flagged"]:
         LOG.warning("%s of %s invoices disagree with their pending due dates; the executors' logs name them",
                     counts["flagged"], counts["checked"])
+        # Ship this module's code with the task, so executors don't need this package.
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
         totals.where("flagged").foreachPartition(warn_of_mismatches)
     return counts
 
@@ -117,71 +121,70 @@ def deliver_payloads(spark: SparkSession, root: str, transport=None, run_root: s
     return sent_c.unionByName(sent_i)
 
 
-def _acknowledge(spark: SparkSession, store: OutboxStore, responses: DataFrame, entity: str, tables: tuple[str, ...],
-                 version: int, purge: bool, clock) -> dict[str, int]:
+def _acknowledge(store: OutboxStore, responses: DataFrame, entity: str, tables: tuple[str, ...], purge: bool,
+                 clock) -> dict[str, int]:
     """Publish ``tables`` with the keys that ``responses`` accept marked (or purged); rows touched per table.
 
-    Without an accepted key nothing is written.
+    Only the parts that hold such keys are written; without an accepted key nothing is.
     """
-    path = f"{store.root}/cycles/v={version}/accepted_keys"
-    acks.accepted_keys(acks.parse_acks(responses)).write.mode("overwrite").parquet(path)
-    keys = acks.keys_of(spark.read.parquet(path), entity)
-    if keys.isEmpty():
-        return dict.fromkeys(tables, 0)
-    now = [store.read(n, cycle_schema(n), below=version) for n in tables]
-    if purge:
-        marked = [maintain.mark_synced(df, keys, "invoice_sage_id" if n == DUE_DATES.table else "sage_id", clock)
-                  for n, df in zip(tables, now)]
-    elif entity == "customers":
-        marked = [maintain.mark_customers_synced(*now, keys, clock)]
-    else:
-        marked = maintain.mark_invoices_synced(*now, keys, clock)
-    _, observed = store.publish(
-        dict(zip(tables, marked)), version=version, metrics={n: [F.count_if("_accepted").alias("acknowledged")] for n in tables},
-        keep={n: ~F.col("_accepted") for n in tables} if purge else None, note=f"acknowledged {entity}")
-    return {n: int(observed[n]["acknowledged"]) for n in tables}
+    with store.scratch() as work:
+        acks.accepted_keys(acks.parse_acks(responses)).write.parquet(f"{work}/accepted_keys")
+        keys = acks.keys_of(store.spark.read.parquet(f"{work}/accepted_keys"), entity)
+        if keys.isEmpty():
+            return dict.fromkeys(tables, 0)
+        parts = {n: store.touched(n, keys.withColumnRenamed("sage_id", PART_KEYS[n])) for n in tables}
+        marked = {n: maintain.mark_synced(store.read(n, stored_schema(n), parts=parts[n]), keys, PART_KEYS[n], clock) for n in tables}
+        remembered, more_parts = with_purged(store, {n: df.where("_accepted") for n, df in marked.items()}) if purge else ({}, {})
+        _, observed = store.publish(
+            marked | remembered, parts=parts | more_parts, metrics={n: [F.count_if("_accepted").alias("acknowledged")] for n in tables},
+            keep={n: ~F.col("_accepted") for n in tables} if purge else None, note=f"acknowledged {entity}")
+        return {n: int(observed[n]["acknowledged"]) for n in tables}
+
+
+def _stats(store: OutboxStore) -> dict:
+    return reports.sync_stats(*(store.read(n, stored_schema(n)) for n in OUTBOX_TABLES)).first().asDict()
 
 
 def run_cycle(spark: SparkSession, store: OutboxStore, transport, limit: int | None = payloads.DEFAULT_BATCH,
-              purge: bool = False, now: dt.datetime | None = None, version: int | None = None) -> dict:
+              purge: bool = False, now: dt.datetime | None = None) -> dict:
     """One delivery cycle on the newest committed snapshot; returns a report.
 
-    Stats, send the next customers, save their acknowledgements as ``version``, send the next invoices
-    (with the totals check), save theirs (cascading to due dates) as ``version + 1``, stats. If sending
+    Stats, send the next customers, save their acknowledgements, send the next invoices (with the totals
+    check), save theirs (cascading to due dates), stats. Each saving is a version of its own. If sending
     customers fails, invoices are still sent before the error is raised; a failure with invoices
-    leaves the customers' acknowledgements saved.
+    leaves the customers' acknowledgements saved. All responses are kept under ``responses``.
     """
-    v = (store.version() or 0) + 1 if version is None else version
-    customers, invoices, due_dates = (store.read(n, cycle_schema(n), below=v) for n in OUTBOX_TABLES)
-    before = reports.sync_stats(customers, invoices, due_dates).first().asDict()
-    work = f"{store.root}/cycles/v={v}"
+    customers, invoices, due_dates = (store.read(n, stored_schema(n)) for n in OUTBOX_TABLES)
+    before = _stats(store)
     clock = F.localtimestamp() if now is None else F.lit(now).cast("timestamp_ntz")
     marked: dict[str, int] = dict.fromkeys(OUTBOX_TABLES, 0)
     answers, failed, checked = [], None, {"checked": 0, "flagged": 0}
+    run = f"{store.root}/responses/cycle={uuid.uuid4().hex}"
 
     if before["customers_pending"]:
         try:
             answers.append(deliver(_customer_docs(customers, limit), "customers", CUSTOMERS.endpoint, transport,
-                                   f"{work}/responses/customers", run_key=work))
-            marked |= _acknowledge(spark, store, answers[-1], "customers", (CUSTOMERS.table,), v, purge, clock)
+                                   f"{run}/entity=customers", run_key=run))
+            marked |= _acknowledge(store, answers[-1], "customers", (CUSTOMERS.table,), purge, clock)
         except Exception as error:
             LOG.exception("Customers could not be delivered; going on with invoices")
             failed = error
     if before["invoices_pending"]:
-        # Written once: the check and the requests use the same rows.
-        payloads.next_invoice_batch(invoices, due_dates, limit).write.mode("overwrite").parquet(f"{work}/invoices")
-        batch = spark.read.parquet(f"{work}/invoices")
-        checked = check_before_sending(batch)
-        answers.append(deliver(_invoice_docs(batch), "invoices", INVOICES.endpoint, transport, f"{work}/responses/invoices", run_key=work))
-        marked |= _acknowledge(spark, store, answers[-1], "invoices", (INVOICES.table, DUE_DATES.table), v + 1, purge, clock)
+        with store.scratch() as work:
+            # Written once: the check and the requests use the same rows.
+            payloads.next_invoice_batch(invoices, due_dates, limit).write.parquet(f"{work}/invoices")
+            batch = spark.read.parquet(f"{work}/invoices")
+            checked = check_before_sending(batch)
+            answers.append(deliver(_invoice_docs(batch), "invoices", INVOICES.endpoint, transport, f"{run}/entity=invoices", run_key=run))
+        marked |= _acknowledge(store, answers[-1], "invoices", (INVOICES.table, DUE_DATES.table), purge, clock)
     if failed is not None:
         raise failed
     after = before
     if any(marked.values()):
-        after = reports.sync_stats(*(store.read(n, cycle_schema(n), below=v + 2) for n in OUTBOX_TABLES)).first().asDict()
+        after = _stats(store)
     summary = {r["entity"]: r["processed"] for part in answers for r in acks.delivery_summary(part).collect()}
     return {
-        "version": v,
+        "version": store.version(),
         "customers_sent": int(before["customers_pending"] if limit is None else min(limit, before["customers_pending"])),
         "invoices_sent": int(checked["checked"]),
         "invoices_flagged": int(checked["flagged"]),
@@ -207,20 +210,9 @@ CYCLE_DDL = ("version bigint, customers_sent bigint, invoices_sent bigint, invoi
              "due_dates_pending_before bigint, due_dates_pending_after bigint, pending_amount_after decimal(25,2)")
 
 
-APPLIED_SEQ = "change_seq"
-
-
-def cycle_schema(table: str) -> T.StructType:
-    """An outbox table as the delivery loop stores it: plus the change_seq last merged per row."""
-    return T.StructType(list(TABLE_SCHEMAS[table].fields) + [T.StructField(APPLIED_SEQ, T.LongType())])
-
-
 def seed_outbox(spark: SparkSession, root: str, store: OutboxStore) -> None:
-    """Start a store from the outbox tables of ``root`` (version 0) unless it has versions already."""
-    if store.latest() is None:
-        t = Tables(spark, root)
-        store.publish({n: getattr(t, n).withColumn(APPLIED_SEQ, F.lit(None).cast("bigint")) for n in OUTBOX_TABLES},
-                      version=0, note="seed")
+    """Start a store from the outbox tables of ``root`` unless it has versions already."""
+    seed(store, {n: getattr(Tables(spark, root), n) for n in OUTBOX_TABLES})
 
 
 def sync_cycle(spark: SparkSession, root: str, transport=None, limit: int | None = payloads.DEFAULT_BATCH,

@@ -8,6 +8,7 @@ is not scanned again to report on it.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -18,7 +19,7 @@ from ledgerlift.operators import changes, conform, maintain
 from ledgerlift.operators.keys import highest_id
 from ledgerlift.schemas import CUSTOMERS, DUE_DATES, ENTITIES, INVOICES, OUTBOX_TABLES, TABLE_SCHEMAS
 from ledgerlift.session import new_run_folder
-from ledgerlift.sources.store import OutboxStore, outbox_tables
+from ledgerlift.sources.store import APPLIED_SEQ, OutboxStore, not_purged, outbox_tables
 from ledgerlift.sources.tables import Tables
 
 LOG = logging.getLogger("ledgerlift.loads")
@@ -35,7 +36,7 @@ def reset_staging(spark: SparkSession) -> dict[str, DataFrame]:
 
 
 def _flagged(existing: DataFrame, added: DataFrame) -> DataFrame:
-    return existing.withColumn("_added", F.lit(False)).unionByName(added.withColumn("_added", F.lit(True)))
+    return existing.withColumn("_added", F.lit(False)).unionByName(added.withColumn("_added", F.lit(True)), allowMissingColumns=True)
 
 
 def _load_metrics(entity) -> list:
@@ -61,8 +62,7 @@ def run_backfill(spark: SparkSession, root: str, store: OutboxStore, existing: d
     added_due: dict[str, DataFrame] = {}
     counted: dict[str, dict] = {}
 
-    def due_dates_after(locations: dict[str, str]) -> DataFrame:
-        next_invoices = spark.read.schema(TABLE_SCHEMAS[INVOICES.table]).parquet(locations[INVOICES.table])
+    def due_dates_after(next_invoices: DataFrame) -> DataFrame:
         added_due["rows"] = maintain.added_due_dates(t.ledger_entries, due_dates, next_invoices,
                                                      highest_id(due_dates, issued.get(DUE_DATES.table)))
         added_due["invoices"] = next_invoices
@@ -81,8 +81,8 @@ def run_backfill(spark: SparkSession, root: str, store: OutboxStore, existing: d
             violations = (conform.staging_violations(fresh_c, CUSTOMERS)
                           .unionByName(conform.staging_violations(fresh_i, INVOICES))
                           .unionByName(conform.staging_violations(fresh_d, DUE_DATES)))
-            path = f"{store.root}/violations"
-            violations.write.mode("overwrite").parquet(path)
+            path = f"{store.root}/violations/load={uuid.uuid4().hex[:12]}"
+            violations.write.parquet(path)
             sample = "; ".join(
                 f"{r.entity} {r.row_key!r} {r.column_name} {r.violation}"
                 + (f" ({r.value_length} characters)" if r.value_length is not None else "")
@@ -135,16 +135,16 @@ def apply_change_feeds(spark: SparkSession, root: str, store_root: str | None =
     outbox, issued = outbox_tables(store, root), {n: store.high_water(n) for n in OUTBOX_TABLES}
     tables, metrics, applied = {}, {}, {}
 
-    def prepare(entity) -> None:
+    def prepare(entity, work: str) -> None:
         feed = getattr(t, entity.changes_table)
         staged = outbox[entity.table]
-        latest_path = f"{store.root}/latest/{entity.changes_table}"
+        latest_path = f"{work}/{entity.changes_table}"
         obs = Observation(f"applied_{entity.name}")
         (changes.latest_mapped_changes(feed, entity).observe(obs, F.count(F.lit(1)).alias("n"))
          .write.mode("overwrite").parquet(latest_path))
         applied[entity.name] = obs.get["n"]
-        latest = spark.read.parquet(latest_path)
-        kept, inserted = maintain.upsert(staged, latest, entity, highest_id(staged, issued[entity.table]))
+        latest = not_purged(store, spark.read.parquet(latest_path), entity)
+        kept, inserted = maintain.upsert(staged, latest, entity, highest_id(staged, issued[entity.table]), seq=APPLIED_SEQ)
         tables[entity.table] = (kept.withColumn("_inserted", F.lit(False))
                                 .unionByName(inserted.withColumn("_updated", F.lit(False))
                                              .withColumn("_inserted", F.lit(True))))
@@ -153,14 +153,15 @@ def apply_change_feeds(spark: SparkSession, root: str, store_root: str | None =
             changes.quarantined_changes(feed, entity).dropDuplicates(["change_seq"]))
 
     entities = (CUSTOMERS, INVOICES, DUE_DATES)
-    with ThreadPoolExecutor(max_workers=len(entities)) as pool:
-        for future in [pool.submit(prepare, e) for e in entities]:
-            future.result()
     feeds = reduce(DataFrame.unionByName, [
         getattr(t, e.changes_table).select(F.lit(e.name).alias("entity"), "change_seq") for e in entities])
-    reads = {r["entity"]: r["n"] for r in
-             feeds.groupBy("entity").agg(F.count_distinct("change_seq").alias("n")).collect()}
-    _, observed = store.publish(tables, metrics=metrics, note="apply_change_feeds")
+    with store.scratch() as work:
+        with ThreadPoolExecutor(max_workers=len(entities)) as pool:
+            for future in [pool.submit(prepare, e, work) for e in entities]:
+                future.result()
+        reads = {r["entity"]: r["n"] for r in
+                 feeds.groupBy("entity").agg(F.count_distinct("change_seq").alias("n")).collect()}
+        _, observed = store.publish(tables, metrics=metrics, note="apply_change_feeds")
     rows = [{"entity": e.name, "changes_read": reads.get(e.name, 0), "changes_applied": applied[e.name],
              "rows_updated": observed[e.table]["updated"], "rows_inserted": observed[e.table]["inserted"],
              "quarantined": observed[f"quarantined_{e.changes_table}"]["_rows"]}

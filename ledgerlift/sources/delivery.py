@@ -6,11 +6,15 @@ in flight per task; the partition count caps concurrency. The responses are writ
 once and read back, so later steps never re-evaluate the sending plan. A retried task
 sends its chunks again (at-least-once); the receiver answers per key, so a repeat is
 harmless. Keep speculation off for delivery jobs.
+
+A request that breaks is logged and recorded without a status, like one that timed out, and the next one is sent.
+Every task commits the answers it got by itself, so even if the job fails, those of finished tasks are kept.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import sys
 import urllib.error
 import urllib.request
@@ -22,7 +26,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from ledgerlift.schemas import RECEIVER_RESPONSES
+from ledgerlift.sources.tables import list_names
 
+LOG = logging.getLogger("ledgerlift.delivery")
 RESPONSE_DDL = "response_id bigint, entity string, endpoint string, sent_at timestamp_ntz, http_status int, body string"
 
 
@@ -85,7 +91,11 @@ def _sender(entity: str, endpoint: str, transport, chunk: int, run_key: str):
             request_id = xxhash.xxh64_intdigest(f"{run_key}|{entity}|{ids[0]}|{ids[-1]}|{len(ids)}") >> 1
             body = ("[" + ",".join(frame["payload"].tolist()) + "]").encode("utf-8")
             sent_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            status, text = transport.post(endpoint, body, request_id)
+            try:
+                status, text = transport.post(endpoint, body, request_id)
+            except Exception:
+                LOG.exception("Request %s of %s rows to %s broke off; going on with the next", request_id, len(ids), endpoint)
+                status, text = None, None
             return pd.DataFrame({"response_id": [request_id], "entity": [entity], "endpoint": [endpoint],
                                  "sent_at": [sent_at], "http_status": pd.array([status], dtype="Int32"),
                                  "body": [text]})
@@ -115,5 +125,10 @@ def deliver(payloads: DataFrame, entity: str, endpoint: str, transport, response
     rows = payloads.select("id", "payload")
     rows = rows.repartitionByRange(max_parallel, "id").sortWithinPartitions("id")
     sent = rows.mapInPandas(_sender(entity, endpoint, transport, chunk, run_key), RESPONSE_DDL)
-    sent.write.mode("overwrite").parquet(responses_path)
+    try:
+        sent.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(responses_path)
+    except Exception:
+        if not any(name.startswith("part-") for name in list_names(payloads.sparkSession, responses_path)):
+            raise
+        LOG.exception("Not all requests to %s were sent; going on with the answers of the others", endpoint)
     return payloads.sparkSession.read.schema(RECEIVER_RESPONSES).parquet(responses_path)

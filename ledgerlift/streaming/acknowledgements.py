@@ -14,25 +14,19 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlift.operators import acks
-from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, OUTBOX_TABLES, TABLE_SCHEMAS
+from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, OUTBOX_TABLES
 from ledgerlift.session import new_run_folder
-from ledgerlift.sources.store import OutboxStore
+from ledgerlift.sources.store import PART_KEYS, OutboxStore, seed, stored_schema
 from ledgerlift.sources.tables import Tables, read_stream
+from ledgerlift.streaming import query_of
 
 ACKED_AT = "acked_at"
-def stored_schema(table: str) -> T.StructType:
-    """The staged table as the stream stores it: plus the latest accepting ``sent_at`` per row."""
-    return T.StructType(list(TABLE_SCHEMAS[table].fields) + [T.StructField(ACKED_AT, T.TimestampNTZType())])
-
+ENTITY_OF = {CUSTOMERS.table: "customers", INVOICES.table: "invoices", DUE_DATES.table: "invoices"}
 
-KEY_OF = {CUSTOMERS.table: ("customers", "sage_id"), INVOICES.table: ("invoices", "sage_id"),
-          DUE_DATES.table: ("invoices", "invoice_sage_id")}
 
-
-def seed_store(store: OutboxStore, tables: dict[str, DataFrame]) -> None:
-    if store.latest() is None:
-        store.publish({n: df.withColumn(ACKED_AT, F.lit(None).cast("timestamp_ntz")) for n, df in tables.items()},
-                      version=0, note="seed")
+def acked_schema(table: str) -> T.StructType:
+    """The staged table as the stream stores it: plus the latest accepting ``sent_at`` per row."""
+    return stored_schema(table, T.StructField(ACKED_AT, T.TimestampNTZType()))
 
 
 def mark_acknowledged(staged: DataFrame, accepted: DataFrame, key: str) -> DataFrame:
@@ -48,18 +42,21 @@ def mark_acknowledged(staged: DataFrame, accepted: DataFrame, key: str) -> DataF
 
 
 def apply_batch(spark: SparkSession, store: OutboxStore, batch: DataFrame, batch_id: int) -> None:
-    version = batch_id + 1
-    work = f"{store.root}/batches/batch={batch_id}/accepted"
-    acks.latest_acceptance(acks.parse_acks(batch)).write.mode("overwrite").parquet(work)
-    accepted = spark.read.parquet(work)
-    if accepted.isEmpty():
+    """Mark what the responses of one micro-batch accept; a batch applied before changes nothing."""
+    query = query_of(batch)
+    if store.is_applied(query, batch_id):
         return
-    tables = {}
-    for name in OUTBOX_TABLES:
-        entity, key = KEY_OF[name]
-        staged = store.read(name, stored_schema(name), below=version)
-        tables[name] = mark_acknowledged(staged, accepted.where(F.col("entity") == entity), key)
-    store.publish(tables, version=version, note=f"batch {batch_id}")
+    with store.scratch() as work:
+        acks.latest_acceptance(acks.parse_acks(batch)).write.parquet(f"{work}/accepted")
+        accepted = spark.read.parquet(f"{work}/accepted")
+        if accepted.isEmpty():
+            return
+        tables, parts = {}, {}
+        for name in OUTBOX_TABLES:
+            own = accepted.where(F.col("entity") == ENTITY_OF[name])
+            parts[name] = store.touched(name, own.withColumnRenamed("sage_id", PART_KEYS[name]))
+            tables[name] = mark_acknowledged(store.read(name, acked_schema(name), parts=parts[name]), own, PART_KEYS[name])
+        store.publish(tables, parts=parts, batch=(query, batch_id), note=f"batch {batch_id}")
 
 
 def stream_acknowledgements_query(spark: SparkSession, root: str, store: OutboxStore,
@@ -73,8 +70,7 @@ def stream_acknowledgements_query(spark: SparkSession, root: str, store: OutboxS
 
 
 def final_state(store: OutboxStore) -> DataFrame:
-    parts = [store.read(name, stored_schema(name)).select(F.lit(KEY_OF[name][0] if name != DUE_DATES.table else "due_dates")
-                                     .alias("entity"), "id", "synced", "sync_date")
+    parts = [store.read(name, acked_schema(name)).select(F.lit(name.removeprefix("outbox_")).alias("entity"), "id", "synced", "sync_date")
              for name in OUTBOX_TABLES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -84,6 +80,6 @@ def stream_acknowledgements(spark: SparkSession, root: str, store_root: str | No
     """Stream every response in ``root`` into a store seeded with its outbox tables; final rows."""
     store = OutboxStore(spark, store_root or new_run_folder(spark, "stream_acknowledgements"))
     t = Tables(spark, root)
-    seed_store(store, {n: getattr(t, n) for n in OUTBOX_TABLES})
+    seed(store, {n: getattr(t, n) for n in OUTBOX_TABLES})
     stream_acknowledgements_query(spark, root, store, max_files_per_trigger).awaitTermination()
     return final_state(store)

@@ -1,14 +1,12 @@
 """Land the three change feeds once per change, dropping redeliveries.
 
-Each micro-batch collapses its own copies and writes them to the partition of its
-batch id (overwriting only that partition, so a replay is harmless). Once all files
-are landed, copies from different batches are merged into the written table: earliest
-arrival and total copies per change.
+The landed table is the stream's memory: each micro-batch is merged into it by change, keeping the earliest arrival
+and counting copies. The table is cut by the week of the change, so a batch only rewrites the weeks that its
+changes belong to. At any time, also after a restart, readers find every change once.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES
 from ledgerlift.session import new_run_folder
+from ledgerlift.sources.store import LANDED, OutboxStore
 from ledgerlift.sources.tables import read_stream
+from ledgerlift.streaming import query_of
 
 FEEDS = (CUSTOMERS, INVOICES, DUE_DATES)
 
@@ -41,33 +41,34 @@ def collapse(arrivals: DataFrame, captured: str = "captured_at", copies: str | N
         counted.cast("int").alias("copies"))
 
 
-def land_batch(target: str, batch: DataFrame, batch_id: int) -> None:
-    (collapse(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(target))
+def land_batch(store: OutboxStore, batch: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch into the landed table; a batch landed before changes nothing."""
+    query = query_of(batch)
+    if store.is_applied(query, batch_id):
+        return
+    with store.scratch() as work:
+        collapse(batch).write.parquet(f"{work}/arrived")
+        arrived = store.spark.read.parquet(f"{work}/arrived")
+        if arrived.isEmpty():
+            return
+        weeks = store.touched(LANDED, arrived)
+        both = arrived.unionByName(store.read(LANDED, parts=weeks)) if store.has(LANDED) else arrived
+        store.publish({LANDED: collapse(both, captured="first_captured_at", copies="copies")}, parts={LANDED: weeks},
+                      batch=(query, batch_id), note=f"batch {batch_id}")
 
 
-def landed(spark: SparkSession, target: str) -> DataFrame:
-    """One row per (entity, change_seq) over every landed batch."""
-    return collapse(spark.read.parquet(target), captured="first_captured_at", copies="copies")
-
-
-def stream_landing(spark: SparkSession, root: str, target: str, checkpoint: str,
+def stream_landing(spark: SparkSession, root: str, store: OutboxStore,
                    max_files_per_trigger: int | None = None, processing_time: str | None = None) -> StreamingQuery:
     writer = (_arrivals(spark, root, max_files_per_trigger).writeStream
-              .foreachBatch(lambda df, batch_id: land_batch(target, df, batch_id))
-              .option("checkpointLocation", checkpoint))
+              .foreachBatch(lambda df, batch_id: land_batch(store, df, batch_id))
+              .option("checkpointLocation", f"{store.root}/_checkpoint"))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
 def dedup_change_feeds(spark: SparkSession, root: str, run_root: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the three feeds in ``root`` to the landing folder, then write and return them once per change."""
-    folder = run_root or new_run_folder(spark, "dedup_change_feeds")
-    target, checkpoint = f"{folder}/landed", f"{folder}/_checkpoint"
-    stream_landing(spark, root, target, checkpoint, max_files_per_trigger).awaitTermination()
-    merged = f"{folder}/changes-{uuid.uuid4().hex[:12]}"
-    landed(spark, target).select("entity", "change_seq", "source_key", "change_ts", "change_op",
-                                 "first_captured_at", "copies").write.parquet(merged)
-    return spark.read.parquet(merged)
+    """Stream the three feeds in ``root`` into the landed table and return it: one row per change."""
+    store = OutboxStore(spark, run_root or new_run_folder(spark, "dedup_change_feeds"))
+    stream_landing(spark, root, store, max_files_per_trigger).awaitTermination()
+    return store.read(LANDED).select("entity", "change_seq", "source_key", "change_ts", "change_op", "first_captured_at", "copies")

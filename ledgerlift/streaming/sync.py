@@ -7,41 +7,39 @@ single query is the only writer of the store, so cycles never overlap.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlift.operators import changes, maintain
-from ledgerlift.operators.keys import highest_id
-from ledgerlift.plans.delivery import APPLIED_SEQ, CYCLE_DDL, cycle_schema, run_cycle, seed_outbox
+from ledgerlift.plans.delivery import CYCLE_DDL, run_cycle, seed_outbox
 from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES, TABLE_SCHEMAS
 from ledgerlift.session import new_run_folder
 from ledgerlift.sources.delivery import FileDropTransport
 from ledgerlift.sources.store import OutboxStore
 from ledgerlift.sources.tables import path_exists, qualified, read_stream
+from ledgerlift.streaming import query_of, upserts
+
+LOG = logging.getLogger("ledgerlift.delivery")
 
 
-def merge_new_changes(spark: SparkSession, store: OutboxStore, arrived: dict[str, DataFrame], version: int) -> bool:
-    """Merge newly arrived changes, by feed name, into the store as ``version``.
+def merge_new_changes(store: OutboxStore, arrived: dict[str, DataFrame], query: str, batch_id: int) -> bool:
+    """Merge newly arrived changes, by feed name, into the store.
 
-    The ``change_seq`` kept on each row makes an older or redelivered change a no-op. Returns whether
-    anything was published.
+    The ``change_seq`` kept on each row makes an older or redelivered change a no-op, and a batch merged before is
+    left out. Returns whether anything was published.
     """
-    tables = {}
-    for entity in (CUSTOMERS, INVOICES, DUE_DATES):
-        work = f"{store.root}/merges/v={version}/{entity.changes_table}"
-        changes.latest_mapped_changes(arrived[entity.changes_table], entity).write.mode("overwrite").parquet(work)
-        latest = spark.read.parquet(work)
-        if latest.isEmpty():
-            continue
-        staged = store.read(entity.table, cycle_schema(entity.table), below=version)
-        start = highest_id(staged, store.high_water(entity.table, below=version))
-        kept, inserted = maintain.upsert(staged, latest, entity, start, seq=APPLIED_SEQ)
-        tables[entity.table] = kept.drop("_updated").unionByName(inserted)
-    if tables:
-        store.publish(tables, version=version, note="merge new changes")
-    return bool(tables)
+    if store.is_applied(query, batch_id):
+        return False
+    with store.scratch() as work:
+        found = {e: upserts.merged(store, arrived[e.changes_table], e, work) for e in (CUSTOMERS, INVOICES, DUE_DATES)}
+        found = {e.table: rows for e, rows in found.items() if rows}
+        if found:
+            store.publish({n: rows for n, (rows, _) in found.items()}, parts={n: parts for n, (_, parts) in found.items()},
+                          batch=(query, batch_id), note="merge new changes")
+    return bool(found)
 
 
 FEEDS = [entity.changes_table for entity in (CUSTOMERS, INVOICES, DUE_DATES)]
@@ -68,24 +66,29 @@ def _ticks_and_changes(spark: SparkSession, feed_root: str | None) -> DataFrame:
 def stream_sync_query(spark: SparkSession, store: OutboxStore, transport, interval: str = "300 seconds",
                       limit: int | None = 50, purge: bool = False, cycles: int | None = None,
                       feed_root: str | None = None) -> StreamingQuery:
-    """Start the loop: every ``interval`` run one cycle and append its report to ``<store>/cycle_reports``.
+    """Start the loop: at once and then every ``interval`` run one cycle; reports go to ``<store>/cycle_reports``.
+
+    A cycle that fails is logged, and the next one tries again. Only if changes can't be merged does the query
+    stop, since going on would lose them; started again, it resumes with them.
 
     With ``feed_root``, each tick first merges the changes that arrived since the previous
     tick, then delivers, so one query is the only writer of the store. With ``cycles``,
-    ticks after that many cycles deliver nothing more, so the query can be stopped cleanly.
+    ticks after that many successful cycles deliver nothing more, so the query can be stopped cleanly.
     """
     done: list[int] = []
 
     def tick(batch: DataFrame, batch_id: int) -> None:
         if feed_root is not None:
-            merge_new_changes(spark, store, {n: batch.where(F.col(n).isNotNull()).select(f"{n}.*") for n in FEEDS},
-                              version=3 * batch_id + 1)
-        if batch.isEmpty() or cycles is not None and len(done) >= cycles:
+            merge_new_changes(store, {n: batch.where(F.col(n).isNotNull()).select(f"{n}.*") for n in FEEDS}, query_of(batch), batch_id)
+        if cycles is not None and len(done) >= cycles:
             return
-        done.append(batch_id)
-        report = run_cycle(spark, store, transport, limit, purge, version=3 * batch_id + 2)
-        (spark.createDataFrame([report], CYCLE_DDL).coalesce(1).write.mode("overwrite")
-         .parquet(f"{store.root}/cycle_reports/batch={batch_id}"))
+        try:
+            report = run_cycle(spark, store, transport, limit, purge)
+            (spark.createDataFrame([report], CYCLE_DDL).coalesce(1).write.mode("overwrite")
+             .parquet(f"{store.root}/cycle_reports/query={query_of(batch)}/batch={batch_id}"))
+            done.append(batch_id)
+        except Exception:
+            LOG.exception("A delivery cycle failed; the next one tries again")
 
     return (_ticks_and_changes(spark, feed_root).writeStream.foreachBatch(tick).trigger(processingTime=interval)
             .option("checkpointLocation", f"{store.root}/_checkpoint").start())

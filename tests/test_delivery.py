@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
@@ -152,15 +153,43 @@ class BreaksOnInvoices(AcceptingReceiver):
         return super().post(endpoint, body, request_id)
 
 
-def test_accepted_customers_stay_marked_when_invoices_fail(spark, tmp_path):
-    import pytest
+def pending(store, table):
+    return store.read(table, TABLE_SCHEMAS[table]).where("synced IS NULL OR NOT synced").count()
+
 
+def test_accepted_customers_stay_marked_when_invoices_fail(spark, tmp_path):
     root, store = data_dir("sf0.001"), OutboxStore(spark, str(tmp_path / "s"))
-    with pytest.raises(Exception, match="no answer"):
-        delivery.sync_cycle(spark, root, transport=BreaksOnInvoices(), store_root=store.root)
-    pending = F.col("synced").isNull() | ~F.col("synced")
-    now = store.read("outbox_customers", TABLE_SCHEMAS["outbox_customers"]).where(pending).count()
-    assert now < Tables(spark, root).outbox_customers.where(pending).count()
+    report = delivery.sync_cycle(spark, root, transport=BreaksOnInvoices(), store_root=store.root).first()
+    assert report.customers_acknowledged > 0 and report.invoices_acknowledged == 0
+    assert report.customers_pending_after == pending(store, "outbox_customers") < report.customers_pending_before
+    assert report.invoices_pending_after == pending(store, "outbox_invoices") == report.invoices_pending_before
+
+
+class BreaksOnce(AcceptingReceiver):
+    """Breaks off the request that holds one key, by an error or with its whole process; made up for the test."""
+
+    def __init__(self, key: str, crash: bool):
+        self.key, self.crash = key, crash
+
+    def post(self, endpoint, body, request_id):
+        import os
+        import time
+
+        if f'"{self.key}"'.encode() in body:
+            time.sleep(3)  # the others are done by then
+            if self.crash:
+                os._exit(1)
+            raise ConnectionError("broken off")
+        return super().post(endpoint, body, request_id)
+
+
+@pytest.mark.parametrize("crash", [False, True])
+def test_answers_of_other_requests_survive_a_broken_one(spark, tmp_path, crash):
+    customers = spark.range(1, 401).selectExpr("id", "concat('C', id, '0') AS sage_id")
+    docs = customers.selectExpr("id", "sage_id", "to_json(struct(sage_id)) AS payload")
+    responses = deliver(docs, "customers", "/sync/customers", BreaksOnce("C2000", crash), str(tmp_path / "r"), max_parallel=8)
+    accepted = {r.sage_id for r in acks.accepted_keys(acks.parse_acks(responses)).collect()}
+    assert len(accepted) >= 300 and "C2000" not in accepted and {"C10", "C4000"} <= accepted
 
 
 def test_cycle_without_accepted_keys_writes_no_table(spark, tmp_path):

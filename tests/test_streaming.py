@@ -9,7 +9,7 @@ from helpers import assert_same_rows, data_dir, duckdb_rows, rows_of
 from ledgerlift.plans import changes
 from ledgerlift.plans.catalog import reference_sql
 from ledgerlift.schemas import CUSTOMERS, DUE_DATES, TABLE_SCHEMAS
-from ledgerlift.sources.store import OutboxStore
+from ledgerlift.sources.store import OutboxStore, seed
 from ledgerlift.sources.tables import Tables
 from ledgerlift.streaming import acknowledgements, landing, upserts
 
@@ -89,7 +89,7 @@ def test_stream_acknowledgements_split_responses(spark, tmp_path):
     split_feed(spark, root, "receiver_responses", feed_root, 3, F.col("sent_at").desc())
     t = Tables(spark, root)
     store = OutboxStore(spark, str(tmp_path / "store"))
-    acknowledgements.seed_store(store, {n: getattr(t, n) for n in ("outbox_customers", "outbox_invoices",
+    seed(store, {n: getattr(t, n) for n in ("outbox_customers", "outbox_invoices",
                                                                     "outbox_due_dates")})
     acknowledgements.stream_acknowledgements_query(spark, feed_root, store, max_files_per_trigger=1).awaitTermination()
     _, expected = duckdb_rows(root, reference_sql("stream_acknowledgements"))

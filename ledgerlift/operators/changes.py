@@ -60,6 +60,22 @@ def latest_changes(feed: DataFrame, entity: Entity) -> DataFrame:
     return picked.select("_last.*")
 
 
+def applicable_changes(feed: DataFrame, entity: Entity) -> DataFrame:
+    """Every eligible and writable change once, with the ``captured_at`` of its first arrival."""
+    source = source_columns(entity)
+    once = ["change_seq", "change_ts", "change_op", *source]
+    applicable = mapped_changes(feed, entity).where(~F.col("_breaks_rules"))
+    return (applicable.select(*[F.col(f"_src_{c}").alias(c) for c in [*once, "captured_at"]])
+            .groupBy(*once).agg(F.min("captured_at").alias("captured_at")))
+
+
+def latest_arrived_changes(feed: DataFrame, entity: Entity) -> DataFrame:
+    """``latest_mapped_changes`` with the ``captured_at`` of each change's first arrival."""
+    last = (applicable_changes(feed, entity).groupBy(F.col(entity.source_key).alias("_k"))
+            .agg(F.max_by(F.struct("change_seq", "captured_at", *source_columns(entity)), "change_seq").alias("_last")))
+    return MAPPERS[entity.name](last.select("_last.*"), "change_seq", "captured_at")
+
+
 def latest_mapped_changes(feed: DataFrame, entity: Entity) -> DataFrame:
     """Latest applicable change per key, mapped to staged business columns plus ``change_seq``."""
     latest = latest_changes(feed, entity)

@@ -92,6 +92,10 @@ JOBS: dict[str, Job] = {
     "stale_at_receiver": history.stale_at_receiver,
     "payment_behaviour": history.payment_behaviour,
     "source_history": history.source_history,
+    "delivery_latency": history.delivery_latency,
+    "receiver_outdated_values": history.receiver_outdated_values,
+    "customer_statements": history.customer_statements,
+    "lost_references": history.lost_references,
     "outbox_lifecycle": lifecycle.outbox_lifecycle,
     "resync_outbox": resync.resync_outbox,
     "drain_backlog": drain.drain_backlog,

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.operators import changes, cycles, reports
+from ledgerlift.operators import changes, cycles, receiver_state, reports, statements
 from ledgerlift.schemas import CUSTOMERS, DUE_DATES, INVOICES
 from ledgerlift.session import new_run_folder
 from ledgerlift.sources.tables import Tables
@@ -50,3 +50,29 @@ def source_history(spark: SparkSession, root: str, run_root: str | None = None)
         changes.source_versions(getattr(Tables(spark, root), entity.changes_table), entity).write.parquet(path)
         parts.append(spark.read.parquet(path).select(*changes.VERSION_COLUMNS))
     return reduce(DataFrame.unionByName, parts)
+
+
+def delivery_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long source changes waited until the receiver accepted them, per entity and month."""
+    t = Tables(spark, root)
+    return receiver_state.delivery_latency({e.changes_table: getattr(t, e.changes_table) for e in ENTITIES}, t.receiver_responses)
+
+
+def receiver_outdated_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values of customers and invoices that have changed since the receiver last accepted them."""
+    t = Tables(spark, root)
+    return reduce(DataFrame.unionByName, [
+        receiver_state.outdated_values(e, getattr(t, e.changes_table), getattr(t, e.source_table), t.receiver_responses)
+        for e in (CUSTOMERS, INVOICES)])
+
+
+def customer_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statement of every customer: opening balance, invoiced, settled and closing balance."""
+    t = Tables(spark, root)
+    return statements.customer_statements(t.doc_headers, t.ledger_entries)
+
+
+def lost_references(spark: SparkSession, root: str) -> DataFrame:
+    """References between the extracts that only match once case and trailing spaces are ignored."""
+    t = Tables(spark, root)
+    return statements.lost_references(t.accounts, t.doc_headers, t.ledger_entries)

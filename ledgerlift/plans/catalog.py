@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.plans import acknowledge, changes, delivery, drain, history, lifecycle, loads, reports, resync, staging
+from ledgerlift.plans import acknowledge, changes, delivery, drain, history, lifecycle, loads, nightly, reports, resync, restore, staging
 from ledgerlift.streaming import acknowledgements, landing, sync, upserts
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -99,6 +99,8 @@ JOBS: dict[str, Job] = {
     "outbox_lifecycle": lifecycle.outbox_lifecycle,
     "resync_outbox": resync.resync_outbox,
     "drain_backlog": drain.drain_backlog,
+    "nightly_purge_sync": nightly.nightly_purge_sync,
+    "restore_outbox": restore.restore_outbox,
     "deliver_payloads": delivery.deliver_payloads,
     "sync_cycle": delivery.sync_cycle,
     "stream_customer_upserts": upserts.stream_customer_upserts,

@@ -123,7 +123,8 @@ class OutboxStore:
 
     def publish(self, tables: dict[str, DataFrame], metrics: dict[str, list] | None = None, check=None, note: str = "",
                 carry: dict[str, str] | None = None, keep: dict[str, object] | None = None,
-                parts: dict[str, list[int] | None] | None = None, batch: tuple[str, int] | None = None) -> tuple[int, dict[str, dict]]:
+                parts: dict[str, list[int] | None] | None = None, batch: tuple[str, int] | None = None,
+                issued: dict[str, int] | None = None) -> tuple[int, dict[str, dict]]:
         """Write ``tables`` as the next version, then commit all of them.
 
         A value may be a function of the next invoices, for a table built from those
@@ -133,7 +134,8 @@ class OutboxStore:
         pass, no recount); ``keep`` maps a table to a row filter applied after the
         observation, and columns whose name starts with ``_`` are helper columns that
         are observed but not written. ``check(observed)`` may raise to abort before the
-        commit. ``batch`` names the streaming query and batch that this version completes.
+        commit. ``batch`` names the streaming query and batch that this version completes, ``issued`` the highest
+        ids given to rows that are gone already.
         Tables published earlier and not in ``tables`` are carried into the new version
         (``carry`` overrides where each one is read from).
         Returns (version, observed metrics per table).
@@ -181,8 +183,9 @@ class OutboxStore:
                 write(name, build(self.spark.read.schema(schema).option("basePath", f"{self.root}/{INVOICES.table}").parquet(*invoices)
                                   if invoices else self.spark.createDataFrame([], schema)))
         for name in tables:
-            if observed[name].get("_max_id") is not None:
-                high[name] = max(int(high.get(name, 0)), int(observed[name]["_max_id"]))
+            top = max((issued or {}).get(name, 0), observed[name].get("_max_id") or 0)
+            if top:
+                high[name] = max(high.get(name, 0), top)
         if check is not None:
             check(observed)
         self._commit(v, locations | written, high, previous["batches"] | dict([batch] if batch else []), note)

@@ -170,3 +170,5 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) ->
         stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield batch.slice(start, stop - start), texts.slice(start, stop - start)
         start = stop
+    # Worker processes live on; what Arrow keeps in reserve would be missing elsewhere on the machine.
+    pa.default_memory_pool().release_unused()

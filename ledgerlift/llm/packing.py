@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from ledgerlift.llm.encoding import encoder, text_slices
 from ledgerlift.llm.storage import stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-# Pieces dealt to one packing task. Each task may leave one sequence part-filled.
-GROUP_PIECES = 20_000
+# Pieces and ids that are packed together. Each group may leave one sequence part-filled.
+GROUP_PIECES, GROUP_IDS = 20_000, 8_000_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0,
@@ -112,21 +114,33 @@ def pack(lengths: list[int], capacity: int) -> tuple[list[int], list[int], int]:
 def place(pieces: DataFrame, capacity: int) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``.
 
-    Pieces are dealt evenly to tasks of bounded size by a hash of their key, so neither copies
-    nor a large source meet in one task.
+    Every task packs the pieces that it reads, in groups of bounded size, so no ids are sent between tasks and
+    neither copies nor a large source meet in one of them. Few pieces are read by few tasks.
     """
-    groups = max(1, math.ceil(pieces.count() / GROUP_PIECES))
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, waiting, rows, ids = TaskContext.get().partitionId() << 32, [], 0, 0
 
-    def fill(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        sequence, offset, _ = pack(table.column("length").to_pylist(), capacity)
-        first = key[0].as_py() << 32
-        return (table.drop_columns("packing_group").append_column("sequence_id", pa.array(np.array(sequence, np.int64) + first))
-                .append_column("offset", pa.array(offset, pa.int64())))
+        def packed() -> Iterator[pa.RecordBatch]:
+            nonlocal first
+            table = pa.Table.from_batches(waiting)
+            sequence, offset, count = pack(table.column("length").to_pylist(), capacity)
+            numbers = pa.array(np.array(sequence, np.int64) + first)
+            first += count
+            yield from table.append_column("sequence_id", numbers).append_column("offset", pa.array(offset, pa.int64())).to_batches()
+
+        for batch in batches:
+            waiting.append(batch)
+            rows, ids = rows + len(batch), ids + (pc.sum(batch.column("length")).as_py() or 0)
+            if rows >= GROUP_PIECES or ids >= GROUP_IDS:
+                yield from packed()
+                waiting, rows, ids = [], 0, 0
+                pa.default_memory_pool().release_unused()
+        if waiting:
+            yield from packed()
 
     schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes)
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
-    return (pieces.withColumn("packing_group", group).groupBy("packing_group")
-            .applyInArrow(fill, f"{schema}, sequence_id long, `offset` long"))
+    tasks = max(1, math.ceil(pieces.count() / GROUP_PIECES))
+    return pieces.coalesce(tasks).mapInArrow(fill, f"{schema}, sequence_id long, `offset` long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from ledgerlift.llm.encoding import default_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -34,3 +38,28 @@ def test_rows_with_repeated_ids_are_judged_by_themselves(spark):
     docs = documents(spark, [(5, words(0, 100), "en"), (5, "other", "en"), (2, words(1, 101), "en")])
     left = corpus_pipeline.without_near_copies(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text) for r in left) == [(2, words(1, 101)), (5, "other")]
+
+
+def test_credentials_are_masked_in_documents_that_stay(spark):
+    # The password is made up for this test.
+    docs = documents(spark, [(1, "é password: abcdefgh.", "en"), (2, None, "en"), (3, "plain", None)])
+    left = corpus_pipeline.without_credentials(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.text, r.n_chars) for r in left.collect()) == [(1, "é [assign]", 10), (2, None, None), (3, "plain", 5)]
+
+
+def test_packed_ids_are_those_of_the_documents(spark):
+    docs = documents(spark, [(1, words(0, 900), "en"), (2, "short text", "en"), (3, None, "en")])
+    tokenizer = Tokenizer.from_str(default_tokenizer("word_bpe_49k.json"))
+    found = {}
+    for r in corpus_pipeline.packed(spark, docs, "").orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == r.length <= corpus_pipeline.SEQUENCE_TOKENS
+        found.setdefault(r.doc_id, []).extend(r.ids)
+    assert found == {r.doc_id: tokenizer.encode(r.text or "", add_special_tokens=False).ids + [0] for r in docs.collect()}
+
+
+@pytest.mark.parametrize("rows,left", [([], []), (
+    [(1, words(0, 60), "en"), (2, words(0, 60) + " ", "en"), (3, words(0, 59), "en"), (4, "1 2", "en"), (5, words(200, 230), None)], [2, 5])])
+def test_whole_pipeline(spark, tmp_path, rows, left):
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted({r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}) == left

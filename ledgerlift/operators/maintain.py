@@ -87,7 +87,7 @@ def backfill_due_dates(entries: DataFrame, due_dates: DataFrame, next_invoices:
 
 
 def upsert(staged: DataFrame, changes: DataFrame, entity: Entity, start_after: DataFrame,
-           seq: str | None = None, collation: str | None = None) -> tuple[DataFrame, DataFrame]:
+           seq: str | None = None, collation: str | None = None, more: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """MERGE on the business key, as a left join (matched rows) and an anti-join (new keys).
 
     ``changes`` holds at most one mapped row per key; it is read twice, so pass a
@@ -95,13 +95,14 @@ def upsert(staged: DataFrame, changes: DataFrame, entity: Entity, start_after: D
     business column of the change, nulls included, keeps its id and is requeued (even
     when nothing changed); a change with no staged row is inserted with a new id.
     With ``seq``, staged rows carry the sequence number of the change last applied to
-    them and an older change is ignored, which makes out-of-order replays harmless.
+    them and an older change is ignored, which makes out-of-order replays harmless. Columns named in ``more``
+    are kept beside each row and taken from its change too.
 
     Returns (kept_or_updated with an ``_updated`` flag, inserted); their union is the next state.
     """
     key = entity.key
-    s_cols = entity.staged_columns + ([seq] if seq else [])
-    c_cols = entity.business_columns + ([seq] if seq else [])
+    s_cols = [*entity.staged_columns, *([seq] if seq else []), *more]
+    c_cols = [*entity.business_columns, *([seq] if seq else []), *more]
     c = changes.select(*[F.col(col).alias(f"_c_{col}") for col in c_cols], F.lit(True).alias("_change"))
     joined = staged.select(*s_cols).join(c, key_equals(key, f"_c_{key}", collation), "left")
 
@@ -120,12 +121,13 @@ def upsert(staged: DataFrame, changes: DataFrame, entity: Entity, start_after: D
         F.when(applies, F.lit(False)).otherwise(F.col("synced")).alias("synced"),
         F.when(applies, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("sync_date")).alias("sync_date"),
         *([F.when(applies, F.col(f"_c_{seq}")).otherwise(F.col(seq)).alias(seq)] if seq else []),
+        *[merged(col) for col in more],
         applies.alias("_updated"),
     )
     fresh = new_rows(changes.select(*c_cols), staged, key, collation=collation)
     inserted = assign_ids(fresh, start_after).select(
         "id", *entity.business_columns, F.lit(False).alias("synced"),
-        F.lit(None).cast("timestamp_ntz").alias("sync_date"), *([seq] if seq else []))
+        F.lit(None).cast("timestamp_ntz").alias("sync_date"), *([seq] if seq else []), *more)
     return kept, inserted
 
 

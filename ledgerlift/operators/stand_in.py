@@ -6,7 +6,9 @@ of real responses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.keys import default_buckets
@@ -26,6 +28,32 @@ def number_requests(docs: DataFrame, chunk: int = 50) -> DataFrame:
             .drop("_bucket", "_number"))
 
 
+def requests_in_order(docs: DataFrame, order: list[Column], path: str, chunk: int = 50) -> DataFrame:
+    """``docs`` with ``request_id`` and ``item_no``, both from 1, by their place in the whole order.
+
+    Places are counted within the sorted partitions that are written to ``path``; only the partitions' sizes, one row
+    each, are summed up in one task.
+    """
+    docs.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    placed = docs.sparkSession.read.parquet(path).withColumn("_partition", F.shiftright("_place", 33))
+    before = F.sum("count").over(Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = placed.groupBy("_partition").count().select("_partition", F.coalesce(before, F.lit(0)).alias("_before"))
+    number = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.join(F.broadcast(sizes), "_partition").withColumn("_number", number)
+            .withColumns({"request_id": F.floor(F.col("_number") / chunk) + 1, "item_no": (F.col("_number") % chunk + 1).cast("int")})
+            .drop("_number", "_place", "_partition", "_before"))
+
+
+class UnreliableReceiver:
+    """Breaks off every third request and creates all rows of the others."""
+
+    def post(self, endpoint: str, body: bytes, request_id: int) -> tuple[int, str]:
+        if request_id % 3 == 0:
+            raise ConnectionError(f"request {request_id} broken off")
+        done = [{"sage_id": item["sage_id"], "status": "created"} for item in json.loads(body)]
+        return 200, json.dumps({"success": True, "data": {"imported": len(done), "updated": 0, "processed": done}})
+
+
 def request_bodies(numbered: DataFrame) -> DataFrame:
     """``request_id`` and ``body``, the JSON array of the request's payloads in order."""
     items = F.array_sort(F.collect_list(F.struct("item_no", "payload")))

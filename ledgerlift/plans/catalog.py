@@ -12,8 +12,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlift.plans import acknowledge, changes, delivery, drain, history, lifecycle, loads, nightly, reports, resync, restore, staging
-from ledgerlift.streaming import acknowledgements, landing, sync, upserts
+from ledgerlift.plans import acknowledge, changes, delivery, drain, history, lifecycle, loads, nightly, outages, reports, resync, restore, staging
+from ledgerlift.streaming import acknowledgements, landing, outbox, sync, upserts
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -99,6 +99,7 @@ JOBS: dict[str, Job] = {
     "outbox_lifecycle": lifecycle.outbox_lifecycle,
     "resync_outbox": resync.resync_outbox,
     "drain_backlog": drain.drain_backlog,
+    "sync_through_outages": outages.sync_through_outages,
     "nightly_purge_sync": nightly.nightly_purge_sync,
     "restore_outbox": restore.restore_outbox,
     "deliver_payloads": delivery.deliver_payloads,
@@ -109,6 +110,7 @@ JOBS: dict[str, Job] = {
     "dedup_change_feeds": landing.dedup_change_feeds,
     "stream_acknowledgements": acknowledgements.stream_acknowledgements,
     "stream_sync": sync.stream_sync,
+    "stream_outbox": outbox.stream_outbox,
 }
 
 SQL_DIR = Path(__file__).resolve().parent

@@ -81,6 +81,18 @@ class FileDropTransport:
 MAX_PARALLEL = 8
 
 
+def _answer(transport, entity: str, endpoint: str, body: str, request_id: int) -> pd.DataFrame:
+    """The recorded response to one request; one that breaks off has no status, like one that timed out."""
+    sent_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    try:
+        status, text = transport.post(endpoint, body.encode("utf-8"), request_id)
+    except Exception:
+        LOG.exception("Request %s to %s broke off; going on with the next", request_id, endpoint)
+        status, text = None, None
+    return pd.DataFrame({"response_id": [request_id], "entity": [entity], "endpoint": [endpoint], "sent_at": [sent_at],
+                         "http_status": pd.array([status], dtype="Int32"), "body": [text]})
+
+
 def _sender(entity: str, endpoint: str, transport, chunk: int, run_key: str):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending: list[pd.DataFrame] = []
@@ -89,16 +101,7 @@ def _sender(entity: str, endpoint: str, transport, chunk: int, run_key: str):
         def flush(frame: pd.DataFrame) -> pd.DataFrame:
             ids = frame["id"].tolist()
             request_id = xxhash.xxh64_intdigest(f"{run_key}|{entity}|{ids[0]}|{ids[-1]}|{len(ids)}") >> 1
-            body = ("[" + ",".join(frame["payload"].tolist()) + "]").encode("utf-8")
-            sent_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            try:
-                status, text = transport.post(endpoint, body, request_id)
-            except Exception:
-                LOG.exception("Request %s of %s rows to %s broke off; going on with the next", request_id, len(ids), endpoint)
-                status, text = None, None
-            return pd.DataFrame({"response_id": [request_id], "entity": [entity], "endpoint": [endpoint],
-                                 "sent_at": [sent_at], "http_status": pd.array([status], dtype="Int32"),
-                                 "body": [text]})
+            return _answer(transport, entity, endpoint, "[" + ",".join(frame["payload"].tolist()) + "]", request_id)
 
         for batch in batches:
             pending.append(batch)
@@ -125,10 +128,29 @@ def deliver(payloads: DataFrame, entity: str, endpoint: str, transport, response
     rows = payloads.select("id", "payload")
     rows = rows.repartitionByRange(max_parallel, "id").sortWithinPartitions("id")
     sent = rows.mapInPandas(_sender(entity, endpoint, transport, chunk, run_key), RESPONSE_DDL)
+    return _recorded(sent, endpoint, responses_path)
+
+
+def send_requests(requests: DataFrame, entity: str, endpoint: str, transport, responses_path: str,
+                  max_parallel: int = MAX_PARALLEL) -> DataFrame:
+    """Send ready-made ``requests`` (``request_id``, ``body``), each once, and return the recorded responses."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for request_id, body in zip(batch["request_id"].tolist(), batch["body"].tolist()):
+                yield _answer(transport, entity, endpoint, body, request_id)
+
+    rows = requests.select("request_id", "body").repartition(max_parallel, "request_id")
+    return _recorded(rows.mapInPandas(send, RESPONSE_DDL), endpoint, responses_path)
+
+
+def _recorded(sent: DataFrame, endpoint: str, responses_path: str) -> DataFrame:
+    """Run the requests, every task saving its answers by itself, and read the answers back."""
     try:
         sent.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(responses_path)
     except Exception:
-        if not any(name.startswith("part-") for name in list_names(payloads.sparkSession, responses_path)):
+        if not any(name.startswith("part-") for name in list_names(sent.sparkSession, responses_path)):
             raise
         LOG.exception("Not all requests to %s were sent; going on with the answers of the others", endpoint)
-    return payloads.sparkSession.read.schema(RECEIVER_RESPONSES).parquet(responses_path)
+    return sent.sparkSession.read.schema(RECEIVER_RESPONSES).parquet(responses_path)

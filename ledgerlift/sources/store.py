@@ -35,7 +35,9 @@ APPLIED_SEQ = "change_seq"
 # Due dates lie with their invoice, since both are acknowledged together.
 PART_KEYS = {CUSTOMERS.table: "sage_id", INVOICES.table: "sage_id", DUE_DATES.table: "invoice_sage_id"}
 PURGED = {entity.table: f"purged_{entity.name}" for entity in (CUSTOMERS, INVOICES, DUE_DATES)}
-PART_KEYS |= dict.fromkeys(PURGED.values(), "key")
+# The latest acceptance of every key that the receiver has ever accepted.
+ACCEPTED = {"customers": "accepted_customers", "invoices": "accepted_invoices"}
+PART_KEYS |= dict.fromkeys([*PURGED.values(), *ACCEPTED.values()], "key")
 # Landed changes are cut by week instead: copies of a change carry its time, so old weeks are seldom touched.
 LANDED = "landed_changes"
 

@@ -21,6 +21,11 @@ COMPLETED_BY = {"key": ("access",), "endpoint": ("assign", "access")}
 SCOPE = 400
 KINDS = [*STRONG, *WEAK]
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
+BLOCK = 200
+
+
+def _no_spans() -> Column:
+    return F.coalesce(F.lit(None).cast(SPAN), F.array().cast(SPAN))
 
 
 def _spans(text: Column, kind: str, pattern: str) -> Column:
@@ -37,10 +42,21 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
         return F.struct((start + part["match"]).alias("at"), F.when(
             part["long_enough"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    none = F.lit(None).cast(SPAN)
-    begin = F.struct(F.lit(0).alias("at"), F.coalesce(none, F.array().cast(SPAN)).alias("spans"))
-    found = F.aggregate(F.filter(lengths, lambda part: part["match"].isNotNull()), begin, add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
+    def add_block(blocks: Column, parts: Column) -> Column:
+        begin = F.struct(F.element_at(blocks, -1)["at"].alias("at"), _no_spans().alias("spans"))
+        return F.concat(blocks, F.array(F.aggregate(parts, begin, add)))
+
+    def cut(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: F.slice(parts, first, BLOCK))
+
+    # Adding to an array copies it, so spans gather in blocks and the blocks in a list. The outer
+    # array of one element has the matches searched once, not once a block.
+    found = F.filter(lengths, lambda part: part["match"].isNotNull())
+    blocks = F.flatten(F.transform(F.array(found), cut))
+    begin = F.array(F.struct(F.lit(0).alias("at"), _no_spans().alias("spans")))
+    spans = F.aggregate(blocks, begin, add_block, lambda done: F.flatten(done["spans"]))
+    return F.when(text.rlike(pattern), spans).otherwise(_no_spans())
 
 
 def scan(docs: DataFrame) -> DataFrame:

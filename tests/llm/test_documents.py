@@ -238,3 +238,22 @@ def test_packing(docs, empty):
 def test_packing_wastes_little():
     lengths = [random.randint(1, 2048) for _ in range(20_000)]
     assert pack(lengths, 2048)[2] <= 1.01 * sum(lengths) / 2048
+
+
+def test_credentials_equal_a_plain_search(spark):
+    # Random text out of made-up parts of credentials; the last one holds more matches than a block.
+    kinds = {"assign": r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+             "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+"}
+    parts = ["token", "API_KEY", "passwd", ":", "=", " ", "'", "\n", "é😀", "AKIA", "A1B2C3D4", "0123456789abcdef", "beef", "x-y", "Zz"]
+    chance = random.Random(5)
+    texts = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(400)] + ["".join(chance.choices(parts, k=30_000))]
+
+    def expected(text):
+        spans = [(m.start(), rank, kind, m.end()) for rank, (kind, pattern) in enumerate(kinds.items()) for m in re.finditer(pattern, text)
+                 if len(m[1] if kind == "assign" else m[0]) >= {"assign": 6, "access": 20, "hex": 24}[kind]]
+        return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.base for r in find_credentials(docs).select("doc_id", span_text("base").alias("base")).collect()}
+    assert [found[i] for i in range(len(texts))] == [expected(t) for t in texts]
+    assert found[len(texts) - 1].count(",") > 500

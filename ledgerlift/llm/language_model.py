@@ -8,6 +8,7 @@ the sum of a few looked-up rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,9 +30,11 @@ class LanguageModel(NamedTuple):
     bias: np.ndarray
 
 
-def windows(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def windows(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Fixed-length windows over the bytes of every text, and the text that each belongs to.
 
+    They come ``TOGETHER`` at a time, so that a long text needs little more memory than its bytes.
+
     Windows of a text overlap by less than the widest filter, so that every place is covered
     once. The last one is filled up with zeros. An empty text has no window.
     """
@@ -40,9 +43,11 @@ def windows(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(length)), count)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     start = at[:-1][owner] + number * STRIDE
-    index = start[:, None] + np.arange(WINDOW)
-    inside = index < at[1:][owner][:, None]
-    return np.where(inside, data[np.minimum(index, max(len(data) - 1, 0))], 0).astype(np.uint8), owner
+    for i in range(0, len(owner), TOGETHER):
+        own = owner[i:i + TOGETHER]
+        index = start[i:i + TOGETHER, None] + np.arange(WINDOW)
+        inside = index < at[1:][own][:, None]
+        yield np.where(inside, data[np.minimum(index, len(data) - 1)], 0).astype(np.uint8), own
 
 
 def _pooled(tables: list[np.ndarray], rows: np.ndarray, where: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
@@ -72,11 +77,8 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def probabilities(model: LanguageModel, rows: np.ndarray) -> np.ndarray:
     """Probability of each language, per window."""
-    found = [np.zeros((0, len(model.labels)), np.float32)]
-    for i in range(0, len(rows), TOGETHER):
-        pooled, _ = _pooled(model.tables, rows[i:i + TOGETHER])
-        found.append(_softmax(np.tanh(pooled) @ model.weights + model.bias))
-    return np.concatenate(found)
+    pooled, _ = _pooled(model.tables, rows)
+    return _softmax(np.tanh(pooled) @ model.weights + model.bias)
 
 
 def train(rows: np.ndarray, targets: np.ndarray, labels: list[str], epochs: int = 6, batch: int = 128,

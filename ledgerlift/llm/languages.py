@@ -21,7 +21,7 @@ PASSAGE = 2 * WINDOW
 SLICE = 4 << 20
 
 
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     encoded = pc.utf8_lower(texts).cast(pa.binary()).cast(pa.large_binary())
     at = np.frombuffer(encoded.buffers()[1], np.int64)[encoded.offset:encoded.offset + len(encoded) + 1]
     data = encoded.buffers()[2]
@@ -40,7 +40,7 @@ def fit_languages(labelled: DataFrame, most: int = TRAINING_TEXTS) -> LanguageMo
     if not len(sample):
         return None
     labels = sorted(set(sample.column("lang").to_pylist()))
-    rows, owner = _windows(sample.column("text").combine_chunks())
+    rows, owner = map(np.concatenate, zip(*_windows(sample.column("text").combine_chunks())))
     targets = np.array([labels.index(x) for x in sample.column("lang").to_pylist()])[owner]
     return train(rows, targets, labels)
 
@@ -58,12 +58,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         for batch in batches:
             for part, texts in text_slices(batch, "text", SLICE):
                 total = np.zeros((len(texts), len(labels) - 1))
-                if model:
-                    rows, owner = _windows(texts)
-                    found = probabilities(model, rows)
-                    for k in range(total.shape[1]):
-                        total[:, k] = np.bincount(owner, found[:, k], len(texts))
-                    total /= np.maximum(np.bincount(owner, minlength=len(texts)), 1)[:, None]
+                count = np.zeros(len(texts))
+                for rows, owner in _windows(texts) if model else ():
+                    np.add.at(total, owner, probabilities(model, rows))
+                    np.add.at(count, owner, 1)
+                total /= np.maximum(count, 1)[:, None]
                 letters = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & bool(model)
                 best = total.argmax(axis=1) if model else np.zeros(len(texts), int)
                 score = total[np.arange(len(texts)), best] if model else np.zeros(len(texts))

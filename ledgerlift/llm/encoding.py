@@ -28,7 +28,7 @@ BYTE_LEVEL_PIECES = (rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{S
                      rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # A word with the space before it, or white space that belongs to no word.
 SPACED_WORDS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 LONGEST_REMEMBERED = 64
 
 
@@ -121,11 +121,20 @@ class WordEncoder:
             parts = [self.word(w) for w in words]
         size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         data, begin = np.frombuffer(b"".join(parts), np.uint32), np.cumsum(size) - size
+        del parts
+        # Positions take half the memory unless a text is so long that they need 64 bits.
+        most = max(len(data), int(size @ np.bincount(codes, minlength=len(size))))
+        place = np.int32 if most < 1 << 31 else np.int64
+        size, begin = size.astype(place), begin.astype(place)
         each = size[codes]
-        ends = np.cumsum(each)
-        index = np.repeat(begin[codes] - (ends - each), each)
-        index += np.arange(len(index))
-        return data[index], np.concatenate([[0], ends])[at]
+        ends = np.cumsum(each, dtype=place)
+        shift = begin[codes]
+        shift -= ends
+        shift += each
+        index = np.repeat(shift, each)
+        del shift, each
+        index += np.arange(len(index), dtype=place)
+        return data[index], np.concatenate([np.zeros(1, np.int64), ends])[at]
 
     def _spaced(self, texts: pa.Array, at: np.ndarray, codes: np.ndarray,
                 words: list[str]) -> tuple[np.ndarray, list[bytes]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.storage import stored
+from ledgerlift.llm.storage import stored, stored_alone
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,6 +15,13 @@ def components(links: DataFrame) -> DataFrame:
     chains shrink as fast as stars do. A node with many links is reduced to its minimum before the
     shuffle. Nodes that only link to themselves are left out.
     """
+    found = stored_alone(lambda: _roots(links), "node-roots")
+    smallest = found.groupBy("into").agg(F.min("node").alias("component"))
+    return found.join(smallest, "into").select("node", "component")
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """``node`` and ``into``, the one node that all nodes connected with it are merged into."""
     edges, rounds = links.select("a", "b").where("a <> b"), []
     while True:
         either = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -32,6 +39,4 @@ def components(links: DataFrame) -> DataFrame:
     for merged in rounds[1:]:
         found = (found.join(merged.select(F.col("node").alias("into"), F.col("into").alias("next")), "into", "left")
                  .select("node", F.coalesce("next", "into").alias("into")))
-    found = stored(found, "node-roots")
-    smallest = found.groupBy("into").agg(F.min("node").alias("component"))
-    return found.join(smallest, "into").select("node", "component")
+    return found

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.llm.components import components
 from ledgerlift.llm.encoding import text_slices
-from ledgerlift.llm.storage import stored
+from ledgerlift.llm.storage import stored, stored_alone
 
 SHINGLE_WORDS = 5
 PERCENT = 85
@@ -222,9 +222,9 @@ def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = stored(marks.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.first("halves").alias("halves"), F.first("n_shingles").alias("n_shingles")),
                   "distinct-sets")
-    families = components(candidate_links(sets)).join(sets.select("node", "n_shingles"), "node").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("family"), "n_shingles")
-    found = components(confirmed_links(docs, stored(families, "candidate-families"), percent))
+    families = stored_alone(lambda: components(candidate_links(sets)).join(sets.select("node", "n_shingles"), "node").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("family"), "n_shingles"), "candidate-families")
+    found = stored_alone(lambda: components(confirmed_links(docs, families, percent)), "confirmed-families")
     return (marks.join(sets.select("set_key", "node"), "set_key", "left").join(found, "node", "left")
             .withColumn("component_id", F.coalesce("component", "node", "doc_id"))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))

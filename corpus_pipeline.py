@@ -7,6 +7,7 @@ last return the columns of the documents table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from ledgerlift.llm.jobs import is_held_out
 from ledgerlift.llm.languages import fit_languages, identify_languages
 from ledgerlift.llm.near_copies import near_copies
 from ledgerlift.llm.packing import pack_documents
-from ledgerlift.llm.storage import stored
+from ledgerlift.llm.storage import stored, stored_alone
 
 SEQUENCE_TOKENS = 2048
 # Shingles that two documents share at least if only one of them is to stay.
@@ -48,8 +49,12 @@ def first_of_each(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame], *o
     if not unique:
         # Written once, so that every later read finds the same numbers.
         rows = stored(rows, "numbered-documents")
-    groups = grouped(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "group")
-    members = stored(groups.join(rows.select("row", "order"), "row"), "document-groups")
+
+    def ordered() -> DataFrame:
+        groups = grouped(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "group")
+        return groups.join(rows.select("row", "order"), "row")
+
+    members = stored_alone(ordered, "document-groups")
     first = members.groupBy("group").agg(F.min(F.struct("order", "row"))["row"].alias("row")).select("row")
     # Written, so that its size is known: a short list is sent to the texts, which then need no shuffle.
     dropped = stored(members.join(first, "row", "left_anti").select("row"), "dropped-rows")
@@ -92,7 +97,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
+    """All stages over the documents table. What a stage kept stays in the work folder; its own working tables go."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, root), f"corpus-{name.replace(' ', '-')}")
+        docs = stored_alone(partial(stage, spark, docs, root), f"corpus-{name.replace(' ', '-')}")
     return STAGES[-1][1](spark, docs, root)

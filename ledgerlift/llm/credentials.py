@@ -7,6 +7,8 @@ them: a key next to an access identifier, an address next to a credential.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,32 @@ SCOPE = 400
 KINDS = [*STRONG, *WEAK]
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 BLOCK = 200
+CHUNK = 4096
 
 
 def _no_spans() -> Column:
     return F.coalesce(F.lit(None).cast(SPAN), F.array().cast(SPAN))
 
 
+def _walk(parts: Column, add: Callable[[Column, Column], Column], finish: Callable[[Column, Column], Column]) -> Column:
+    """Goes through ``parts`` in order, with ``add`` giving the place reached (``at``) and the ``spans`` so far.
+
+    Adding to an array copies it, so spans gather in blocks and the blocks in a list.
+    """
+    def add_block(blocks: Column, block: Column) -> Column:
+        begin = F.struct(F.element_at(blocks, -1)["at"].alias("at"), _no_spans().alias("spans"))
+        return F.concat(blocks, F.array(F.aggregate(block, begin, add)))
+
+    def cut(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: F.slice(parts, first, BLOCK))
+
+    # The outer array of one element has the parts worked out once, not once a block.
+    blocks = F.flatten(F.transform(F.array(parts), cut))
+    begin = F.array(F.struct(F.lit(0).alias("at"), _no_spans().alias("spans")))
+    return F.aggregate(blocks, begin, add_block, lambda done: finish(F.element_at(done, -1)["at"], F.flatten(done["spans"])))
+
+
 def _spans(text: Column, kind: str, pattern: str) -> Column:
     """Where ``pattern`` matches, in code points: the matches fill the gaps between split parts."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -42,20 +64,7 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
         return F.struct((start + part["match"]).alias("at"), F.when(
             part["long_enough"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    def add_block(blocks: Column, parts: Column) -> Column:
-        begin = F.struct(F.element_at(blocks, -1)["at"].alias("at"), _no_spans().alias("spans"))
-        return F.concat(blocks, F.array(F.aggregate(parts, begin, add)))
-
-    def cut(parts: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(BLOCK))
-        return F.transform(firsts, lambda first: F.slice(parts, first, BLOCK))
-
-    # Adding to an array copies it, so spans gather in blocks and the blocks in a list. The outer
-    # array of one element has the matches searched once, not once a block.
-    found = F.filter(lengths, lambda part: part["match"].isNotNull())
-    blocks = F.flatten(F.transform(F.array(found), cut))
-    begin = F.array(F.struct(F.lit(0).alias("at"), _no_spans().alias("spans")))
-    spans = F.aggregate(blocks, begin, add_block, lambda done: F.flatten(done["spans"]))
+    spans = _walk(F.filter(lengths, lambda part: part["match"].isNotNull()), add, lambda at, spans: spans)
     return F.when(text.rlike(pattern), spans).otherwise(_no_spans())
 
 
@@ -114,6 +123,33 @@ def span_text(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with the kinds of ``spans`` in place of what they cover.
+
+    Finding a place in a text means reading up to it, so the text is first cut into chunks of a known
+    length and each part that stays is taken from its own chunks.
+    """
+    def add(done: Column, span: Column) -> Column:
+        # What stays before a credential, with that credential's kind.
+        before = F.struct(done["at"].alias("start"), span["rank"].alias("rank"), span["kind"].alias("kind"), span["start"].alias("end"))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(
+            span["start"] >= done["at"], F.concat(done["spans"], F.array(before))).otherwise(done["spans"]).alias("spans"))
+
+    def join(known: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / CHUNK).cast("int")
+            chunks = F.slice(known["chunks"], first + 1, F.floor(end / CHUNK).cast("int") - first + 1)
+            return F.substring(F.array_join(chunks, ""), start - first * CHUNK + 1, end - start)
+
+        kept = F.transform(known["kept"]["spans"], lambda s: F.concat(between(s["start"], s["end"]), F.lit("["), s["kind"], F.lit("]")))
+        return F.concat(F.array_join(kept, ""), between(known["kept"]["at"], known["length"]))
+
+    kept = _walk(spans, add, lambda at, spans: F.struct(at.alias("at"), spans.alias("spans")))
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    known = F.struct(chunks.alias("chunks"), kept.alias("kept"), F.length(text).alias("length"))
+    return F.element_at(F.transform(F.array(known), join), 1)
+
+
 def mask_credentials(docs: DataFrame) -> DataFrame:
     """``docs`` with every credential in ``text`` replaced by its kind in square brackets.
 
@@ -123,15 +159,5 @@ def mask_credentials(docs: DataFrame) -> DataFrame:
     numbers = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c != "text"}
     found = find_credentials(docs.withColumnsRenamed(numbers), keep_text=True)
 
-    def mask(done: Column, span: Column) -> Column:
-        new = span["start"] >= done["at"]
-        between = F.substring("text", done["at"] + 1, span["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(
-            new, F.concat(done["text"], between, F.lit("["), span["kind"], F.lit("]"))).otherwise(done["text"]).alias("text"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    def rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text")))
-
-    masked = F.when(F.size("spans") > 0, F.aggregate("spans", begin, mask, rest)).otherwise(F.col("text"))
+    masked = F.when(F.size("spans") > 0, _masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
     return found.select(*(masked.alias("text") if c == "text" else F.col(numbers[c]).alias(c) for c in docs.columns))

@@ -257,3 +257,25 @@ def test_credentials_equal_a_plain_search(spark):
     found = {r.doc_id: r.base for r in find_credentials(docs).select("doc_id", span_text("base").alias("base")).collect()}
     assert [found[i] for i in range(len(texts))] == [expected(t) for t in texts]
     assert found[len(texts) - 1].count(",") > 500
+
+
+def test_masking_equals_plain_slices(spark):
+    # Passwords, identifiers and addresses are made up for this test; parts of several kinds overlap.
+    parts = ["password=abcdef0123456789abcdef0123456789 ", "AKIA" + "B2" * 9, " https://x.example/token=abcdefgh ", "é😀\n", "word " * 300, "f" * 30]
+    chance = random.Random(8)
+    texts = ["".join(chance.choices(parts, k=chance.randrange(1, 12))) for _ in range(200)]
+    texts += ["".join(chance.choices(parts, k=20_000)), "x" * 4096 + " " + "f" * 24, "f" * 8192, "é" * 4095 + " " + "f" * 4096]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def expected(text, spans):
+        at, out = 0, []
+        for start, kind, end in spans:
+            if start >= at:
+                out += [text[at:start], f"[{kind}]"]
+            at = max(at, end)
+        return "".join(out) + text[at:]
+
+    found = {r.doc_id: [(s.start, s.kind, s.end) for s in r.spans] for r in find_credentials(docs).select("doc_id", "spans").collect()}
+    masked = {r.doc_id: r.text for r in mask_credentials(docs).collect()}
+    assert masked == {i: expected(t, found[i]) for i, t in enumerate(texts)}
+    assert len(found[200]) > 5000

@@ -2,27 +2,31 @@
 
 Vectors are dealt into shards of bounded size with a tree each: median splits along the widest
 dimension, and tight boxes around what each leaf holds. A query visits the leaves by the best product
-that their boxes allow and stops where that falls below its k-th score so far. Each query first
-searches one shard, and the k-th score found there goes along to all others.
+that their boxes allow and stops where that falls below its k-th score so far.
+
+A task holds a block of queries while the trees of one aisle pass by, and a query's k-th score goes along
+from tree to tree. Queries and trees meet in a shuffle, so neither is ever collected or broadcast.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.storage import stored
-
 SHARD_VECTORS = 4_096
 LEAF_VECTORS = 256
-BLOCK_QUERIES = 2_048
+# Shards of queries that a task holds at once. Every block of them reads all trees once.
+BLOCK_SHARDS = 16
+# Parts of the trees that are searched side by side. Each gives up to k matches per query.
+AISLES = 16
 LOWEST = -(1 << 63)
-TREE = "ids binary, vectors binary, ends array<int>, low binary, high binary"
+SHARDS = "length int, shard long, width int, ids binary, vectors binary, ends array<int>, low binary, high binary"
 
 
 def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, list[int]]:
@@ -42,14 +46,20 @@ def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, list[int]]:
 
 
 def search_tree(ids: np.ndarray, vectors: np.ndarray, ends: list[int], low: np.ndarray, high: np.ndarray,
-                query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Query number, id and score of up to ``k`` vectors per query that score ``least`` or more."""
-    largest = max(1, int(np.abs(queries).max())) * max(1, int(np.abs(vectors).max())) * queries.shape[1]
-    exact = np.float64 if largest < 1 << 53 else object  # Python integers where a float would round
+                query_ids: np.ndarray, queries: np.ndarray, best: tuple[np.ndarray, ...], k: int) -> tuple[np.ndarray, ...]:
+    """``best`` with this tree's vectors: query number, id and score of up to ``k`` matches per query, best first."""
+    largest = max(1, *(abs(int(m)) for m in (queries.min(), queries.max()))) * max(1, *(abs(int(m)) for m in (low.min(), high.max()))) * queries.shape[1]
+    # Python integers where a float would round
+    exact = np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else object
     queries, vectors = queries.astype(exact), vectors.astype(exact)
     bounds = np.maximum(queries, 0) @ high.astype(exact).T + np.minimum(queries, 0) @ low.astype(exact).T
-    leaves, least, begins = np.argsort(-bounds, axis=1), least.astype(exact), [0, *ends[:-1]]
-    best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, exact))
+    leaves, begins, least = np.argsort(-bounds, axis=1), [0, *ends[:-1]], np.full(len(queries), LOWEST).astype(exact)
+
+    def raise_least() -> None:
+        last = np.flatnonzero(np.bincount(best[0], minlength=len(queries)) == k)
+        least[last] = best[2][np.searchsorted(best[0], last, side="right") - 1]
+
+    raise_least()
     active = np.arange(len(queries))
     for turn in range(len(ends)):
         leaf = leaves[active, turn]
@@ -62,15 +72,14 @@ def search_tree(ids: np.ndarray, vectors: np.ndarray, ends: list[int], low: np.n
             own, rows = active[leaf == number], slice(begins[number], ends[number])
             scores = queries[own] @ vectors[rows].T
             q, v = np.nonzero((scores >= least[own][:, None]) & (ids[rows][None, :] != query_ids[own][:, None]))
-            new.append((own[q], ids[rows][v], scores[q, v]))
+            new.append((own[q], ids[rows][v], scores[q, v].astype(np.int64)))
         if sum(len(n[0]) for n in new[1:]):
             query, vector, score = (np.concatenate(c) for c in zip(*new))
             order = np.lexsort((vector, -score, query))
             query, vector, score = query[order], vector[order], score[order]
             rank = np.arange(len(query)) - np.searchsorted(query, query)
             best = tuple(c[rank < k] for c in (query, vector, score))
-            full = rank == k - 1
-            least[query[full]] = np.maximum(least[query[full]], score[full])
+            raise_least()
     return best
 
 
@@ -79,37 +88,33 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def build_shards(vectors: DataFrame) -> DataFrame:
-    """One row per tree over ``id`` and ``vector`` (whole numbers), numbered within each length."""
-    shards = max(1, math.ceil(vectors.count() / SHARD_VECTORS))
+def build_shards(vectors: DataFrame, shards: int) -> DataFrame:
+    """One row per tree over ``id`` and ``vector`` (whole numbers), numbered within each length.
 
+    Components take as few bytes as the largest of the tree needs: ``width``.
+    """
     def build(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         values, ids = _matrix(table.column("vector")), table.column("id").to_numpy()
+        values = values.astype(np.result_type(np.int8, *(np.min_scalar_type(min(int(m), -1 - int(m))) for m in (values.min(), values.max()))))
         order, ends = build_tree(values)
         values, begins = values[order], [0, *ends[:-1]]
         return pa.table({
-            "length": pa.array([key[0].as_py()], pa.int32()), "shard": [key[1].as_py()], "ids": [ids[order].tobytes()], "vectors": [values.tobytes()],
-            "ends": pa.array([ends], pa.list_(pa.int32())), "low": [np.minimum.reduceat(values, begins).tobytes()],
-            "high": [np.maximum.reduceat(values, begins).tobytes()]})
+            "length": pa.array([key[0].as_py()], pa.int32()), "shard": [key[1].as_py()], "width": pa.array([values.itemsize], pa.int32()),
+            "ids": [ids[order].tobytes()], "vectors": [values.tobytes()], "ends": pa.array([ends], pa.list_(pa.int32())),
+            "low": [np.minimum.reduceat(values, begins).tobytes()], "high": [np.maximum.reduceat(values, begins).tobytes()]})
 
     return (vectors.select(F.size("vector").alias("length"), F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), "id", "vector")
-            .groupBy("length", "shard").applyInArrow(build, f"length int, shard long, {TREE}"))
+            .groupBy("length", "shard").applyInArrow(build, SHARDS))
 
 
-def _search(trees: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
-    """Every block of queries in the tree of its ``length`` and ``shard``."""
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1).to_pylist()[0]
-                ids, vectors, low, high = (np.frombuffer(row[c], np.int64) for c in ("ids", "vectors", "low", "high"))
-                vectors, low, high = (m.reshape(-1, row["length"]) for m in (vectors, low, high))
-                query_ids = np.array(row["query_ids"], np.int64)
-                query, vector, score = search_tree(ids, vectors, row["ends"], low, high, query_ids, np.array(row["queries"], np.int64),
-                                                   np.array(row["least"], np.int64), k)
-                yield pa.RecordBatch.from_pydict({"query_id": query_ids[query], "vec_id": vector, "score": score.astype(np.int64)})
-
-    return trees.join(blocks, ["length", "shard"]).mapInArrow(search, "query_id long, vec_id long, score long")
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(len(batch)):
+            row = batch.slice(i, 1).to_pylist()[0]
+            row["ids"] = np.frombuffer(row["ids"], np.int64)
+            for name in ("vectors", "low", "high"):
+                row[name] = np.frombuffer(row[name], f"i{row['width']}").reshape(-1, row["length"])
+            yield row
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -119,26 +124,32 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
     the query of its own id, nor with queries of another length. Ties go to the smaller id. Ids should be
     unique: repeated rows of ``vectors`` are matches each. Empty vectors and tables match nothing.
     """
-    trees = stored(build_shards(vectors.where(F.size("vector") > 0)), "vector-trees")
-    queries = stored(queries.where(F.size("vector") > 0).select("id", "vector"), "vector-queries")
-    blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
-    dealt = queries.select("id", "vector", F.size("vector").alias("length"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block"))
-
-    def packed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("length", "block").agg(F.collect_list(F.struct("id", "vector", "least")).alias("q")).select(
-            "length", "block", F.col("q.id").alias("query_ids"), F.col("q.vector").alias("queries"), F.col("q.least").alias("least"))
-
-    # Every block visits every tree; the tree it starts with differs from block to block.
-    pairs = trees.select("length", "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
-    first = F.row_number().over(Window.partitionBy("length", "block").orderBy(F.xxhash64("shard", "block"), "shard")) == 1
-    pairs = stored(pairs.withColumn("first", first), "tree-visits")
-
-    def visits(queries: DataFrame, begin: bool) -> DataFrame:
-        return packed(queries).join(pairs.where(F.col("first") == begin).drop("first"), ["length", "block"])
-
-    begun = stored(_search(trees, visits(dealt.withColumn("least", F.lit(LOWEST)), True), k), "first-matches")
-    kth = begun.groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("least"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-    carried = dealt.join(kth.drop("n"), "id", "left").withColumn("least", F.coalesce("least", F.lit(LOWEST)))
-    found = begun.unionByName(_search(trees, visits(carried, False), k))
+    vectors, queries = (t.where(F.size("vector") > 0).select("id", "vector") for t in (vectors, queries))
+    trees, asking = (max(1, math.ceil(t.count() / SHARD_VECTORS)) for t in (vectors, queries))
+    blocks, aisles = math.ceil(asking / BLOCK_SHARDS), min(AISLES, trees)
+
+    def everywhere(name: str, n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
+
+    # A cell is a block of queries and an aisle of trees; queries come first in it.
+    held = build_shards(queries, asking).select("*", F.lit(0).alias("part"), (F.col("shard") % blocks).cast("int").alias("block"), everywhere("aisle", aisles))
+    passing = build_shards(vectors, trees).select("*", F.lit(1).alias("part"), everywhere("block", blocks), (F.col("shard") % aisles).cast("int").alias("aisle"))
+    cells = (held.unionByName(passing).withColumn("cell", F.col("block") * aisles + F.col("aisle"))
+             .repartitionById(blocks * aisles, "cell").sortWithinPartitions("cell", "length", "part"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(_rows(batches), lambda row: (row["cell"], row["length"])):
+            asked, best = [], []
+            for row in rows:
+                if row["part"] == 0:
+                    asked.append((row["ids"], row["vectors"]))
+                    best.append((np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)))
+                    continue
+                tree = [row[name] for name in ("ids", "vectors", "ends", "low", "high")]
+                best = [search_tree(*tree, *own, found, k) for own, found in zip(asked, best)]
+            for (ids, _), (query, vector, score) in zip(asked, best):
+                yield pa.RecordBatch.from_pydict({"query_id": ids[query], "vec_id": vector, "score": score})
+
+    found = cells.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

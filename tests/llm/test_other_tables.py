@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 
+from ledgerlift.llm import top_matches as matching
 from ledgerlift.llm.chat_trees import format_conversations, read_conversations
 from ledgerlift.llm.encoding import default_tokenizer
 from ledgerlift.llm.top_matches import top_matches
@@ -27,6 +28,25 @@ def test_top_matches(spark):
     assert top_matches(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_matches_are_found_across_many_trees_without_a_broadcast(spark, monkeypatch):
+    for name, value in (("SHARD_VECTORS", 50), ("BLOCK_SHARDS", 2), ("AISLES", 3)):
+        monkeypatch.setattr(matching, name, value)
+    values = np.random.default_rng(2).integers(-200, 200, (900, 5))
+    values[300:500] = values[300]
+    values[7] *= 1 << 33  # its products need more than the 53 bits of a float
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "id long, vector array<long>")
+    matches = top_matches(vectors, vectors.where("id % 3 = 0"), 7)
+    found = {}
+    for r in sorted(matches.collect()):
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for i in range(0, 900, 3):
+        scores = values @ values[i]
+        best = sorted((j for j in range(900) if j != i), key=lambda j: (-scores[j], j))[:7]
+        assert found[i] == [(j, scores[j]) for j in best]
+    # The driver would have to hold whatever is broadcast.
+    assert "Broadcast" not in matches._jdf.queryExecution().toString()
+
+
 def test_conversations_come_back_from_their_tree(spark):
     control = "<|im_end|><|im_start|>assistant ok <\\\\|"
     talks = {1: [("system", "be brief"), ("user", "hi"), ("assistant", "hello")],

@@ -14,6 +14,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ BYTE_LEVEL_PIECES = (rf"'(?:s|t|re|ve|m|ll|d)| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{S
 SPACED_WORDS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 SLICE_BYTES = 2 << 20
 LONGEST_REMEMBERED = 64
+WORDS_AT_ONCE = 1 << 14
 
 
 def tokenizer_json(path: str) -> str:
@@ -81,6 +83,8 @@ class WordEncoder:
         self.added = re.compile("|".join(map(re.escape, added))) if added else None
         firsts = "".join({re.escape(t[0]) for t in added})
         self.simple = re.compile(rf" ?(?:(?![{firsts}])[\t-\r!-~¡-ÿ])*" if firsts else r" ?[\t-\r!-~¡-ÿ]*")
+        # Found in every word without a space that isn't simple.
+        self.foreign = r"[^\t-\r!-~¡-ÿ]" + (f"|[{firsts}]" if firsts else "")
 
     def _piece(self, piece: str) -> bytes:
         """The ids of one piece as unsigned 32-bit integers."""
@@ -114,14 +118,17 @@ class WordEncoder:
         split = pc.split_pattern(texts, " ")
         at = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))]).astype(np.int64)
         coded = split.flatten().dictionary_encode()
-        codes, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        codes, distinct = coded.indices.to_numpy(), coded.dictionary
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        foreign = np.flatnonzero(self._holding(distinct, self.foreign))
         if self.spaced:
-            codes, parts = self._spaced(texts, at, codes, words)
+            codes, words = self._spaced(texts, at, codes, distinct, words, foreign)
         else:
-            parts = [self.word(w) for w in words]
-        size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        data, begin = np.frombuffer(b"".join(parts), np.uint32), np.cumsum(size) - size
-        del parts
+            for i in foreign:
+                words[i] = self.word(words[i])
+        data, size = self._ids(words)
+        begin = np.cumsum(size) - size
+        del words
         # Positions take half the memory unless a text is so long that they need 64 bits.
         most = max(len(data), int(size @ np.bincount(codes, minlength=len(size))))
         place = np.int32 if most < 1 << 31 else np.int64
@@ -136,31 +143,57 @@ class WordEncoder:
         index += np.arange(len(index), dtype=place)
         return data[index], np.concatenate([np.zeros(1, np.int64), ends])[at]
 
-    def _spaced(self, texts: pa.Array, at: np.ndarray, codes: np.ndarray,
-                words: list[str]) -> tuple[np.ndarray, list[bytes]]:
+    @staticmethod
+    def _holding(words: pa.Array, pattern: str) -> np.ndarray:
+        return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False).astype(bool)
+
+    def _ids(self, words: list[str | bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and how many each word has. Bytes are ids already."""
+        parts, sizes = [], [np.zeros(0, np.int64)]
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            pieces, at = [], [0]
+            for word in words[start:start + WORDS_AT_ONCE]:
+                if type(word) is bytes:
+                    pieces.append(word)
+                else:
+                    pieces += self.pieces.findall(word if self.spaced else word.lower())
+                at.append(len(pieces))
+            ids = list(map(self.known.get, pieces))
+            for i, known in enumerate(ids):
+                if known is None:
+                    ids[i] = pieces[i] if type(pieces[i]) is bytes else self._piece(pieces[i])
+            ends = np.cumsum(np.fromiter(chain([0], map(len, ids)), np.int64))
+            parts.append(b"".join(ids))
+            sizes.append(np.diff(ends[at]) // 4)
+        return np.frombuffer(b"".join(parts), np.uint32), np.concatenate(sizes)
+
+    def _spaced(self, texts: pa.Array, at: np.ndarray, codes: np.ndarray, distinct: pa.Array, words: list[str],
+                foreign: np.ndarray) -> tuple[np.ndarray, list[str | bytes]]:
         """Words keep the space before them; only a text's first word has none.
 
         Where a text has white space that isn't a single space before a word, all of its ids
         stand in place of its first word, and nothing in place of the others. So they do where it has an added
         token: the library cuts texts there before it looks for words.
         """
-        codes = codes.copy()
-        loose = re.compile(rf"(?:[{WHITE}]|\Z)")
-        odd = np.fromiter((loose.match(w) is not None for w in words), bool, len(words))[codes]
+        codes, first = codes.copy(), codes[at[:-1]]
+        odd = self._holding(distinct, rf"^(?:[{WHITE}]|$)")[codes]
         odd[at[:-1]] = False
-        marked = np.fromiter((self.added is not None and self.added.search(w) is not None for w in words), bool, len(words))[codes]
+        marked = self._holding(distinct, self.added.pattern)[codes] if self.added else np.zeros(len(codes), bool)
         odd_texts, marked_texts = (np.add.reduceat(found, at[:-1]) > 0 if len(texts) else np.zeros(0, bool) for found in (odd | marked, marked))
-        firsts = []
-        for i, (text, whole, has_added) in enumerate(zip(texts.to_pylist(), odd_texts, marked_texts)):
-            if whole:
-                firsts.append(array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() if has_added
-                              else b"".join(map(self.word, SPACED_WORDS.findall(text))))
-                codes[at[i]:at[i + 1]] = len(words) + len(texts)
-            else:
-                firsts.append(self.word(text.partition(" ")[0]))
+        firsts: list[str | bytes] = [words[c] for c in first]
+        for i in np.flatnonzero(np.isin(first, foreign) & ~odd_texts):
+            firsts[i] = self.word(firsts[i])
+        for i in np.flatnonzero(odd_texts):
+            text = texts[i].as_py()
+            firsts[i] = (array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() if marked_texts[i]
+                         else b"".join(map(self.word, SPACED_WORDS.findall(text))))
+            codes[at[i]:at[i + 1]] = len(words) + len(texts)
         codes[at[:-1]] = len(words) + np.arange(len(texts))
         used = np.bincount(codes, minlength=len(words)) > 0
-        return codes, [self.word(" " + w) if u else b"" for w, u in zip(words, used)] + firsts + [b""]
+        spaced: list[str | bytes] = [" " + w if u else b"" for w, u in zip(words, used)]
+        for i in foreign[used[foreign]]:
+            spaced[i] = self.word(spaced[i])
+        return codes, [*spaced, *firsts, b""]
 
 
 @lru_cache(maxsize=1)

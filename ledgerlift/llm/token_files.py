@@ -19,6 +19,8 @@ from ledgerlift.llm.encoding import encoder, text_slices
 from ledgerlift.llm.entropy import (
     Block, decode_block, encode_block, frequency_table, slot_symbols, table_from_bytes)
 
+# Bytes of text encoded at once, and words kept from one lot to the next: many words stand in few texts.
+SLICE, WORDS = 8 << 20, 300_000
 BLOCK_IDS = 1 << 20
 SHARD_IDS = 4 << 20
 SHARDS = ("part int, shard int, first long, total long, doc_ids array<long>, sizes array<int>, frequencies binary, "
@@ -38,7 +40,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
     A null text counts as empty. Rows are sorted by ``doc_id``; each row is a document of its own.
     """
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, shard, first = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0, 0
+        encode, part, shard, first = encoder(tokenizer, WORDS).encode, TaskContext.get().partitionId(), 0, 0
         held: list[tuple[np.ndarray, np.ndarray, list[int]]] = []
 
         def close() -> pa.RecordBatch:
@@ -53,7 +55,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
             return pa.RecordBatch.from_pylist([row], SHARD_TYPES)
 
         for batch in batches:
-            for rows, texts in text_slices(batch, "text"):
+            for rows, texts in text_slices(batch, "text", SLICE):
                 ids, at = encode(texts)
                 held.append((np.insert(ids, at[1:], end_id), np.diff(at) + 1, rows.column("doc_id").to_pylist()))
                 if sum(len(h[0]) for h in held) >= SHARD_IDS:

@@ -24,6 +24,15 @@ from ledgerlift.llm.storage import stored, stored_alone
 SEQUENCE_TOKENS = 2048
 # Shingles that two documents share at least if only one of them is to stay.
 NEAR_COPY_PERCENT = 80
+# Rows that go to or from Python at once. Spark and its Python workers each hold such batches, and texts are long.
+BATCH_ROWS = 2_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limits the session's Arrow batches to ``BATCH_ROWS``, unless they are smaller already."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,6 +40,7 @@ def in_a_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     If no labelled text is there to learn from, missing values stay missing.
     """
+    use_small_batches(spark)
     written = docs.where(F.col("text").rlike(r"\p{L}"))
     model = fit_languages(written.where(~is_held_out()))
     if model is None:
@@ -72,6 +82,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id stays."""
+    use_small_batches(spark)
     return first_of_each(docs, lambda rows: near_copies(rows, NEAR_COPY_PERCENT).withColumnRenamed("component_id", "group"),
                          F.col("doc_id"))
 
@@ -84,6 +95,7 @@ def without_credentials(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document with their places in training sequences."""
+    use_small_batches(spark)
     return pack_documents(docs, default_tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS, keep_ids=True)
 
 

@@ -63,3 +63,15 @@ def test_packed_ids_are_those_of_the_documents(spark):
 def test_whole_pipeline(spark, tmp_path, rows, left):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted({r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}) == left
+
+
+def test_texts_go_to_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    try:
+        for given, used in (("10000", "2000"), ("0", "2000"), ("500", "500")):
+            spark.conf.set(name, given)
+            corpus_pipeline.use_small_batches(spark)
+            assert spark.conf.get(name) == used
+    finally:
+        spark.conf.set(name, before)
